@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 import os
 
@@ -24,10 +25,12 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None or v is pd.NaT:
         return (0, "")
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return (0, "")
-        return (1, repr(round(v, 9)))
+        return (1, repr(round(v, 9) + 0.0))
     if isinstance(v, pd.Timestamp):
         if pd.isna(v):
             return (0, "")
