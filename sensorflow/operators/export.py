@@ -84,11 +84,11 @@ def flatten_records(records: DataFrame) -> DataFrame:
     """Flat columns from nested records (``Dimensions``, ``MeasureValues``, ``Time``)."""
     def measure(name: str, kind: str) -> Column:
         hit = F.filter(F.col("MeasureValues"), lambda m: m["Name"] == F.lit(name))
-        return F.element_at(hit, 1)["Value"].cast(kind)
+        return F.try_element_at(hit, F.lit(1))["Value"].cast(kind)
 
     extra = [F.col("batch")] if "batch" in records.columns else []
     return records.select(
-        F.element_at(F.col("Dimensions"), 1)["Value"].alias("device_id"),
+        F.try_element_at(F.col("Dimensions"), F.lit(1))["Value"].alias("device_id"),
         F.col("Time").alias("time_ms"),
         measure("latitude", "double").alias("latitude"),
         measure("longitude", "double").alias("longitude"),

@@ -161,3 +161,26 @@ LATEST_EVENTS_SQL = f"""WITH {FEED_SQL}
 SELECT device_id, aqi, temperature, aqi_severity, event_timestamp, rank FROM (
     SELECT *, row_number() OVER (ORDER BY {NEWEST_FIRST_SQL}) AS rank FROM feed)
 WHERE rank <= 10"""
+
+
+def dashboard_refresh(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """One full refresh: every panel computed from one materialized 24-hour feed.
+
+    The feed is filtered from silver once and checkpointed to the shared
+    folder; the panels then read it instead of rescanning silver.  Returns one
+    row per panel with the number of rows it shows.
+    """
+    use_utc(spark)
+    feed = _feed(spark, folder, as_of, 24).checkpoint(eager=True)
+    gold = read_table(spark, folder, DEVICE_DAY_STATS)
+    panels = {
+        "recent_readings": feed,
+        "daily_report": sg.daily_report(gold),
+        "kpis": sg.dashboard_kpis(feed),
+        "device_positions": sg.device_positions(feed),
+        "top_devices": sg.top_devices(feed),
+        "aqi_trend": sg.aqi_trend(feed),
+        "latest_events": sg.latest_events(feed),
+    }
+    counts = [(name, df.count()) for name, df in panels.items()]
+    return spark.createDataFrame(counts, "panel string, rows bigint")
