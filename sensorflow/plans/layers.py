@@ -12,7 +12,7 @@ from sensorflow.operators import gold as gd
 from sensorflow.operators import silver as sv
 from sensorflow.plans import duckdb_sql as q
 from sensorflow.session import use_utc
-from sensorflow.sources.tables import CLEAN_EVENTS, RAW_EVENTS, read_table
+from sensorflow.sources.tables import CDC_MESSAGES, CLEAN_EVENTS, RAW_EVENTS, read_table
 
 DEFAULT_AS_OF = sv.DEFAULT_AS_OF
 AS_OF_SQL = "2026-03-31 00:00:00"
@@ -287,3 +287,27 @@ def gold_from_raw(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT
 GOLD_FROM_RAW_SQL = f"""WITH {q.BRONZE_CTE},
 silver AS ({q.silver_select('bronze', AS_OF_SQL)})
 {q.gold_select('silver', AS_OF_SQL)}"""
+
+
+def bronze_decimal_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Temperatures of the readings change topic decoded from base64 two's-complement into decimal(5,2)."""
+    use_utc(spark)
+    return bz.bronze_decimal_decode(read_table(spark, folder, CDC_MESSAGES))
+
+
+BRONZE_DECIMAL_DECODE_SQL = f"""WITH m AS (
+    SELECT partition, "offset", decode(value)::JSON AS v FROM cdc_messages
+    WHERE topic = 'cdc.public.iot_events' AND json_valid(decode(value)) AND json_type(decode(value)::JSON) = 'OBJECT'),
+b AS (
+    SELECT partition, "offset", coalesce({q.jlong('v', '$.after.id')}, {q.jlong('v', '$.before.id')}) AS event_id,
+           CASE WHEN json_type(v, '$.after.temperature') = 'VARCHAR'
+                THEN try(from_base64(json_extract_string(v, '$.after.temperature'))) END AS bytes
+    FROM m),
+n AS (
+    SELECT *, CASE WHEN octet_length(bytes) BETWEEN 1 AND 8 THEN
+        CAST(('0x' || hex(bytes)) AS HUGEINT)
+        - CASE WHEN CAST(('0x' || left(hex(bytes), 2)) AS INTEGER) >= 128 THEN CAST(1 AS HUGEINT) << (8 * octet_length(bytes)) ELSE 0 END END AS unscaled
+    FROM b)
+SELECT partition, "offset", event_id,
+       CASE WHEN abs(unscaled) < 100000 THEN CAST(CAST(unscaled AS DECIMAL(38,0)) / 100 AS DECIMAL(5,2)) END AS temperature
+FROM n"""
