@@ -45,10 +45,14 @@ BRONZE_COLUMNS = (
 
 
 def _parsed(raw: DataFrame) -> DataFrame:
-    return raw.select(
-        parse_json_text(F.col(CONTENT)).alias("_c"),
-        parse_json_text(F.col(METADATA)).alias("_m"),
-    )
+    """Both texts parsed once per row.
+
+    The parse sits in a one-row ``inline`` so that filters on bronze columns
+    stop above it: Catalyst would otherwise push them below the projection
+    and inline the JSON parse into every predicate.
+    """
+    parsed = F.struct(parse_json_text(F.col(CONTENT)).alias("_c"), parse_json_text(F.col(METADATA)).alias("_m"))
+    return raw.select(F.inline(F.array(parsed)))
 
 
 def _image(side: str, json_name: str, reader) -> Column:
