@@ -15,54 +15,79 @@ from pyspark.sql import functions as F
 
 from sensorflow.functions.json import parse_json_text
 from sensorflow.functions.times import parse_device_time, utc_date
-from sensorflow.operators.ranking import global_rank
+from sensorflow.operators.ranking import dense_ids_by_offset
 from sensorflow.operators.silver import DEFAULT_AS_OF, as_of_literal
 
 MAX_DEVICE_CHARS = 50
 TEMPERATURE_LIMIT = 999.995  # decimal(5,2) holds |t| < 999.995 after rounding
-INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 READING_COLUMNS = ("device_id", "latitude", "longitude", "aqi", "temperature", "timestamp")
 
 
+FIELDS = ("device_id", "latitude", "longitude", "aqi", "temperature", "timestamp")
+
+
 def _field(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "variant")
 
 
-def _kind(v: Column, name: str) -> Column:
-    return F.schema_of_variant(_field(v, name))
+def _is_number(js: Column) -> Column:
+    """The field's JSON text is a number (``js`` is NULL when the key is absent)."""
+    return F.coalesce(js.rlike(r"^-?[0-9]"), F.lit(False))
+
+
+def _is_integral(js: Column) -> Column:
+    """A JSON number written without fraction or exponent."""
+    return F.coalesce(js.rlike(r"^-?[0-9]+$"), F.lit(False))
+
 
+def _is_string(js: Column) -> Column:
+    return F.coalesce(js.startswith('"'), F.lit(False))
 
-def _is_number(kind: Column) -> Column:
-    return F.coalesce(kind.isin(*INTEGER_TYPES, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL"), F.lit(False))
 
+def _present(js: Column) -> Column:
+    """The key is there and not JSON null."""
+    return js.isNotNull() & (js != F.lit("null"))
 
-def _is_integral(kind: Column) -> Column:
-    return F.coalesce(kind.isin(*INTEGER_TYPES) | kind.rlike(r"^DECIMAL\([0-9]+,0\)$"), F.lit(False))
 
+def _barrier(df: DataFrame) -> DataFrame:
+    """Passes rows through a one-row ``inline`` so that later filters cannot be pushed below it.
 
-def _is_string(kind: Column) -> Column:
-    return F.coalesce(kind == F.lit("STRING"), F.lit(False))
+    Without it Catalyst pushes a filter on a derived column through the
+    projections and inlines the JSON work into the predicate, doing it twice.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
 def _decoded(messages: DataFrame) -> DataFrame:
+    """Payload text, its parsed variant, whether it is an object, and each field's JSON text.
+
+    The field texts are projected once here; the checks below only look at
+    their first characters.
+    """
     payload = F.col("value").cast("string")
-    return messages.select(
+    d = messages.select(
         "partition",
         "offset",
         F.col("timestamp").alias("broker_time"),
         F.col("key").cast("string").alias("key_text"),
         payload.alias("payload"),
-        parse_json_text(payload).alias("_v"),
-    ).withColumn("_obj", F.col("_v").isNotNull() & F.coalesce(F.col("payload").rlike(r"^\s*\{"), F.lit(False)))
+    )
+    d = _barrier(d.select("*", parse_json_text(F.col("payload")).alias("_v")))
+    obj = F.col("_v").isNotNull() & F.coalesce(F.col("payload").rlike(r"^\s*\{"), F.lit(False))
+    return d.select(
+        "*",
+        obj.alias("_obj"),
+        *[F.when(obj, F.to_json(_field(F.col("_v"), f))).alias(f"_j_{f}") for f in FIELDS],
+    )
 
 
 def telemetry_decode(messages: DataFrame) -> DataFrame:
     """Six reading fields by exact name and JSON type; a non-object value is ``corrupt``; nothing is dropped."""
     d = _decoded(messages)
-    v, obj = F.col("_v"), F.col("_obj")
+    v = F.col("_v")
 
     def typed(name: str, check, kind: str) -> Column:
-        return F.when(obj & check(_kind(v, name)), F.try_variant_get(v, f"$.{name}", kind))
+        return F.when(check(F.col(f"_j_{name}")), F.try_variant_get(v, f"$.{name}", kind))
 
     return d.select(
         "partition",
@@ -76,50 +101,52 @@ def telemetry_decode(messages: DataFrame) -> DataFrame:
         typed("aqi", _is_integral, "int").alias("aqi"),
         typed("temperature", _is_number, "double").alias("temperature"),
         typed("timestamp", _is_string, "string").alias("timestamp_text"),
-        (~obj).alias("corrupt"),
+        (~F.col("_obj")).alias("corrupt"),
     )
 
 
 def _judged(messages: DataFrame, as_of: dt.datetime) -> DataFrame:
     d = _decoded(messages)
-    v, obj = F.col("_v"), F.col("_obj")
-
-    def present(name: str) -> Column:
-        f = _field(v, name)
-        return f.isNotNull() & ~F.coalesce(F.is_variant_null(f), F.lit(False))
-
-    device = F.try_variant_get(v, "$.device_id", "string")
-    aqi = F.try_variant_get(v, "$.aqi", "int")
-    temp = F.try_variant_get(v, "$.temperature", "double")
-    ts_text = F.try_variant_get(v, "$.timestamp", "string")
-    parsed = parse_device_time(ts_text)
+    v = F.col("_v")
+    j = {f: F.col(f"_j_{f}") for f in FIELDS}
+    values = d.select(
+        "*",
+        F.try_variant_get(v, "$.device_id", "string").alias("_device_id"),
+        F.try_variant_get(v, "$.latitude", "double").alias("_latitude"),
+        F.try_variant_get(v, "$.longitude", "double").alias("_longitude"),
+        F.try_variant_get(v, "$.aqi", "int").alias("_aqi"),
+        F.try_variant_get(v, "$.temperature", "double").alias("_temp_double"),
+        F.try_variant_get(v, "$.temperature", "decimal(5,2)").alias("_temperature"),
+        parse_device_time(F.try_variant_get(v, "$.timestamp", "string")).alias("_parsed"),
+    )
     reason = (
-        F.when(~obj, F.lit("not_json"))
-        .when(~_is_string(_kind(v, "device_id")) | (F.char_length(device) > MAX_DEVICE_CHARS), F.lit("device_id"))
-        .when(~_is_number(_kind(v, "latitude")), F.lit("latitude"))
-        .when(~_is_number(_kind(v, "longitude")), F.lit("longitude"))
-        .when(present("aqi") & ~(_is_integral(_kind(v, "aqi")) & aqi.isNotNull()), F.lit("aqi"))
+        F.when(~F.col("_obj"), F.lit("not_json"))
+        .when(~_is_string(j["device_id"]) | (F.char_length(F.col("_device_id")) > MAX_DEVICE_CHARS), F.lit("device_id"))
+        .when(~_is_number(j["latitude"]), F.lit("latitude"))
+        .when(~_is_number(j["longitude"]), F.lit("longitude"))
+        .when(_present(j["aqi"]) & ~(_is_integral(j["aqi"]) & F.col("_aqi").isNotNull()), F.lit("aqi"))
         .when(
-            present("temperature") & ~(_is_number(_kind(v, "temperature")) & (F.abs(temp) < F.lit(TEMPERATURE_LIMIT))),
+            _present(j["temperature"])
+            & ~(_is_number(j["temperature"]) & (F.abs(F.col("_temp_double")) < F.lit(TEMPERATURE_LIMIT))),
             F.lit("temperature"),
         )
-        .when(present("timestamp") & ~(_is_string(_kind(v, "timestamp")) & parsed.isNotNull()), F.lit("timestamp"))
+        .when(_present(j["timestamp"]) & ~(_is_string(j["timestamp"]) & F.col("_parsed").isNotNull()), F.lit("timestamp"))
     )
-    absent_ts = _field(v, "timestamp").isNull()
-    ts_value = F.when(absent_ts, as_of_literal(as_of)).when(present("timestamp"), parsed)
-    return d.select(
+    ts_value = F.when(j["timestamp"].isNull(), as_of_literal(as_of)).when(_present(j["timestamp"]), F.col("_parsed"))
+    judged = values.select(
         "partition",
         "offset",
         "broker_time",
         "payload",
         reason.alias("reject_reason"),
-        device.alias("_device_id"),
-        F.try_variant_get(v, "$.latitude", "double").alias("_latitude"),
-        F.try_variant_get(v, "$.longitude", "double").alias("_longitude"),
-        aqi.alias("_aqi"),
-        F.try_variant_get(v, "$.temperature", "decimal(5,2)").alias("_temperature"),
+        "_device_id",
+        "_latitude",
+        "_longitude",
+        "_aqi",
+        "_temperature",
         ts_value.alias("_timestamp"),
     )
+    return _barrier(judged)
 
 
 def ingest_contract(messages: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -145,8 +172,7 @@ def ingest_rejects(messages: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> D
 def ingest_assign_ids(contract: DataFrame, start: int = 1) -> DataFrame:
     """Accepted messages with consecutive ids from ``start`` in (partition, offset) order; same input, same ids."""
     accepted = contract.filter(F.col("reject_reason").isNull()).drop("reject_reason")
-    ranked = global_rank(accepted, [F.col("partition").asc(), F.col("offset").asc()], "_rank")
-    return ranked.withColumn("id", F.col("_rank") + F.lit(start - 1)).drop("_rank")
+    return dense_ids_by_offset(accepted, start)
 
 
 def accepted_readings(messages: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, start: int = 1) -> DataFrame:

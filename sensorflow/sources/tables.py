@@ -21,9 +21,41 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry JSON text to parse: CPU per row dominates their jobs.
+JSON_TABLES = (RAW_EVENTS, CDC_MESSAGES, READING_MESSAGES)
+SPREAD_MIN_BYTES = 1 << 20
+
+
+def _input_bytes(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getContentSummary(hadoop_path).getLength()
+
+
+def spread_scan(df: DataFrame, path: str) -> DataFrame:
+    """Spreads a scan that arrives in fewer splits than the session has cores.
+
+    A file written as one row group is read by one task however large it is;
+    for JSON-heavy rows that leaves cores idle.  Such a scan is spread by a
+    round-robin repartition.  Scans of many files or row groups (the normal
+    case on a cluster) already have enough splits and are left alone, so no
+    shuffle is added there.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores or _input_bytes(spark, path) < SPREAD_MIN_BYTES:
+        return df
+    return df.repartition(cores)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Batch scan of one table."""
-    return spark.read.parquet(table_path(folder, name))
+    """Batch scan of one table; scans of JSON tables too coarse for the cores are spread."""
+    path = table_path(folder, name)
+    df = spark.read.parquet(path)
+    if name in JSON_TABLES:
+        return spread_scan(df, path)
+    return df
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
