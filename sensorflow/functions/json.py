@@ -36,3 +36,17 @@ def json_double(variant: Column, path: str) -> Column:
 def json_string(variant: Column, path: str) -> Column:
     """Path as text, unchanged (case, spaces and Unicode kept)."""
     return F.try_variant_get(variant, path, "string")
+
+
+# The same reads as Spark SQL text, for views defined in the catalog.
+_SQL_READS = {
+    "json_long": "try_cast(try_variant_get({v}, '{p}', 'decimal(20,0)') AS BIGINT)",
+    "json_int": "try_cast(try_variant_get({v}, '{p}', 'decimal(20,0)') AS INT)",
+    "json_double": "try_variant_get({v}, '{p}', 'double')",
+    "json_string": "try_variant_get({v}, '{p}', 'string')",
+}
+
+
+def json_read_sql(reader, variant: str, path: str) -> str:
+    """Spark SQL text of ``reader(variant, path)`` for one of the readers above."""
+    return _SQL_READS[reader.__name__].format(v=variant, p=path)

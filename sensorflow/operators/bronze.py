@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.functions.codecs import base64_decimal
-from sensorflow.functions.json import json_double, json_int, json_long, json_string, parse_json_text
+from sensorflow.functions.json import json_double, json_int, json_long, json_read_sql, json_string, parse_json_text
 
 CONTENT = "record_content"
 METADATA = "record_metadata"
@@ -120,6 +120,26 @@ def bronze_events(raw: DataFrame, with_after_image: bool = False) -> DataFrame:
     return p.select(*cols)
 
 
+def bronze_view_sql(source: str) -> str:
+    """Spark SQL of :func:`bronze_events` over a catalog table ``source``, for a persistent view."""
+    fields = [
+        f"coalesce({json_read_sql(r, '_c', f'$.after.{j}')}, {json_read_sql(r, '_c', f'$.before.{j}')}) AS {o}"
+        for j, o, r in IMAGE_FIELDS
+    ]
+    fields += [
+        f"{json_read_sql(json_string, '_c', '$.op')} AS op_type",
+        f"{json_read_sql(json_long, '_c', '$.ts_ms')} AS cdc_timestamp_ms",
+        f"{json_read_sql(json_int, '_m', '$.partition')} AS kafka_partition",
+        f"{json_read_sql(json_long, '_m', '$.offset')} AS kafka_offset",
+        f"{json_read_sql(json_long, '_m', '$.CreateTime')} AS kafka_ingest_timestamp_ms",
+    ]
+    select = ",\n    ".join(fields)
+    return (
+        f"SELECT\n    {select}\n"
+        f"FROM (SELECT try_parse_json({CONTENT}) AS _c, try_parse_json({METADATA}) AS _m FROM {source})"
+    )
+
+
 # Change topic whose temperatures arrive as base64 decimals.
 READINGS_CHANGE_TOPIC = "cdc.public.iot_events"
 

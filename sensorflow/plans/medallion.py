@@ -15,23 +15,35 @@ from sensorflow.operators.silver import DEFAULT_AS_OF
 from sensorflow.plans.layers import GOLD_FROM_RAW_SQL
 from sensorflow.session import new_run_dir, use_utc
 from sensorflow.sources import layers as st
-from sensorflow.sources.tables import RAW_EVENTS, read_table
+from sensorflow.sources.tables import RAW_EVENTS, read_table, table_path
 
 DEFAULT_BACKFILL_DATES = (dt.date(2026, 3, 10), dt.date(2026, 3, 11))
 
 
-def materialize(spark: SparkSession, raw: DataFrame, root: str, as_of: dt.datetime = DEFAULT_AS_OF, mode: str = "log") -> DataFrame:
+def materialize(
+    spark: SparkSession,
+    raw: DataFrame,
+    root: str,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    mode: str = "log",
+    raw_path: str | None = None,
+) -> DataFrame:
     """Bronze as a view, then silver and gold fully rebuilt, each in its own namespace; returns gold as stored.
 
     Silver is written once and gold is computed from the written silver, so
-    the raw JSON is parsed once per rebuild.
+    the raw JSON is parsed once per rebuild.  With ``raw_path`` the bronze
+    view is a catalog view ``raw.stg_iot_events`` over ``raw.raw_iot_events``;
+    without it, a session view ``raw_stg_iot_events``.
     """
+    st.register_namespaces(spark, root)
     bronze = bz.bronze_events(raw, with_after_image=(mode == "current"))
-    bronze.select(*bz.BRONZE_COLUMNS).createOrReplaceTempView(f"{st.RAW_NS}_{st.BRONZE_VIEW}")
+    if raw_path:
+        st.publish_bronze_view(spark, raw_path)
+    else:
+        bronze.select(*bz.BRONZE_COLUMNS).createOrReplaceTempView(f"{st.RAW_NS}_{st.BRONZE_VIEW}")
     st.write_partitioned(sv.silver_events(bronze, as_of, mode), st.silver_path(root))
     silver = st.read_silver(spark, st.silver_path(root))
     st.write_partitioned(gd.gold_daily_device(silver, as_of), st.gold_path(root))
-    st.register_namespaces(spark, root)
     st.register_table(spark, f"{st.CLEAN_NS}.{st.SILVER_TABLE}", st.silver_path(root), st.SILVER_DDL, True)
     st.register_table(spark, f"{st.ANALYTICS_NS}.{st.GOLD_TABLE}", st.gold_path(root), st.GOLD_DDL, True)
     return st.read_gold(spark, st.gold_path(root))
@@ -41,8 +53,7 @@ def materialize_layers(spark: SparkSession, folder: str, as_of: dt.datetime = DE
     """Full rebuild of the layers from the landed change records; returns the gold table read back."""
     use_utc(spark)
     raw = read_table(spark, folder, RAW_EVENTS)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {st.RAW_NS}")
-    return materialize(spark, raw, new_run_dir(spark, "layers"), as_of, mode)
+    return materialize(spark, raw, new_run_dir(spark, "layers"), as_of, mode, table_path(folder, RAW_EVENTS))
 
 
 MATERIALIZE_LAYERS_SQL = GOLD_FROM_RAW_SQL

@@ -49,6 +49,14 @@ def spread_scan(df: DataFrame, path: str) -> DataFrame:
     return df.repartition(cores)
 
 
+def spread_batch(df: DataFrame) -> DataFrame:
+    """Spreads a micro-batch that arrives in fewer partitions than the session has cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Batch scan of one table; scans of JSON tables too coarse for the cores are spread."""
     path = table_path(folder, name)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sensorflow.operators import ingest as ig
 from sensorflow.operators.silver import DEFAULT_AS_OF
 from sensorflow.sources import archive
+from sensorflow.sources.tables import spread_batch
 from sensorflow.streaming.common import run_to_end
 
 LEDGER_DDL = "batch_id bigint, start_id bigint, accepted bigint"
@@ -38,6 +39,7 @@ def table_batch(spark: SparkSession, root: str, as_of: dt.datetime, first_id: in
         else:
             prior = ledger.filter(F.col("batch_id") < batch_id).agg(F.max(F.struct("batch_id", "start_id", "accepted")).alias("l")).collect()[0]["l"]
             start = first_id if prior is None else prior["start_id"] + prior["accepted"]
+        batch = spread_batch(batch)
         contract = ig.ingest_contract(batch, as_of).checkpoint(eager=True)
         rows = ig.ingest_assign_ids(contract, start).select("id", *ig.READING_COLUMNS)
         rows.write.mode("overwrite").parquet(f"{root}/table/batch_id={batch_id}")

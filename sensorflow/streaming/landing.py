@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorflow.operators import cdc
+from sensorflow.sources.tables import spread_batch
 from sensorflow.streaming.common import run_to_end
 
 
 def land_batch(raw_path: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = cdc.raw_landing_rows(cdc.land_changes(batch))
+        rows = cdc.raw_landing_rows(cdc.land_changes(spread_batch(batch)))
         rows.write.mode("overwrite").parquet(f"{raw_path}/batch_id={batch_id}")
 
     return handle

@@ -20,6 +20,7 @@ from sensorflow.operators import gold as gd
 from sensorflow.operators import silver as sv
 from sensorflow.operators.silver import DEFAULT_AS_OF
 from sensorflow.sources import layers as st
+from sensorflow.sources.tables import spread_batch
 from sensorflow.streaming.common import run_to_end
 
 SILVER_BATCHES = "silver_batches"
@@ -36,9 +37,12 @@ def read_stream_silver(spark: SparkSession, root: str) -> DataFrame:
 
 def medallion_batch(spark: SparkSession, root: str, as_of: dt.datetime):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        silver = sv.silver_events_log(bz.bronze_events(batch), as_of)
-        st.write_partitioned(silver, f"{_silver_root(root)}/batch_id={batch_id}")
-        touched = [r["event_date"] for r in silver.select("event_date").distinct().collect()]
+        silver = sv.silver_events_log(bz.bronze_events(spread_batch(batch)), as_of)
+        batch_path = f"{_silver_root(root)}/batch_id={batch_id}"
+        st.write_partitioned(silver, batch_path)
+        # The dates come from the written partition folders, not from a second pass over the batch.
+        written = spark.read.schema(st.SILVER_DDL).parquet(batch_path)
+        touched = [r["event_date"] for r in written.select("event_date").distinct().collect()]
         if not touched:
             return
         days = [d for d in touched if d is not None]

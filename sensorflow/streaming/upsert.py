@@ -41,14 +41,17 @@ STATE_DDL = (
 
 
 def latest_changes(raw_batch: DataFrame) -> DataFrame:
-    """Per non-NULL id, the batch's change with the highest offset (partial aggregation collapses copies)."""
+    """The batch's changes with a non-NULL id, in the state's columns."""
     b = bz.bronze_events(raw_batch, with_after_image=True).filter(F.col("event_id").isNotNull())
-    best = b.groupBy("event_id").agg(F.max(F.struct(*STATE_FIELDS)).alias("_c"))
-    return best.select("event_id", "_c.*")
+    return b.select("event_id", *STATE_FIELDS)
 
 
 def merge_state(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """New state: per id, whichever of the stored row and the incoming change has the higher offset."""
+    """New state: per id, the stored row or an incoming change, whichever has the highest offset.
+
+    One aggregate over the union; partial aggregation collapses an id's
+    copies and updates on the map side before the shuffle on ``event_id``.
+    """
     both = state.select("event_id", *STATE_FIELDS).unionByName(changes.select("event_id", *STATE_FIELDS))
     best = both.groupBy("event_id").agg(F.max(F.struct(*STATE_FIELDS)).alias("_c"))
     return best.select("event_id", "_c.*")

@@ -133,3 +133,14 @@ def test_stream_medallion_late_rows_and_restart(spark):
 
 def stream_of(spark, src, schema):
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", True).parquet(src)
+
+
+def test_materialize_publishes_namespaced_tables_and_view(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    gold = medallion.materialize_layers(spark, folder)
+    raw = read_table(spark, folder, RAW_EVENTS)
+    view = spark.table("raw.stg_iot_events")
+    assert view.columns == list(bz.BRONZE_COLUMNS)
+    assert view.exceptAll(bz.bronze_events(raw)).count() == 0 and bz.bronze_events(raw).exceptAll(view).count() == 0
+    assert spark.table("analytics.daily_device_aggregates").count() == gold.count()
+    assert spark.table("clean.clean_iot_events").count() == sv.silver_events_log(bz.bronze_events(raw)).count()
