@@ -40,10 +40,12 @@ def cdc_snapshot(rows: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFra
     )
 
 
-def cdc_diff(old: DataFrame, new: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def cdc_diff(old: DataFrame, new: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, identity: str = "default") -> DataFrame:
     """Net ``c``, ``u`` and ``d`` records that turn ``old`` into ``new``; equal rows give nothing.
 
-    Deletes carry only the key (the default replica identity) and no tombstones follow.
+    With the default replica identity deletes carry only the key; with
+    ``identity="full"`` updates and deletes also carry the old row as
+    ``before_image``.  No tombstones follow deletes.
     """
     o = old.select(F.col("id").alias("o_id"), F.struct(*IMAGE_COLUMNS).alias("o_img"))
     n = new.select(F.col("id").alias("n_id"), F.struct(*IMAGE_COLUMNS).alias("n_img"))
@@ -53,15 +55,21 @@ def cdc_diff(old: DataFrame, new: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF)
         .when(F.col("n_id").isNull(), F.lit(DELETE_OP))
         .when(~F.col("o_img").eqNullSafe(F.col("n_img")), F.lit(UPDATE_OP))
     )
-    changed = j.select(F.coalesce("n_id", "o_id").alias("id"), op.alias("op"), "o_id", "n_img").filter(F.col("op").isNotNull())
+    changed = j.select(F.coalesce("n_id", "o_id").alias("id"), op.alias("op"), "o_id", "o_img", "n_img")
+    changed = changed.filter(F.col("op").isNotNull())
     deleted = F.col("op") == F.lit(DELETE_OP)
-    return changed.select(
+    cols = [
         "id",
         "op",
         F.lit(as_of_millis(as_of)).cast("bigint").alias("ts_ms"),
         F.when(deleted, F.col("o_id")).alias("before_id"),
         *[F.when(~deleted, F.col(f"n_img.{c}")).alias(c) for c in IMAGE_COLUMNS],
-    )
+    ]
+    if identity == "full":
+        cols.append(F.when(F.col("op") != F.lit(INSERT_OP), F.col("o_img")).alias("before_image"))
+    elif identity != "default":
+        raise ValueError(f"unknown replica identity {identity!r}")
+    return changed.select(*cols)
 
 
 def replay_changes(changes: DataFrame) -> DataFrame:
@@ -77,7 +85,11 @@ def replay_changes(changes: DataFrame) -> DataFrame:
 def change_envelopes(changes: DataFrame, topic: str = READINGS_TOPIC) -> DataFrame:
     """Change records as keyed JSON envelopes with Kafka's columns (``key``, ``value``, ``topic``)."""
     image = F.struct(F.col("id"), *[F.col(c) for c in IMAGE_COLUMNS])
-    before = F.when(F.col("before_id").isNotNull(), F.struct(F.col("before_id").alias("id")))
+    if "before_image" in changes.columns:
+        old_image = F.struct(F.col("id"), *[F.col(f"before_image.{c}").alias(c) for c in IMAGE_COLUMNS])
+        before = F.when(F.col("before_image").isNotNull(), old_image)
+    else:
+        before = F.when(F.col("before_id").isNotNull(), F.struct(F.col("before_id").alias("id")))
     after = F.when(F.col("op") != F.lit(DELETE_OP), image)
     opts = {"ignoreNullFields": "false", "timestampFormat": TIME_FORMAT}
     envelope = F.struct(before.alias("before"), after.alias("after"), F.col("op"), F.col("ts_ms"))

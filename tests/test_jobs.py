@@ -144,3 +144,17 @@ def test_materialize_publishes_namespaced_tables_and_view(spark, data_root):
     assert view.exceptAll(bz.bronze_events(raw)).count() == 0 and bz.bronze_events(raw).exceptAll(view).count() == 0
     assert spark.table("analytics.daily_device_aggregates").count() == gold.count()
     assert spark.table("clean.clean_iot_events").count() == sv.silver_events_log(bz.bronze_events(raw)).count()
+
+
+def test_full_identity_diff_carries_old_rows(spark):
+    from sensorflow.operators import cdc
+
+    schema = "id long, device_id string, latitude double, longitude double, aqi int, temperature decimal(5,2), timestamp timestamp"
+    old = spark.createDataFrame([(1, "a", 1.0, 2.0, 5, None, None), (2, "b", 1.0, 2.0, 6, None, None)], schema)
+    new = spark.createDataFrame([(1, "a", 1.0, 2.0, 7, None, None), (3, "c", 1.0, 2.0, 8, None, None)], schema)
+    full = {r["id"]: r for r in cdc.cdc_diff(old, new, AS_OF, identity="full").collect()}
+    assert full[1]["op"] == "u" and full[1]["before_image"]["aqi"] == 5
+    assert full[2]["op"] == "d" and full[2]["before_image"]["device_id"] == "b"
+    assert full[3]["op"] == "c" and full[3]["before_image"] is None
+    envelopes = cdc.change_envelopes(cdc.cdc_diff(old, new, AS_OF, identity="full")).collect()
+    assert any('"before":{"id":2,"device_id":"b"' in bytes(e["value"]).decode() for e in envelopes)
