@@ -124,3 +124,30 @@ def gold_freshness_reconcile(stored: DataFrame, computed: DataFrame) -> DataFram
         F.col("c_m.total_readings").cast("bigint").alias("computed_readings"),
     )
     return out.filter(F.col("status").isNotNull())
+
+
+def device_activity_daily(silver: DataFrame) -> DataFrame:
+    """Per device and day: rows, distinct reading ids, first and last device time, and active clock hours."""
+    return silver.groupBy("device_id", "event_date").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_distinct("event_id").alias("distinct_ids"),
+        F.min("event_timestamp").alias("first_seen"),
+        F.max("event_timestamp").alias("last_seen"),
+        F.count_distinct(F.floor(F.unix_micros(F.col("event_timestamp")) / F.lit(3_600_000_000))).alias("active_hours"),
+    )
+
+
+# Broker-lag buckets: (upper bound in seconds, label), ascending; negative lags have their own label.
+LAG_BUCKETS: tuple[tuple[int, str], ...] = ((60, "under 1 minute"), (3600, "under 1 hour"), (86400, "under 1 day"))
+LAG_NEGATIVE, LAG_LONGEST = "device ahead of broker", "1 day or more"
+
+
+def late_arrival_histogram(silver: DataFrame) -> DataFrame:
+    """Readings per day of device time and broker-lag bucket, for tuning look-back windows."""
+    lag = F.unix_micros(F.col("kafka_ingest_at")) - F.unix_micros(F.col("event_timestamp"))
+    bucket = F.when(lag < 0, F.lit(LAG_NEGATIVE))
+    for upper, label in LAG_BUCKETS:
+        bucket = bucket.when(lag < F.lit(upper * 1_000_000), F.lit(label))
+    bucket = bucket.otherwise(F.lit(LAG_LONGEST))
+    timed = silver.filter(F.col("event_timestamp").isNotNull() & F.col("kafka_ingest_at").isNotNull())
+    return timed.groupBy("event_date", bucket.alias("lag_bucket")).agg(F.count(F.lit(1)).alias("readings"))

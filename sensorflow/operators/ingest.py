@@ -137,6 +137,7 @@ def _judged(messages: DataFrame, as_of: dt.datetime) -> DataFrame:
         "partition",
         "offset",
         "broker_time",
+        "key_text",
         "payload",
         reason.alias("reject_reason"),
         "_device_id",
@@ -194,3 +195,14 @@ def ingest_reject_summary(messages: DataFrame, as_of: dt.datetime = DEFAULT_AS_O
         F.col("n").alias("rejects"),
         (F.col("n").cast("double") / F.col("day_total").cast("double")).alias("share"),
     )
+
+
+def reject_rate_by_key(messages: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per message key (the sending device as the gateway names it): messages, accepted, rejected and share."""
+    judged = _judged(messages, as_of)
+    agg = judged.groupBy(F.col("key_text").alias("device_key")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
+        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
+    )
+    return agg.withColumn("reject_share", F.col("rejected").cast("double") / F.col("messages").cast("double"))

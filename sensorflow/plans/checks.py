@@ -160,3 +160,29 @@ SELECT coalesce(s_dev, c_dev) AS device_id, CASE WHEN s_present THEN s_date ELSE
        CASE WHEN NOT s_present THEN 'missing' WHEN NOT c_present THEN 'extra' ELSE 'different' END AS status,
        stored_readings, computed_readings
 FROM j WHERE NOT (s_present AND c_present AND same)"""
+
+
+def device_activity_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per device and day of the stored silver: readings, distinct ids, first and last time, active hours."""
+    return au.device_activity_daily(_t(spark, folder, CLEAN_EVENTS))
+
+
+DEVICE_ACTIVITY_DAILY_SQL = """SELECT device_id, event_date, count(*) AS readings, count(DISTINCT event_id) AS distinct_ids,
+       make_timestamp(epoch_us(min(event_timestamp))) AS first_seen, make_timestamp(epoch_us(max(event_timestamp))) AS last_seen,
+       count(DISTINCT epoch_us(event_timestamp) // 3600000000) AS active_hours
+FROM clean_events GROUP BY device_id, event_date"""
+
+
+def late_arrival_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored silver readings per day and broker-lag bucket."""
+    return au.late_arrival_histogram(_t(spark, folder, CLEAN_EVENTS))
+
+
+LATE_ARRIVAL_HISTOGRAM_SQL = """WITH l AS (
+    SELECT event_date, epoch_us(kafka_ingest_at) - epoch_us(event_timestamp) AS lag FROM clean_events
+    WHERE event_timestamp IS NOT NULL AND kafka_ingest_at IS NOT NULL)
+SELECT event_date, CASE WHEN lag < 0 THEN 'device ahead of broker' WHEN lag < 60000000 THEN 'under 1 minute'
+           WHEN lag < 3600000000 THEN 'under 1 hour' WHEN lag < 86400000000 THEN 'under 1 day' ELSE '1 day or more' END AS lag_bucket,
+       count(*) AS readings
+FROM l GROUP BY ALL"""
+

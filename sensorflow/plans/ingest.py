@@ -167,3 +167,15 @@ ARCHIVE_HOUR_COUNTS_SQL = """SELECT strftime(timestamp AT TIME ZONE 'UTC', '%Y')
        strftime(timestamp AT TIME ZONE 'UTC', '%d') AS day, strftime(timestamp AT TIME ZONE 'UTC', '%H') AS hour,
        count(*) AS messages, CAST(ceil(count(*) / 1000) AS BIGINT) AS min_files
 FROM reading_messages WHERE value IS NOT NULL GROUP BY ALL"""
+
+
+def reject_rate_by_device(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per device key of the readings topic: messages, accepted, rejected and the reject share."""
+    return ig.reject_rate_by_key(_messages(spark, folder), as_of)
+
+
+REJECT_RATE_BY_DEVICE_SQL = f"""WITH {_JUDGED}
+SELECT key_text AS device_key, count(*) AS messages, count(*) FILTER (WHERE reject_reason IS NULL) AS accepted,
+       count(*) FILTER (WHERE reject_reason IS NOT NULL) AS rejected,
+       CAST(count(*) FILTER (WHERE reject_reason IS NOT NULL) AS DOUBLE) / count(*) AS reject_share
+FROM judged GROUP BY key_text"""

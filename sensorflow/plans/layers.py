@@ -311,3 +311,13 @@ n AS (
 SELECT partition, "offset", event_id,
        CASE WHEN abs(unscaled) < 100000 THEN CAST(CAST(unscaled AS DECIMAL(38,0)) / 100 AS DECIMAL(5,2)) END AS temperature
 FROM n"""
+
+
+GOLD_CURRENT_FROM_RAW_SQL = f"""WITH {CURRENT_BRONZE_CTE},
+silver AS ({q.silver_select('current_bronze', AS_OF_SQL)})
+{q.gold_select('silver', AS_OF_SQL)}"""
+
+
+def gold_current_from_raw(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Gold over the current-state silver (latest change per reading, deletes removed), from the landed records."""
+    return gold_from_raw(spark, folder, as_of, mode="current")
