@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from sensorflow.operators.ranking import global_rank
 from sensorflow.operators.serving import lookback_bound
 from sensorflow.operators.silver import DEFAULT_AS_OF
+from sensorflow.session import ship_package
 
 BATCH_SIZE = 100
 MEASURE_NAME = "telemetry"
@@ -135,7 +136,7 @@ class FileBatchWriter:
             out.write(("\n".join(records) + "\n").encode("utf-8"))
 
 
-def _send(writer: Callable[[int, int, list[str]], None], size: int):
+def _send(writer: Callable[[int, int, list[str]], None]):
     def run(rows: Iterable) -> None:
         shard = batch = None
         buf: list[str] = []
@@ -161,9 +162,12 @@ def write_batches(
 
     With one shard (the default) the calls follow the whole window's rank
     order; more shards split devices by hash so calls run in parallel, each
-    shard still in time order.  A failed call raises and fails the job.
-    Returns the records with their shard and batch, as sent.
+    shard still in time order.  A failed call raises: Spark retries the
+    task from its first batch (the file writer overwrites what it already
+    wrote) and fails the job when the retries are used up.  Returns the
+    records with their shard and batch, as sent.
     """
+    ship_package(window.sparkSession)
     if shards == 1:
         ranked = window.withColumn("shard", F.lit(0)).withColumn("_r", F.col("rank"))
     else:
@@ -178,7 +182,7 @@ def write_batches(
         planned.select("shard", "batch", "_r", "record")
         .repartition(shards, "shard")
         .sortWithinPartitions("shard", "_r")
-        .foreachPartition(_send(writer, size))
+        .foreachPartition(_send(writer))
     )
     return planned.drop("_r")
 

@@ -42,3 +42,30 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/sensorflow/{label}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable in Python workers that run its sink callbacks.
+
+    Executors that have the package installed need nothing; otherwise the
+    package is zipped once per application and added with ``addPyFile``, as
+    ``--py-files`` would do.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import os
+    import shutil
+
+    import sensorflow
+
+    package_dir = os.path.dirname(os.path.abspath(sensorflow.__file__))
+    staging = tempfile.mkdtemp(prefix="sensorflow-pyfiles-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "sensorflow"), "zip", root_dir=os.path.dirname(package_dir), base_dir="sensorflow"
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorflow.session import ship_package
+
 MAX_RECORDS_PER_FILE = 1000
 FOLDER_COLUMNS = ("year", "month", "day", "hour")
 MANIFEST_SCHEMA = "file string, records long"
@@ -90,6 +92,7 @@ def write_hourly_archive(
     messages: DataFrame, root: str, time_col: str = "timestamp", max_records: int = MAX_RECORDS_PER_FILE
 ) -> DataFrame:
     """Writes the archive and returns its manifest (one row per file written)."""
+    ship_package(messages.sparkSession)
     laid = hourly_layout(messages, time_col)
     keys = ["topic", "partition", *FOLDER_COLUMNS]
     ordered = laid.repartition(*keys).sortWithinPartitions(*keys, "offset")
@@ -104,7 +107,8 @@ def read_hourly_archive(spark: SparkSession, root: str) -> DataFrame:
         .select(F.col("_metadata.file_path").alias("path"), "value")
     )
     name = r".*/year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})/hour=([0-9]{2})/(.*)\+([0-9]+)\+([0-9]+)\.json$"
-    lines = F.split(F.regexp_replace(F.col("value"), r"\n$", ""), "\n")
+    # Every file ends with one newline; cut exactly that one (an empty last payload leaves a second).
+    lines = F.split(F.regexp_replace(F.col("value"), r"\n\z", ""), "\n")
     parsed = files.select(
         *[F.regexp_extract("path", name, i + 1).alias(c) for i, c in enumerate(FOLDER_COLUMNS)],
         F.regexp_extract("path", name, 6).cast("int").alias("partition"),

@@ -25,7 +25,10 @@ def _pairs():
     return found
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+SCALES = os.environ.get("SENSORFLOW_TEST_SCALES", "sf0.01,odd").split(",")
+
+
+@pytest.mark.parametrize("folder", SCALES)
 @pytest.mark.parametrize("job,sql", _pairs())
 def test_job_matches_duckdb(spark, data_root, folder, job, sql):
     path = os.path.join(data_root, folder)

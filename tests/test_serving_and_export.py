@@ -67,13 +67,7 @@ def _window(spark, n):
 
 @pytest.mark.parametrize("n,calls", [(0, 0), (100, 1), (101, 2)])
 def test_batch_sizes(spark, n, calls, tmp_path):
-    made = []
-
-    class Recorder(ex.FileBatchWriter):
-        def __call__(self, shard, batch, records):
-            super().__call__(shard, batch, records)
-
-    ex.write_batches(_window(spark, n), Recorder(str(tmp_path)), 100)
+    ex.write_batches(_window(spark, n), ex.FileBatchWriter(str(tmp_path)), 100)
     files = sorted(p.name for p in tmp_path.glob("shard=*/batch-*.json"))
     assert len(files) == calls
     if n:
@@ -81,7 +75,6 @@ def test_batch_sizes(spark, n, calls, tmp_path):
         assert back.count() == n
         sizes = [r["count"] for r in back.groupBy("batch").count().orderBy("batch").collect()]
         assert all(s == 100 for s in sizes[:-1]) and sizes[-1] <= 100
-    del made
 
 
 def test_null_measures_left_out(spark):
