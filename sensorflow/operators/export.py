@@ -37,7 +37,12 @@ POLL_MINUTES = 5
 def export_window(silver: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, minutes: float = 5) -> DataFrame:
     """Readings at or after ``as_of - minutes`` (no upper bound), oldest first, with ``rank``."""
     rows = silver.filter(F.col("event_timestamp") >= lookback_bound(as_of, minutes=minutes)).select(*WINDOW_COLUMNS)
-    return global_rank(rows, [F.col("event_timestamp").asc()])
+    return global_rank(rows, oldest_first())
+
+
+def oldest_first() -> list[Column]:
+    """Oldest first; rows at the same time are settled by their other columns, so only copies tie."""
+    return [F.col("event_timestamp").asc(), *[F.col(c).asc_nulls_last() for c in WINDOW_COLUMNS[:-1]]]
 
 
 def time_ms(ts: Column) -> Column:

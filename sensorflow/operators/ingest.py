@@ -150,11 +150,18 @@ def _judged(messages: DataFrame, as_of: dt.datetime) -> DataFrame:
     return _barrier(judged)
 
 
-def ingest_contract(messages: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Per message: the first failing check as ``reject_reason``, or the typed, rounded reading."""
-    j = _judged(messages, as_of)
+def judge(messages: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Every message judged once: transport columns, payload, ``reject_reason`` and the typed candidate fields.
+
+    Jobs that need both the accepted rows and the rejects judge once and
+    derive both from this frame (checkpointed when the input is large).
+    """
+    return _judged(messages, as_of)
+
+
+def contract_from_judged(judged: DataFrame) -> DataFrame:
     ok = F.col("reject_reason").isNull()
-    return j.select(
+    return judged.select(
         "partition",
         "offset",
         *[F.when(ok, F.col(f"_{c}")).alias(c) for c in READING_COLUMNS],
@@ -162,14 +169,22 @@ def ingest_contract(messages: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) ->
     )
 
 
-def ingest_rejects(messages: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Messages failing the contract, with partition, offset, broker time, reason and unchanged payload."""
-    j = _judged(messages, as_of)
-    return j.filter(F.col("reject_reason").isNotNull()).select(
+def rejects_from_judged(judged: DataFrame) -> DataFrame:
+    return judged.filter(F.col("reject_reason").isNotNull()).select(
         "partition", "offset", "broker_time", "reject_reason", "payload"
     )
 
 
+def ingest_contract(messages: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per message: the first failing check as ``reject_reason``, or the typed, rounded reading."""
+    return contract_from_judged(judge(messages, as_of))
+
+
+def ingest_rejects(messages: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Messages failing the contract, with partition, offset, broker time, reason and unchanged payload."""
+    return rejects_from_judged(judge(messages, as_of))
+
+
 def ingest_assign_ids(contract: DataFrame, start: int = 1) -> DataFrame:
     """Accepted messages with consecutive ids from ``start`` in (partition, offset) order; same input, same ids."""
     accepted = contract.filter(F.col("reject_reason").isNull()).drop("reject_reason")

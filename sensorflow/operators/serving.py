@@ -40,6 +40,10 @@ def lookback_bound(as_of: dt.datetime, hours: float = 0, minutes: float = 0) ->
 CHANGE_ORDER_COLUMNS = ("cdc_processed_at", "kafka_ingest_at")
 
 
+# Remaining feed columns, in the order that settles rows still tied, so equal ranks only go to copies.
+SETTLE_COLUMNS = ("device_id", "aqi", "temperature", "latitude", "longitude", "aqi_severity")
+
+
 def newest_first() -> list[Column]:
     """Newest reading first: device time, then id (NULL last), then the later change of the same reading."""
     return [
@@ -47,6 +51,7 @@ def newest_first() -> list[Column]:
         F.col("event_id").desc_nulls_last(),
         F.col("cdc_processed_at").desc_nulls_last(),
         F.col("kafka_ingest_at").desc_nulls_last(),
+        *[F.col(c).asc_nulls_last() for c in SETTLE_COLUMNS],
     ]
 
 

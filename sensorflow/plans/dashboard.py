@@ -22,7 +22,9 @@ FEED_SQL = f"""feed AS (
 
 
 NEWEST_FIRST_SQL = (
-    "event_timestamp DESC, event_id DESC NULLS LAST, cdc_processed_at DESC NULLS LAST, kafka_ingest_at DESC NULLS LAST"
+    "event_timestamp DESC, event_id DESC NULLS LAST, cdc_processed_at DESC NULLS LAST, kafka_ingest_at DESC NULLS LAST, "
+    'device_id COLLATE "C" ASC NULLS LAST, aqi ASC NULLS LAST, temperature ASC NULLS LAST, latitude ASC NULLS LAST, '
+    'longitude ASC NULLS LAST, aqi_severity COLLATE "C" ASC NULLS LAST'
 )
 
 

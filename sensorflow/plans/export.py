@@ -14,7 +14,8 @@ from sensorflow.sources.tables import CLEAN_EVENTS, read_table
 BOUND_5M_SQL = "TIMESTAMPTZ '2026-03-30 23:55:00+00'"
 WINDOW_SQL = f"""win AS (
     SELECT device_id, latitude, longitude, aqi, temperature, make_timestamp(epoch_us(event_timestamp)) AS event_timestamp,
-           row_number() OVER (ORDER BY event_timestamp) AS rank
+           row_number() OVER (ORDER BY event_timestamp, device_id COLLATE "C" NULLS LAST, latitude NULLS LAST,
+                              longitude NULLS LAST, aqi NULLS LAST, temperature NULLS LAST) AS rank
     FROM clean_events WHERE event_timestamp >= {BOUND_5M_SQL})"""
 RECORD_COLUMNS_SQL = """device_id, CAST(epoch_us(event_timestamp) // 1000 AS VARCHAR) AS time_ms, latitude, longitude,
        CAST(aqi AS BIGINT) AS aqi, temperature"""

@@ -120,8 +120,11 @@ def ingest_readings(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAU
     root = new_run_dir(spark, "operational")
     table = f"{root}/iot_events"
     create_readings_table(spark, table)
-    append_to_existing(spark, ig.accepted_readings(messages, as_of, start), table)
-    ig.ingest_rejects(messages, as_of).write.mode("append").parquet(f"{root}/quarantine")
+    # Judge each message once; both sinks read the checkpointed verdicts.
+    judged = ig.judge(messages, as_of).checkpoint(eager=True)
+    numbered = ig.ingest_assign_ids(ig.contract_from_judged(judged), start).select("id", *ig.READING_COLUMNS)
+    append_to_existing(spark, numbered, table)
+    ig.rejects_from_judged(judged).write.mode("append").parquet(f"{root}/quarantine")
     return spark.read.parquet(table)
 
 

@@ -18,7 +18,7 @@ from sensorflow.streaming.common import run_to_end
 def export_batch(root: str, size: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.filter(F.col("event_timestamp").isNotNull()).select(*ex.WINDOW_COLUMNS)
-        ranked = global_rank(rows, [F.col("event_timestamp").asc()])
+        ranked = global_rank(rows, ex.oldest_first())
         ex.write_batches(ranked, ex.FileBatchWriter(f"{root}/epoch={batch_id}"), size)
 
     return handle

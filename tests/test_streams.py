@@ -67,7 +67,7 @@ def test_landing_stream_lands_each_offset_once(spark):
 
 def test_export_stream_loses_nothing(spark):
     schema = "device_id string, latitude double, longitude double, aqi int, temperature double, event_timestamp timestamp"
-    rows = [(f"d{i % 4}", 1.0, 2.0, i if i % 5 else None, 20.0, None if i == 7 else dt.datetime(2026, 3, 1, 0, i)) for i in range(250)]
+    rows = [(f"d{i % 4}", 1.0, 2.0, i if i % 5 else None, 20.0, None if i == 7 else dt.datetime(2026, 3, 1, i // 60, i % 60)) for i in range(250)]
     run = tempfile.mkdtemp(prefix="export-run-")
     for src in _drip(spark, rows, schema, 3):
         sx.stream_export(_stream(spark, src, schema), f"{run}/out", f"{run}/cp")
