@@ -6,10 +6,11 @@ redelivered copies and busy devices collapse before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorflow.functions.json import json_int, json_long, json_string, parse_json_text
+from sensorflow.functions.rounding import half_away_mean
 from sensorflow.functions.times import utc_date
 
 LATE_LAG_SECONDS = 3600
@@ -151,3 +152,53 @@ def late_arrival_histogram(silver: DataFrame) -> DataFrame:
     bucket = bucket.otherwise(F.lit(LAG_LONGEST))
     timed = silver.filter(F.col("event_timestamp").isNotNull() & F.col("kafka_ingest_at").isNotNull())
     return timed.groupBy("event_date", bucket.alias("lag_bucket")).agg(F.count(F.lit(1)).alias("readings"))
+
+
+SILENCE_SECONDS = 900
+BUCKET_SECONDS = 60
+
+
+def device_silences(silver: DataFrame, threshold_s: int = SILENCE_SECONDS, bucket_s: int = BUCKET_SECONDS) -> DataFrame:
+    """Per device and day, the gaps between consecutive readings longer than ``threshold_s``.
+
+    Readings are first collapsed to one row per device, day and ``bucket_s``
+    bucket (first and last time, count) - an aggregate with partial
+    aggregation, so a busy device costs no more than a bucket row per map
+    task.  A gap longer than ``threshold_s >= bucket_s`` can only lie
+    between the last reading of a bucket and the first of the next non-empty
+    bucket, so a window over at most one day of buckets per device finds all
+    of them exactly.
+    """
+    if threshold_s < bucket_s:
+        raise ValueError("the threshold must be at least the bucket width")
+    us = F.unix_micros(F.col("event_timestamp"))
+    timed = silver.filter(F.col("event_timestamp").isNotNull()).select(
+        "device_id", "event_date", us.alias("t"), F.floor(us / F.lit(bucket_s * 1_000_000)).alias("b")
+    )
+    buckets = timed.groupBy("device_id", "event_date", "b").agg(
+        F.min("t").alias("first"), F.max("t").alias("last"), F.count(F.lit(1)).alias("n")
+    )
+    w = Window.partitionBy("device_id", "event_date").orderBy("b")
+    gaps = buckets.withColumn("gap_us", F.col("first") - F.lag("last").over(w))
+    long_gap = F.when(F.col("gap_us") > F.lit(threshold_s * 1_000_000), F.col("gap_us"))
+    per_day = gaps.groupBy("device_id", "event_date").agg(
+        F.sum("n").cast("bigint").alias("readings"),
+        F.count(long_gap).alias("silences"),
+        (F.max(long_gap) / F.lit(1e6)).alias("longest_silence_s"),
+    )
+    return per_day
+
+
+def hourly_aqi_profile(silver: DataFrame) -> DataFrame:
+    """Per device and UTC hour of day over all days: readings, exact mean AQI (1 decimal) and peak AQI."""
+    timed = silver.filter(F.col("event_timestamp").isNotNull())
+    hour = F.pmod(F.floor(F.unix_micros(F.col("event_timestamp")) / F.lit(3_600_000_000)), F.lit(24)).cast("int")
+    agg = timed.groupBy("device_id", hour.alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.sum(F.col("aqi").cast("bigint")).alias("_s"),
+        F.count("aqi").alias("_n"),
+        F.max("aqi").alias("max_aqi"),
+    )
+    return agg.select(
+        "device_id", "hour_of_day", "readings", half_away_mean(F.col("_s"), F.col("_n"), 1, 1).alias("avg_aqi"), "max_aqi"
+    )

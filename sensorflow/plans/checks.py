@@ -186,3 +186,26 @@ SELECT event_date, CASE WHEN lag < 0 THEN 'device ahead of broker' WHEN lag < 60
        count(*) AS readings
 FROM l GROUP BY ALL"""
 
+
+
+def device_silences(spark: SparkSession, folder: str) -> DataFrame:
+    """Per device and day of the stored silver: readings, silences over 15 minutes and the longest one."""
+    return au.device_silences(_t(spark, folder, CLEAN_EVENTS))
+
+
+DEVICE_SILENCES_SQL = """WITH t AS (
+    SELECT device_id, event_date, epoch_us(event_timestamp) AS t FROM clean_events WHERE event_timestamp IS NOT NULL),
+g AS (SELECT device_id, event_date, t - lag(t) OVER (PARTITION BY device_id, event_date ORDER BY t) AS gap FROM t)
+SELECT device_id, event_date, count(*) AS readings, count(*) FILTER (WHERE gap > 900000000) AS silences,
+       max(gap) FILTER (WHERE gap > 900000000) / 1e6 AS longest_silence_s
+FROM g GROUP BY device_id, event_date"""
+
+
+def hourly_aqi_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per device and UTC hour of day over the whole stored silver: readings, mean and peak AQI."""
+    return au.hourly_aqi_profile(_t(spark, folder, CLEAN_EVENTS))
+
+
+HOURLY_AQI_PROFILE_SQL = f"""SELECT device_id, CAST(hour(event_timestamp AT TIME ZONE 'UTC') AS INTEGER) AS hour_of_day,
+       count(*) AS readings, {q.half_away('sum(CAST(aqi AS BIGINT))', 'count(aqi)', 10, 1)} AS avg_aqi, max(aqi) AS max_aqi
+FROM clean_events WHERE event_timestamp IS NOT NULL GROUP BY ALL"""
