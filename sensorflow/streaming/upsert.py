@@ -6,8 +6,8 @@ older record never overwrites a newer one and never brings a deleted id
 back.  Each merge is one shuffle on ``event_id``: the batch's latest change
 per id is combined with the stored state and the higher offset wins.  Plain
 Parquet has no ``MERGE``, so every merge writes a new state version next to
-the old one and then moves a pointer file; a table format with ``MERGE INTO``
-would rewrite only touched files.
+the old one; a table format with ``MERGE INTO`` would rewrite only touched
+files.
 """
 
 from __future__ import annotations
@@ -75,21 +75,32 @@ def current_rows(state: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFr
 
 
 class CurrentStateTable:
-    """A versioned current-state table under ``root``: ``v=<n>`` folders and a ``CURRENT`` pointer."""
+    """A versioned current-state table under ``root``: one ``v=<n>`` folder per merge.
+
+    A version counts once Spark has committed it (its ``_SUCCESS`` marker is
+    there); readers take the highest committed version, so a merge that dies
+    half-way leaves the previous state in force.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
-    def _pointer(self) -> str:
-        return f"{self.root}/CURRENT"
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
 
     def version(self) -> int:
-        try:
-            rows = self.spark.read.text(self._pointer()).collect()
-        except Exception:
+        fs, path = self._fs()
+        if not fs.exists(path):
             return 0
-        return int(rows[0]["value"]) if rows else 0
+        committed = []
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+                committed.append(int(name[2:]))
+        return max(committed, default=0)
 
     def state(self) -> DataFrame:
         v = self.version()
@@ -98,10 +109,9 @@ class CurrentStateTable:
         return self.spark.read.schema(STATE_DDL).parquet(f"{self.root}/v={v:08d}")
 
     def apply(self, raw_batch: DataFrame) -> None:
-        """Merges one batch of landed change records and publishes the new version."""
+        """Merges one batch of landed change records and commits it as the next version."""
         v = self.version() + 1
         merge_state(self.state(), latest_changes(raw_batch)).write.mode("overwrite").parquet(f"{self.root}/v={v:08d}")
-        self.spark.createDataFrame([(str(v),)], "value string").coalesce(1).write.mode("overwrite").text(self._pointer())
 
     def rows(self, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
         return current_rows(self.state(), as_of)

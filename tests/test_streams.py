@@ -75,3 +75,18 @@ def test_export_stream_loses_nothing(spark):
     assert got.count() == 249
     files = list(__import__("pathlib").Path(f"{run}/out").glob("epoch=*/shard=*/batch-*.json"))
     assert all(len(f.read_text().splitlines()) <= 100 for f in files)
+
+
+def test_current_state_merges_ignore_older_records(spark):
+    from sensorflow.streaming.upsert import CurrentStateTable
+    from tests.builders import change, raw_df, reading
+
+    newer = [change("u", after=reading(1, aqi=30), offset=9), change("d", before={"id": 2}, offset=8)]
+    older = [change("c", after=reading(1, aqi=10), offset=1), change("c", after=reading(2, aqi=5), offset=2),
+             change("c", after=reading(3, aqi=7), offset=3)]
+    table = CurrentStateTable(spark, tempfile.mkdtemp(prefix="state-"))
+    for batch in (newer, older, newer, older):  # out of order, then replayed
+        table.apply(raw_df(spark, batch))
+    rows = {r["event_id"]: r["aqi"] for r in table.rows(AS_OF).collect()}
+    assert rows == {1: 30, 3: 7}
+    assert table.version() == 4
