@@ -73,7 +73,7 @@ REPLAY_CHANGES_TO_STATE_SQL = f"""SELECT id, {_IMAGE_SQL} FROM snapshot_rows WHE
 def cdc_route_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Change messages of the readings table with their landing table; other topics dropped."""
     use_utc(spark)
-    return cdc.cdc_route(read_table(spark, folder, CDC_MESSAGES))
+    return cdc.cdc_route(read_table(spark, folder, CDC_MESSAGES, spread=False))
 
 
 CDC_ROUTE_CHANGES_SQL = """SELECT topic, partition, "offset", 'IOT_EVENTS' AS target_table
@@ -92,4 +92,4 @@ def land_raw_changes(spark: SparkSession, folder: str) -> DataFrame:
 def raw_preview(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """Ten rows of the raw landing table."""
     use_utc(spark)
-    return cdc.raw_preview(read_table(spark, folder, RAW_EVENTS), n)
+    return cdc.raw_preview(read_table(spark, folder, RAW_EVENTS, spread=False), n)

@@ -18,9 +18,9 @@ from sensorflow.sources.warehouse import append_to_existing, create_readings_tab
 AS_OF_SQL = "TIMESTAMP '2026-03-31 00:00:00'"
 
 
-def _messages(spark: SparkSession, folder: str) -> DataFrame:
+def _messages(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, folder, READING_MESSAGES)
+    return read_table(spark, folder, READING_MESSAGES, spread)
 
 
 def telemetry_decode(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,7 +147,7 @@ FROM d WHERE reject_reason IS NOT NULL GROUP BY day, reject_reason"""
 
 def archive_readings_hourly(spark: SparkSession, folder: str, time_col: str = "timestamp") -> DataFrame:
     """Every reading message archived unchanged in hourly UTC folders, read back from the archive."""
-    messages = _messages(spark, folder)
+    messages = _messages(spark, folder, spread=False)  # the archive writer repartitions by folder itself
     root = new_run_dir(spark, "archive")
     archive.write_hourly_archive(messages, root, time_col).agg(F.sum("records")).collect()
     return archive.read_hourly_archive(spark, root)
@@ -161,7 +161,7 @@ FROM reading_messages WHERE value IS NOT NULL"""
 
 def archive_hour_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Messages per hourly archive folder and the fewest files of 1,000 that hold them."""
-    laid = archive.hourly_layout(_messages(spark, folder))
+    laid = archive.hourly_layout(_messages(spark, folder, spread=False))
     counts = laid.groupBy(*archive.FOLDER_COLUMNS).agg(F.count(F.lit(1)).alias("messages"))
     return counts.withColumn("min_files", F.ceil(F.col("messages") / F.lit(archive.MAX_RECORDS_PER_FILE)).cast("bigint"))
 

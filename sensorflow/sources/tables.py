@@ -57,11 +57,11 @@ def spread_batch(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Batch scan of one table; scans of JSON tables too coarse for the cores are spread."""
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+    """Batch scan of one table; scans of JSON tables too coarse for the cores are spread unless ``spread`` is off."""
     path = table_path(folder, name)
     df = spark.read.parquet(path)
-    if name in JSON_TABLES:
+    if spread and name in JSON_TABLES:
         return spread_scan(df, path)
     return df
 
