@@ -132,15 +132,16 @@ def gold_centroid(silver: DataFrame) -> DataFrame:
 def latest_row_per_id(silver: DataFrame) -> DataFrame:
     """One row per non-NULL ``event_id``: latest capture time, then broker time, then highest AQI.
 
-    Rows with a NULL id are kept.  Ties left after the three keys are copies.
+    Rows with a NULL id are kept, each in a group of its own (a per-row tag,
+    not one hot NULL key), so the table is scanned once.  Ties left after the
+    three keys are copies.
     """
     cols = [c for c in silver.columns if c not in ("event_id", "cdc_processed_at", "kafka_ingest_at", "aqi")]
-    keyed = silver.filter(F.col("event_id").isNotNull())
-    best = keyed.groupBy("event_id").agg(
+    solo = F.when(F.col("event_id").isNull(), F.monotonically_increasing_id())
+    best = silver.groupBy("event_id", solo.alias("_solo")).agg(
         F.max(F.struct("cdc_processed_at", "kafka_ingest_at", "aqi", *cols)).alias("_b")
     )
-    latest = best.select("event_id", "_b.*").select(silver.columns)
-    return latest.unionByName(silver.filter(F.col("event_id").isNull()))
+    return best.select("event_id", "_b.*").select(silver.columns)
 
 
 def gold_daily_latest_only(silver: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

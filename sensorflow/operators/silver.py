@@ -131,9 +131,11 @@ def silver_events_log(bronze: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) ->
 def latest_change_per_id(bronze_with_after: DataFrame) -> DataFrame:
     """Per non-NULL ``event_id`` the change with the highest offset, its fields from the after image.
 
-    One aggregate on ``event_id`` (partial aggregation first, so redelivered
-    copies collapse map-side); ids whose latest change is a delete are
-    removed; rows with a NULL id pass through unranked.
+    One aggregate on ``event_id`` with partial aggregation first, so
+    redelivered copies collapse map-side.  Ids whose latest change is a delete
+    are removed.  Rows with a NULL id have no identity: each gets a group of
+    its own (a per-row tag, never one hot NULL key) and keeps its bronze
+    fields, so the landed records are scanned and parsed once.
     """
     payload = [
         "op_type",
@@ -145,24 +147,30 @@ def latest_change_per_id(bronze_with_after: DataFrame) -> DataFrame:
         "after_aqi",
         "after_temperature",
         "after_event_timestamp_raw",
+        "device_id",
+        "latitude",
+        "longitude",
+        "aqi",
+        "temperature",
+        "event_timestamp_raw",
     ]
-    keyed = bronze_with_after.filter(F.col("event_id").isNotNull())
-    latest = keyed.groupBy("event_id").agg(F.max(F.struct("kafka_offset", *payload)).alias("_l"))
-    ranked = latest.select("event_id", *[F.col(f"_l.{c}").alias(c) for c in ["kafka_offset", *payload]])
-    ranked = ranked.filter(not_delete_condition()).select(
+    solo = F.when(F.col("event_id").isNull(), F.monotonically_increasing_id())
+    latest = bronze_with_after.groupBy("event_id", solo.alias("_solo")).agg(
+        F.max(F.struct("kafka_offset", *payload)).alias("_l")
+    )
+    keyed = F.col("event_id").isNotNull()
+
+    def pick(name: str):
+        return F.when(keyed, F.col(f"_l.after_{name}")).otherwise(F.col(f"_l.{name}")).alias(name)
+
+    current = latest.select(
         "event_id",
-        F.col("after_device_id").alias("device_id"),
-        F.col("after_latitude").alias("latitude"),
-        F.col("after_longitude").alias("longitude"),
-        F.col("after_aqi").alias("aqi"),
-        F.col("after_temperature").alias("temperature"),
-        F.col("after_event_timestamp_raw").alias("event_timestamp_raw"),
-        "op_type",
-        "cdc_timestamp_ms",
-        "kafka_ingest_timestamp_ms",
+        *[pick(c) for c in ("device_id", "latitude", "longitude", "aqi", "temperature", "event_timestamp_raw")],
+        F.col("_l.op_type").alias("op_type"),
+        F.col("_l.cdc_timestamp_ms").alias("cdc_timestamp_ms"),
+        F.col("_l.kafka_ingest_timestamp_ms").alias("kafka_ingest_timestamp_ms"),
     )
-    unkeyed = bronze_with_after.filter(F.col("event_id").isNull()).select(ranked.columns)
-    return ranked.unionByName(unkeyed)
+    return current.filter(~keyed | not_delete_condition())
 
 
 def silver_current_state(bronze_with_after: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
