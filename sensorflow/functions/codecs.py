@@ -15,7 +15,7 @@ MAX_BYTES = 8  # unscaled integers up to 64 bits; wider text gives NULL
 
 def base64_decimal(text: Column, precision: int = 5, scale: int = 2) -> Column:
     """``decimal(precision, scale)`` of base64 two's-complement text; bad or out-of-range text gives NULL."""
-    binary = F.call_function("try_to_binary", text, F.lit("base64"))
+    binary = F.try_to_binary(text, F.lit("base64"))
     nbytes = F.length(binary)
     hexed = F.hex(binary)
     unsigned = F.conv(hexed, 16, 10).cast("decimal(38,0)")
