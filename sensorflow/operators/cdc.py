@@ -166,6 +166,15 @@ def raw_landing_rows(landed: DataFrame) -> DataFrame:
     )
 
 
+def not_yet_landed(landed: DataFrame, existing_raw: DataFrame) -> DataFrame:
+    """Landing rows whose (partition, offset) is not in the raw table yet, so a rerun lands nothing twice.
+
+    A left anti join on the transport key; both sides shuffle on it once.
+    """
+    keys = landed_from_raw(existing_raw).select("kafka_partition", "kafka_offset")
+    return landed.join(keys, ["kafka_partition", "kafka_offset"], "left_anti")
+
+
 def landed_from_raw(raw: DataFrame) -> DataFrame:
     """The landing columns read back from the raw table's two-column layout."""
     m = parse_json_text(F.col("record_metadata"))

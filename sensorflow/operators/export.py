@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sensorflow.operators.ranking import global_rank
 from sensorflow.operators.serving import lookback_bound
 from sensorflow.operators.silver import DEFAULT_AS_OF
-from sensorflow.session import ship_package
+from sensorflow.session import path_exists, ship_package
 
 BATCH_SIZE = 100
 MEASURE_NAME = "telemetry"
@@ -198,6 +198,10 @@ def read_written(spark, root: str) -> DataFrame:
         "Dimensions array<struct<Name:string,Value:string>>, MeasureName string, "
         "MeasureValues array<struct<Name:string,Value:string,Type:string>>, MeasureValueType string, Time string, TimeUnit string"
     )
+    if not path_exists(spark, root):  # an empty window writes nothing
+        return spark.createDataFrame([], f"{schema}, batch int").select(
+            "Dimensions", "MeasureValues", "Time", "batch"
+        ).transform(flatten_records).drop("n_measures")
     raw = spark.read.schema(schema).json(os.path.join(root, "shard=*", "batch-*.json"))
     with_batch = raw.withColumn(
         "batch", F.regexp_extract(F.col("_metadata.file_path"), r"batch-([0-9]+)\.json$", 1).cast("int")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.operators import cdc
 from sensorflow.operators.silver import DEFAULT_AS_OF
-from sensorflow.session import new_run_dir, use_utc
+from sensorflow.session import new_run_dir, path_exists, use_utc
 from sensorflow.sources.tables import CDC_MESSAGES, RAW_EVENTS, SNAPSHOT_ROWS, read_table
 from sensorflow.sources.topics import publish, read_topic
 
@@ -83,12 +83,23 @@ FROM cdc_messages WHERE topic = 'cdc.public.iot_events'"""
 def land_raw_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Readings change messages appended to a raw landing table, read back as landing columns."""
     use_utc(spark)
-    landed = cdc.land_changes(read_table(spark, folder, CDC_MESSAGES))
     path = new_run_dir(spark, "raw-landing")
-    cdc.raw_landing_rows(landed).write.mode("append").parquet(path)
+    for _ in range(2):  # a rerun over the same messages must land nothing new
+        land_into(spark, read_table(spark, folder, CDC_MESSAGES), path)
     return cdc.landed_from_raw(spark.read.parquet(path))
 
 
+LANDING_DDL = "record_metadata string, record_content string"
+
+
+def land_into(spark: SparkSession, messages: DataFrame, raw_path: str) -> None:
+    """Appends the readings change messages not yet in the raw table at ``raw_path``."""
+    landed = cdc.land_changes(messages)
+    if path_exists(spark, raw_path):
+        landed = cdc.not_yet_landed(landed, spark.read.schema(LANDING_DDL).parquet(raw_path))
+    cdc.raw_landing_rows(landed).write.mode("append").parquet(raw_path)
+
+
 def raw_preview(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """Ten rows of the raw landing table."""
     use_utc(spark)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorflow.operators import export as ex
 from sensorflow.operators.silver import DEFAULT_AS_OF
@@ -48,8 +49,11 @@ FROM win"""
 
 
 def export_batches(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF, size: int = 100) -> DataFrame:
-    """The write calls of one export run: batch number and records per call."""
-    return ex.export_batches(_window(spark, folder, as_of, 5), size)
+    """The write calls of one export run, made in batch order: batch number and records per call, read back."""
+    root = new_run_dir(spark, "timeseries")
+    ex.write_batches(_window(spark, folder, as_of, 5), ex.FileBatchWriter(root), size)
+    written = ex.read_written(spark, root)
+    return written.groupBy("batch").agg(F.count(F.lit(1)).alias("records"))
 
 
 EXPORT_BATCHES_SQL = f"""WITH {WINDOW_SQL}

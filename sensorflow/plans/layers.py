@@ -11,8 +11,9 @@ from sensorflow.operators import bronze as bz
 from sensorflow.operators import gold as gd
 from sensorflow.operators import silver as sv
 from sensorflow.plans import duckdb_sql as q
-from sensorflow.session import use_utc
-from sensorflow.sources.tables import CDC_MESSAGES, CLEAN_EVENTS, RAW_EVENTS, read_table
+from sensorflow.session import new_run_dir, use_utc
+from sensorflow.sources import layers as st
+from sensorflow.sources.tables import CDC_MESSAGES, CLEAN_EVENTS, RAW_EVENTS, read_table, table_path
 
 DEFAULT_AS_OF = sv.DEFAULT_AS_OF
 AS_OF_SQL = "2026-03-31 00:00:00"
@@ -32,8 +33,10 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Every landed change record as twelve typed columns."""
-    return bz.bronze_events(_raw(spark, folder))
+    """Every landed change record as twelve typed columns, published as the view ``raw.stg_iot_events``."""
+    use_utc(spark)
+    st.register_namespaces(spark, new_run_dir(spark, "namespaces"))
+    return spark.table(st.publish_bronze_view(spark, table_path(folder, RAW_EVENTS)))
 
 
 BRONZE_EVENTS_SQL = f"""WITH {q.BRONZE_CTE}
@@ -162,8 +165,10 @@ SELECT * FROM bronze WHERE op_type IS NULL OR op_type <> 'd'"""
 
 
 def silver_events_log(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The silver change log built from the landed records."""
-    return sv.silver_events_log(bz.bronze_events(_raw(spark, folder)), as_of)
+    """The silver change log built from the landed records, written as ``clean.clean_iot_events`` by date."""
+    root = new_run_dir(spark, "silver")
+    silver = sv.silver_events_log(bz.bronze_events(_raw(spark, folder)), as_of)
+    return st.write_layer_table(spark, silver, root, st.CLEAN_NS, st.SILVER_TABLE, st.SILVER_DDL)
 
 
 SILVER_EVENTS_LOG_SQL = f"""WITH {q.BRONZE_CTE}
@@ -204,8 +209,10 @@ SILVER_CURRENT_STATE_SQL = f"""WITH {CURRENT_BRONZE_CTE}
 
 
 def gold_daily_device(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The gold model over the stored silver change log."""
-    return gd.gold_daily_device(_clean(spark, folder), as_of)
+    """The gold model over the stored silver change log, rebuilt as ``analytics.daily_device_aggregates`` by date."""
+    root = new_run_dir(spark, "gold")
+    gold = gd.gold_daily_device(_clean(spark, folder), as_of)
+    return st.write_layer_table(spark, gold, root, st.ANALYTICS_NS, st.GOLD_TABLE, st.GOLD_DDL)
 
 
 CLEAN_UTC = """clean AS (SELECT * REPLACE (make_timestamp(epoch_us(event_timestamp)) AS event_timestamp,

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorflow.session import path_exists
+
 READINGS_SCHEMA = (
     "id bigint, device_id string, latitude double, longitude double, aqi int, temperature decimal(5,2), timestamp timestamp"
 )
@@ -20,16 +22,9 @@ def create_readings_table(spark: SparkSession, path: str) -> None:
     spark.createDataFrame([], READINGS_SCHEMA).write.mode("errorifexists").parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def append_to_existing(spark: SparkSession, rows: DataFrame, path: str) -> None:
     """Appends rows to an existing table; raises if the table was never created."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         raise FileNotFoundError(f"readings table {path} does not exist; create it first")
     rows.select("id", "device_id", "latitude", "longitude", "aqi", "temperature", "timestamp").write.mode("append").parquet(path)
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.operators import ingest as ig
 from sensorflow.operators.silver import DEFAULT_AS_OF
+from sensorflow.session import path_exists
 from sensorflow.sources import archive
 from sensorflow.sources.tables import spread_batch
 from sensorflow.streaming.common import run_to_end
@@ -24,10 +25,9 @@ TABLE_DDL = "id bigint, device_id string, latitude double, longitude double, aqi
 
 def _ledger(spark: SparkSession, root: str) -> DataFrame:
     path = f"{root}/ledger"
-    try:
-        return spark.read.schema(LEDGER_DDL).parquet(path)
-    except Exception:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], LEDGER_DDL)
+    return spark.read.schema(LEDGER_DDL).parquet(path)
 
 
 def table_batch(spark: SparkSession, root: str, as_of: dt.datetime, first_id: int):

@@ -90,3 +90,9 @@ def test_writer_failure_fails_the_run(spark):
 
     with pytest.raises(Exception):
         ex.write_batches(_window(spark, 150), failing, 100)
+
+
+def test_empty_export_reads_back_empty(spark, tmp_path):
+    ex.write_batches(_window(spark, 0), ex.FileBatchWriter(str(tmp_path / "none")), 100)
+    back = ex.read_written(spark, str(tmp_path / "none"))
+    assert back.count() == 0 and "batch" in back.columns
