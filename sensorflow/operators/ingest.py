@@ -1,7 +1,7 @@
 """Reading ingest: decode topic messages, apply the table contract, number and quarantine.
 
 Messages carry Kafka's columns; the value is a JSON reading.  Each message is
-judged on its own (no shuffle) and gets either a reject reason or a typed
+validated on its own (no shuffle) and gets either a reject reason or a typed
 row.  Accepted rows are numbered in (partition, offset) order with
 consecutive ids, computed by a distributed ranking rather than one task.
 """
@@ -105,7 +105,7 @@ def telemetry_decode(messages: DataFrame) -> DataFrame:
     )
 
 
-def _judged(messages: DataFrame, as_of: dt.datetime) -> DataFrame:
+def _validated(messages: DataFrame, as_of: dt.datetime) -> DataFrame:
     d = _decoded(messages)
     v = F.col("_v")
     j = {f: F.col(f"_j_{f}") for f in FIELDS}
@@ -133,7 +133,7 @@ def _judged(messages: DataFrame, as_of: dt.datetime) -> DataFrame:
         .when(_present(j["timestamp"]) & ~(_is_string(j["timestamp"]) & F.col("_parsed").isNotNull()), F.lit("timestamp"))
     )
     ts_value = F.when(j["timestamp"].isNull(), as_of_literal(as_of)).when(_present(j["timestamp"]), F.col("_parsed"))
-    judged = values.select(
+    validated = values.select(
         "partition",
         "offset",
         "broker_time",
@@ -147,21 +147,21 @@ def _judged(messages: DataFrame, as_of: dt.datetime) -> DataFrame:
         "_temperature",
         ts_value.alias("_timestamp"),
     )
-    return _barrier(judged)
+    return _barrier(validated)
 
 
-def judge(messages: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Every message judged once: transport columns, payload, ``reject_reason`` and the typed candidate fields.
+def validate_messages(messages: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Every message validated once: transport columns, payload, ``reject_reason`` and the typed candidate fields.
 
-    Jobs that need both the accepted rows and the rejects judge once and
+    Jobs that need both the accepted rows and the rejects validate once and
     derive both from this frame (checkpointed when the input is large).
     """
-    return _judged(messages, as_of)
+    return _validated(messages, as_of)
 
 
-def contract_from_judged(judged: DataFrame) -> DataFrame:
+def contract_rows(validated: DataFrame) -> DataFrame:
     ok = F.col("reject_reason").isNull()
-    return judged.select(
+    return validated.select(
         "partition",
         "offset",
         *[F.when(ok, F.col(f"_{c}")).alias(c) for c in READING_COLUMNS],
@@ -169,20 +169,20 @@ def contract_from_judged(judged: DataFrame) -> DataFrame:
     )
 
 
-def rejects_from_judged(judged: DataFrame) -> DataFrame:
-    return judged.filter(F.col("reject_reason").isNotNull()).select(
+def reject_rows(validated: DataFrame) -> DataFrame:
+    return validated.filter(F.col("reject_reason").isNotNull()).select(
         "partition", "offset", "broker_time", "reject_reason", "payload"
     )
 
 
 def ingest_contract(messages: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Per message: the first failing check as ``reject_reason``, or the typed, rounded reading."""
-    return contract_from_judged(judge(messages, as_of))
+    return contract_rows(validate_messages(messages, as_of))
 
 
 def ingest_rejects(messages: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Messages failing the contract, with partition, offset, broker time, reason and unchanged payload."""
-    return rejects_from_judged(judge(messages, as_of))
+    return reject_rows(validate_messages(messages, as_of))
 
 
 def ingest_assign_ids(contract: DataFrame, start: int = 1) -> DataFrame:
@@ -199,7 +199,7 @@ def accepted_readings(messages: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, s
 
 def ingest_reject_summary(messages: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Rejected messages per UTC day of the broker time and reason, with their share of that day's messages."""
-    j = _judged(messages, as_of).select(utc_date(F.col("broker_time")).alias("day"), "reject_reason")
+    j = _validated(messages, as_of).select(utc_date(F.col("broker_time")).alias("day"), "reject_reason")
     per = j.groupBy("day", "reject_reason").agg(F.count(F.lit(1)).alias("n"))
     totals = per.groupBy("day").agg(F.sum("n").alias("day_total"))
     rejects = per.filter(F.col("reject_reason").isNotNull())
@@ -214,8 +214,8 @@ def ingest_reject_summary(messages: DataFrame, as_of: dt.datetime = DEFAULT_AS_O
 
 def reject_rate_by_key(messages: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Per message key (the sending device as the gateway names it): messages, accepted, rejected and share."""
-    judged = _judged(messages, as_of)
-    agg = judged.groupBy(F.col("key_text").alias("device_key")).agg(
+    validated = _validated(messages, as_of)
+    agg = validated.groupBy(F.col("key_text").alias("device_key")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
         F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),

@@ -52,8 +52,8 @@ SELECT partition, "offset", broker_time, key_text, payload,
        v IS NULL AS corrupt
 FROM typed"""
 
-_JUDGED = f"""{_DECODED},
-judged AS (
+_VALIDATED = f"""{_DECODED},
+validated AS (
     SELECT *, {q.parse_time("json_extract_string(v, '$.timestamp')")} AS ts_parsed,
         CASE WHEN v IS NULL THEN 'not_json'
              WHEN k_dev IS DISTINCT FROM 'VARCHAR' OR length(json_extract_string(v, '$.device_id')) > 50 THEN 'device_id'
@@ -79,8 +79,8 @@ def ingest_contract(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAU
     return ig.ingest_contract(_messages(spark, folder), as_of)
 
 
-INGEST_CONTRACT_SQL = f"""WITH {_JUDGED},
-typed_rows AS (SELECT partition, "offset", reject_reason, {_TYPED_ROW} FROM judged)
+INGEST_CONTRACT_SQL = f"""WITH {_VALIDATED},
+typed_rows AS (SELECT partition, "offset", reject_reason, {_TYPED_ROW} FROM validated)
 SELECT partition, "offset",
        CASE WHEN reject_reason IS NULL THEN device_id END AS device_id,
        CASE WHEN reject_reason IS NULL THEN latitude END AS latitude,
@@ -100,8 +100,8 @@ def ingest_rejects(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAUL
     return spark.read.parquet(path)
 
 
-INGEST_REJECTS_SQL = f"""WITH {_JUDGED}
-SELECT partition, "offset", broker_time, reject_reason, payload FROM judged WHERE reject_reason IS NOT NULL"""
+INGEST_REJECTS_SQL = f"""WITH {_VALIDATED}
+SELECT partition, "offset", broker_time, reject_reason, payload FROM validated WHERE reject_reason IS NOT NULL"""
 
 
 def ingest_assign_ids(spark: SparkSession, folder: str, start: int = 1) -> DataFrame:
@@ -110,8 +110,8 @@ def ingest_assign_ids(spark: SparkSession, folder: str, start: int = 1) -> DataF
     return numbered.select("partition", "offset", "id")
 
 
-INGEST_ASSIGN_IDS_SQL = f"""WITH {_JUDGED}
-SELECT partition, "offset", row_number() OVER (ORDER BY partition, "offset") AS id FROM judged WHERE reject_reason IS NULL"""
+INGEST_ASSIGN_IDS_SQL = f"""WITH {_VALIDATED}
+SELECT partition, "offset", row_number() OVER (ORDER BY partition, "offset") AS id FROM validated WHERE reject_reason IS NULL"""
 
 
 def ingest_readings(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF, start: int = 1) -> DataFrame:
@@ -120,17 +120,17 @@ def ingest_readings(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAU
     root = new_run_dir(spark, "operational")
     table = f"{root}/iot_events"
     create_readings_table(spark, table)
-    # Judge each message once; both sinks read the checkpointed verdicts.
-    judged = ig.judge(messages, as_of).checkpoint(eager=True)
-    numbered = ig.ingest_assign_ids(ig.contract_from_judged(judged), start).select("id", *ig.READING_COLUMNS)
+    # Validate each message once; both sinks read the checkpointed verdicts.
+    validated = ig.validate_messages(messages, as_of).checkpoint(eager=True)
+    numbered = ig.ingest_assign_ids(ig.contract_rows(validated), start).select("id", *ig.READING_COLUMNS)
     append_to_existing(spark, numbered, table)
-    ig.rejects_from_judged(judged).write.mode("append").parquet(f"{root}/quarantine")
+    ig.reject_rows(validated).write.mode("append").parquet(f"{root}/quarantine")
     return spark.read.parquet(table)
 
 
-INGEST_READINGS_SQL = f"""WITH {_JUDGED}
+INGEST_READINGS_SQL = f"""WITH {_VALIDATED}
 SELECT row_number() OVER (ORDER BY partition, "offset") AS id, {_TYPED_ROW}
-FROM judged WHERE reject_reason IS NULL"""
+FROM validated WHERE reject_reason IS NULL"""
 
 
 def ingest_reject_summary(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -138,8 +138,8 @@ def ingest_reject_summary(spark: SparkSession, folder: str, as_of: dt.datetime =
     return ig.ingest_reject_summary(_messages(spark, folder), as_of)
 
 
-INGEST_REJECT_SUMMARY_SQL = f"""WITH {_JUDGED},
-d AS (SELECT CAST(broker_time AS DATE) AS day, reject_reason FROM judged)
+INGEST_REJECT_SUMMARY_SQL = f"""WITH {_VALIDATED},
+d AS (SELECT CAST(broker_time AS DATE) AS day, reject_reason FROM validated)
 SELECT day, reject_reason, count(*) AS rejects,
        CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM d d2 WHERE d2.day IS NOT DISTINCT FROM d.day) AS share
 FROM d WHERE reject_reason IS NOT NULL GROUP BY day, reject_reason"""
@@ -177,8 +177,8 @@ def reject_rate_by_device(spark: SparkSession, folder: str, as_of: dt.datetime =
     return ig.reject_rate_by_key(_messages(spark, folder), as_of)
 
 
-REJECT_RATE_BY_DEVICE_SQL = f"""WITH {_JUDGED}
+REJECT_RATE_BY_DEVICE_SQL = f"""WITH {_VALIDATED}
 SELECT key_text AS device_key, count(*) AS messages, count(*) FILTER (WHERE reject_reason IS NULL) AS accepted,
        count(*) FILTER (WHERE reject_reason IS NOT NULL) AS rejected,
        CAST(count(*) FILTER (WHERE reject_reason IS NOT NULL) AS DOUBLE) / count(*) AS reject_share
-FROM judged GROUP BY key_text"""
+FROM validated GROUP BY key_text"""

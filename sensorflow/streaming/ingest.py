@@ -39,11 +39,11 @@ def table_batch(spark: SparkSession, root: str, as_of: dt.datetime, first_id: in
         else:
             prior = ledger.filter(F.col("batch_id") < batch_id).agg(F.max(F.struct("batch_id", "start_id", "accepted")).alias("l")).collect()[0]["l"]
             start = first_id if prior is None else prior["start_id"] + prior["accepted"]
-        judged = ig.judge(spread_batch(batch), as_of).checkpoint(eager=True)
-        contract = ig.contract_from_judged(judged)
+        validated = ig.validate_messages(spread_batch(batch), as_of).checkpoint(eager=True)
+        contract = ig.contract_rows(validated)
         rows = ig.ingest_assign_ids(contract, start).select("id", *ig.READING_COLUMNS)
         rows.write.mode("overwrite").parquet(f"{root}/table/batch_id={batch_id}")
-        ig.rejects_from_judged(judged).write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={batch_id}")
+        ig.reject_rows(validated).write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={batch_id}")
         accepted = contract.filter(F.col("reject_reason").isNull()).count()
         spark.createDataFrame([(batch_id, start, accepted)], LEDGER_DDL).write.mode("overwrite").parquet(
             f"{root}/ledger/batch={batch_id}"
