@@ -3,7 +3,7 @@
 Messages carry Kafka's columns; the value is a JSON reading.  Each message is
 validated on its own (no shuffle) and gets either a reject reason or a typed
 row.  Accepted rows are numbered in (partition, offset) order with
-consecutive ids, computed by a distributed ranking rather than one task.
+consecutive ids, block by block over offset ranges rather than in one task.
 """
 
 from __future__ import annotations

@@ -27,3 +27,38 @@ def publish(messages: DataFrame, path: str, partitions: int = 3) -> None:
 
 def read_topic(spark, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def read_kafka_stream(
+    spark,
+    bootstrap_servers: str,
+    topics: str,
+    max_offsets_per_trigger: int = 10_000,
+    starting_offsets: str = "earliest",
+) -> DataFrame:
+    """A topic read as a stream from Kafka, with the same six columns the file topics have.
+
+    ``max_offsets_per_trigger`` caps a micro-batch (the landing flush limit of
+    10,000 records); pair it with a processing-time trigger for the time
+    limit.  Needs the Kafka connector on the classpath.
+    """
+    return (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topics)
+        .option("startingOffsets", starting_offsets)
+        .option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+        .option("failOnDataLoss", "true")
+        .load()
+        .select(*KAFKA_COLUMNS)
+    )
+
+
+def publish_kafka(messages: DataFrame, bootstrap_servers: str) -> None:
+    """Publishes keyed messages (``key``, ``value``, ``topic``) to Kafka; the broker assigns partitions and offsets."""
+    (
+        messages.select("key", "value", "topic")
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .save()
+    )
