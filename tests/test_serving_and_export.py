@@ -96,3 +96,18 @@ def test_empty_export_reads_back_empty(spark, tmp_path):
     ex.write_batches(_window(spark, 0), ex.FileBatchWriter(str(tmp_path / "none")), 100)
     back = ex.read_written(spark, str(tmp_path / "none"))
     assert back.count() == 0 and "batch" in back.columns
+
+
+def test_poll_coverage_counts_missed_and_repeated(spark):
+    schema = "event_date date, event_timestamp timestamp, kafka_ingest_at timestamp"
+    d = dt.date(2026, 3, 30)
+    rows = [
+        (d, dt.datetime(2026, 3, 30, 10, 1), dt.datetime(2026, 3, 30, 10, 1, 5)),  # next tick 10:05 sends it once
+        (d, dt.datetime(2026, 3, 30, 10, 1), dt.datetime(2026, 3, 30, 12, 0)),  # arrives long after: missed
+        (d, dt.datetime(2026, 3, 30, 10, 20), dt.datetime(2026, 3, 30, 10, 2)),  # device ahead: ticks 10:05..10:25
+        (None, None, dt.datetime(2026, 3, 30, 10, 0)),  # no device time: never selected
+    ]
+    got = {r["event_date"]: r for r in ex.poll_coverage(spark.createDataFrame(rows, schema)).collect()}
+    day = got[d]
+    assert (day["readings"], day["missed"], day["sent_once"], day["sent_repeatedly"], day["extra_sends"]) == (3, 1, 1, 1, 4)
+    assert got[None]["missed"] == 1
