@@ -36,7 +36,9 @@ def bronze_events(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed change record as twelve typed columns, published as the view ``raw.stg_iot_events``."""
     use_utc(spark)
     st.register_namespaces(spark, new_run_dir(spark, "namespaces"))
-    return spark.table(st.publish_bronze_view(spark, table_path(folder, RAW_EVENTS)))
+    st.publish_bronze_view(spark, table_path(folder, RAW_EVENTS))
+    # The view and this plan give the same rows; the plan also spreads a coarse scan and parses once per row.
+    return bz.bronze_events(_raw(spark, folder))
 
 
 BRONZE_EVENTS_SQL = f"""WITH {q.BRONZE_CTE}
