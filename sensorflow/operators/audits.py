@@ -55,7 +55,7 @@ def ingest_lag_by_device(silver: DataFrame, late_after_s: int = LATE_LAG_SECONDS
     rows = silver.filter(F.col("event_timestamp").isNotNull()).select("device_id", lag_us.alias("lag_us"))
     agg = rows.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("readings"),
-        F.sum(F.col("lag_us").cast("decimal(38,0)")).alias("_sum"),
+        F.sum(F.col("lag_us").cast("decimal(38,0)")).cast("double").alias("_sum"),
         F.count("lag_us").alias("_n"),
         F.max("lag_us").alias("_max"),
         F.count_if(F.col("lag_us") > F.lit(late_after_s * 1_000_000)).alias("late_readings"),
@@ -63,7 +63,7 @@ def ingest_lag_by_device(silver: DataFrame, late_after_s: int = LATE_LAG_SECONDS
     return agg.select(
         "device_id",
         "readings",
-        F.when(F.col("_n") > 0, (F.col("_sum") / F.col("_n")).cast("double") / F.lit(1e6)).alias("mean_lag_s"),
+        F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n").cast("double") / F.lit(1e6)).alias("mean_lag_s"),
         (F.col("_max") / F.lit(1e6)).alias("max_lag_s"),
         "late_readings",
     )

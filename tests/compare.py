@@ -56,6 +56,7 @@ def _norm(v):
 
 
 def rows(df: pd.DataFrame) -> list[tuple]:
+    """Rows as sortable tuples; doubles compared to 9 decimals, integers and doubles alike."""
     out = []
     for rec in df.itertuples(index=False, name=None):
         out.append(tuple(_norm(x) for x in rec))
