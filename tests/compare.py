@@ -10,6 +10,13 @@ import os
 import duckdb
 import pandas as pd
 
+# Doubles are compared to this many decimals; SENSORFLOW_EXACT_FLOATS=1 compares them bit for bit.
+DIGITS = None if os.environ.get("SENSORFLOW_EXACT_FLOATS") == "1" else 9
+
+
+def _r(v: float) -> float:
+    return (v if DIGITS is None else round(v, DIGITS)) + 0.0
+
 TABLES = ("raw_iot_events", "cdc_messages", "reading_messages", "snapshot_rows", "clean_events", "device_day_stats")
 
 
@@ -30,7 +37,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return (0, "")
-        return (1, repr(round(v, 9) + 0.0))
+        return (1, repr(_r(v)))
     if isinstance(v, pd.Timestamp):
         if pd.isna(v):
             return (0, "")
@@ -47,7 +54,7 @@ def _norm(v):
     if hasattr(v, "item"):
         v = v.item()
         if isinstance(v, float):
-            return (1, repr(round(v, 9)))
+            return (1, repr(_r(v)))
     if isinstance(v, bool):
         return (1, str(v))
     if isinstance(v, (int,)):
