@@ -6,6 +6,12 @@ touched, NULL date included, from all stored silver rows of those dates, and
 those gold partitions are overwritten.  No watermark drops a late record: a
 late reading just makes its date be recomputed, which keeps gold equal to a
 full rebuild.
+
+A long-running stream leaves one silver folder per micro-batch.
+:func:`compact_stream_silver` folds all committed batch folders into one
+date-partitioned snapshot; readers then take the newest committed snapshot
+plus only the batch folders after it (pruned by ``batch_id``), so reads stay
+cheap without deleting anything the stream wrote.
 """
 
 from __future__ import annotations
@@ -30,9 +36,64 @@ def _silver_root(root: str) -> str:
     return f"{root}/{st.CLEAN_NS}/{SILVER_BATCHES}"
 
 
+SILVER_SNAPSHOTS = "silver_compacted"
+
+
+def _snapshot_root(root: str) -> str:
+    return f"{root}/{st.CLEAN_NS}/{SILVER_SNAPSHOTS}"
+
+
+def _committed(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers of the ``<prefix><n>`` sub-folders of ``folder`` that Spark committed (``_SUCCESS`` present)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith(prefix) and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            out.append(int(name[len(prefix):]))
+    return sorted(out)
+
+
 def read_stream_silver(spark: SparkSession, root: str) -> DataFrame:
+    """All stream silver rows: the newest committed snapshot plus the batch folders written after it."""
+    schema = f"{st.SILVER_DDL}, batch_id bigint"
+    snapshots = _committed(spark, _snapshot_root(root), "through=")
+    batches = spark.read.schema(schema).parquet(_silver_root(root))
+    if not snapshots:
+        return batches.select(*sv.SILVER_COLUMNS)
+    through = snapshots[-1]
+    snapshot = spark.read.schema(st.SILVER_DDL).parquet(f"{_snapshot_root(root)}/through={through}")
+    later = batches.filter(F.col("batch_id") > F.lit(through))
+    return snapshot.select(*sv.SILVER_COLUMNS).unionByName(later.select(*sv.SILVER_COLUMNS))
+
+
+def compact_stream_silver(spark: SparkSession, root: str) -> int | None:
+    """Folds every committed silver batch folder into a new snapshot; returns the last batch id it covers.
+
+    Safe beside a running stream: batches written later than the chosen
+    batch id stay in their folders and readers still see them.
+    """
+    done = _committed(spark, _silver_root(root), "batch_id=")
+    if not done:
+        return None
+    through = done[-1]
     schema = f"{st.SILVER_DDL}, batch_id bigint"
-    return spark.read.schema(schema).parquet(_silver_root(root)).select(*sv.SILVER_COLUMNS)
+    snapshots = _committed(spark, _snapshot_root(root), "through=")
+    if snapshots:
+        prior = spark.read.schema(st.SILVER_DDL).parquet(f"{_snapshot_root(root)}/through={snapshots[-1]}")
+        later = spark.read.schema(schema).parquet(_silver_root(root)).filter(
+            (F.col("batch_id") > F.lit(snapshots[-1])) & (F.col("batch_id") <= F.lit(through))
+        )
+        rows = prior.select(*sv.SILVER_COLUMNS).unionByName(later.select(*sv.SILVER_COLUMNS))
+    else:
+        rows = spark.read.schema(schema).parquet(_silver_root(root)).filter(F.col("batch_id") <= F.lit(through))
+        rows = rows.select(*sv.SILVER_COLUMNS)
+    st.write_partitioned(rows, f"{_snapshot_root(root)}/through={through}")
+    return through
 
 
 def medallion_batch(spark: SparkSession, root: str, as_of: dt.datetime):

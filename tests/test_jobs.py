@@ -159,3 +159,31 @@ def test_full_identity_diff_carries_old_rows(spark):
     assert full[3]["op"] == "c" and full[3]["before_image"] is None
     envelopes = cdc.change_envelopes(cdc.cdc_diff(old, new, AS_OF, identity="full")).collect()
     assert any('"before":{"id":2,"device_id":"b"' in bytes(e["value"]).decode() for e in envelopes)
+
+
+def test_stream_silver_compaction_keeps_results(spark):
+    src = tempfile.mkdtemp(prefix="landing-")
+    run = tempfile.mkdtemp(prefix="medallion-")
+    schema = "record_metadata string, record_content string"
+    batches = [
+        [change("c", after=reading(i, ts="2026-03-10T10:00:00Z", aqi=i), offset=i) for i in range(4)],
+        [change("u", after=reading(1, ts="2026-03-11T01:00:00Z", aqi=7), offset=20)],
+        [change("c", after=reading(30, ts="2026-03-10T12:00:00Z", aqi=50), offset=30)],
+        [change("c", after=reading(31, ts="nope"), offset=31)],
+    ]
+    for i, batch in enumerate(batches):
+        spark.createDataFrame(batch, schema).coalesce(1).write.mode("overwrite").parquet(f"{src}/f{i}")
+        sm.stream_medallion(stream_of(spark, src, schema), run, f"{run}/cp", AS_OF)
+        if i in (1, 2):
+            assert sm.compact_stream_silver(spark, run) is not None
+    all_rows = [r for b in batches for r in b]
+    silver = sv.silver_events_log(bz.bronze_events(raw_df(spark, all_rows)), AS_OF)
+    expect = gd.gold_daily_device(silver, AS_OF)
+
+    def key(t):
+        return tuple((x is None, str(x)) for x in t)
+
+    got_silver = sm.read_stream_silver(spark, run)
+    assert sorted(map(tuple, got_silver.collect()), key=key) == sorted(map(tuple, silver.collect()), key=key)
+    got = st.read_gold(spark, st.gold_path(run))
+    assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, expect.collect()), key=key)
