@@ -7,7 +7,6 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from sensorflow.operators import audits as au
 from sensorflow.operators import bronze as bz
 from sensorflow.operators import gold as gd
 from sensorflow.operators import ingest as ig

@@ -1,6 +1,4 @@
-import datetime as dt
 
-from pyspark.sql import functions as F
 
 from sensorflow.operators import bronze as bz
 from sensorflow.operators import gold as gd
