@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sensorflow.operators.ranking import global_rank
 from sensorflow.operators.serving import lookback_bound
 from sensorflow.operators.silver import DEFAULT_AS_OF
-from sensorflow.session import path_exists, ship_package
+from sensorflow.session import arrow_filesystem, checkpointed, path_exists, ship_package
 
 BATCH_SIZE = 100
 MEASURE_NAME = "telemetry"
@@ -129,12 +129,7 @@ class FileBatchWriter:
         self.root = root
 
     def __call__(self, shard: int, batch: int, records: list[str]) -> None:
-        from pyarrow import fs
-
-        if "://" in self.root:
-            filesystem, base = fs.FileSystem.from_uri(self.root)
-        else:
-            filesystem, base = fs.LocalFileSystem(), self.root
+        filesystem, base = arrow_filesystem(self.root)
         folder = f"{base}/shard={shard}"
         filesystem.create_dir(folder, recursive=True)
         with filesystem.open_output_stream(f"{folder}/batch-{batch:08d}.json") as out:
@@ -182,7 +177,7 @@ def write_batches(
     planned = ranked.withColumn("batch", F.floor((F.col("_r") - 1) / F.lit(size)).cast("int")).withColumn(
         "record", F.to_json(record_struct())
     )
-    planned = planned.checkpoint(eager=True)
+    planned = checkpointed(planned)
     (
         planned.select("shard", "batch", "_r", "record")
         .repartition(shards, "shard")

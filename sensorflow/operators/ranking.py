@@ -16,6 +16,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorflow.session import checkpointed
+
 _PART_BITS = 33
 _LOCAL_MASK = (1 << _PART_BITS) - 1
 
@@ -24,7 +26,7 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     """Adds ``name``: 1-based consecutive position in ``order``; rows tied on ``order`` get consecutive ranks."""
     tagged = df.withColumn("_tiebreak", F.monotonically_increasing_id())
     ordered = tagged.orderBy(*order, F.col("_tiebreak")).withColumn("_pos", F.monotonically_increasing_id())
-    ordered = ordered.checkpoint(eager=True)
+    ordered = checkpointed(ordered)
     part = F.shiftright(F.col("_pos"), _PART_BITS)
     counts = ordered.groupBy(part.alias("p")).count().orderBy("p").collect()
     starts = [0, *accumulate(r["count"] for r in counts)][:-1]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorflow.operators import serving as sg
 from sensorflow.operators.silver import DEFAULT_AS_OF
-from sensorflow.session import use_utc
+from sensorflow.session import checkpointed, use_utc
 from sensorflow.sources.tables import CLEAN_EVENTS, DEVICE_DAY_STATS, read_table
 
 BOUND_24H_SQL = "TIMESTAMPTZ '2026-03-30 00:00:00+00'"
@@ -173,7 +173,7 @@ def dashboard_refresh(spark: SparkSession, folder: str, as_of: dt.datetime = DEF
     row per panel with the number of rows it shows.
     """
     use_utc(spark)
-    feed = _feed(spark, folder, as_of, 24).checkpoint(eager=True)
+    feed = checkpointed(_feed(spark, folder, as_of, 24))
     gold = read_table(spark, folder, DEVICE_DAY_STATS)
     panels = {
         "recent_readings": feed,

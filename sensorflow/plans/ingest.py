@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sensorflow.operators import ingest as ig
 from sensorflow.operators.silver import DEFAULT_AS_OF
 from sensorflow.plans import duckdb_sql as q
-from sensorflow.session import new_run_dir, use_utc
+from sensorflow.session import checkpointed, new_run_dir, use_utc
 from sensorflow.sources import archive
 from sensorflow.sources.tables import READING_MESSAGES, read_table
 from sensorflow.sources.warehouse import append_to_existing, create_readings_table
@@ -121,7 +121,7 @@ def ingest_readings(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAU
     table = f"{root}/iot_events"
     create_readings_table(spark, table)
     # Validate each message once; both sinks read the checkpointed verdicts.
-    validated = ig.validate_messages(messages, as_of).checkpoint(eager=True)
+    validated = checkpointed(ig.validate_messages(messages, as_of))
     numbered = ig.ingest_assign_ids(ig.contract_rows(validated), start).select("id", *ig.READING_COLUMNS)
     append_to_existing(spark, numbered, table)
     ig.reject_rows(validated).write.mode("append").parquet(f"{root}/quarantine")

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -22,21 +22,43 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for written state, read from ``spark.checkpoint.dir``."""
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
-    )
-    if configured:
-        return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    """The shared folder for written state: the session's checkpoint folder.
+
+    It comes from ``spark.checkpoint.dir``.  Only a local session without that
+    setting gets a private temporary folder (as in tests); a cluster session
+    without it is an error rather than a machine-local folder.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+    elif sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="sensorflow-"))
+    else:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    local = tempfile.mkdtemp(prefix="sensorflow-")
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    return sc.getCheckpointDir().rstrip("/")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialized in the shared checkpoint folder, its lineage cut (survives executor loss)."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def arrow_filesystem(root: str):
+    """A pyarrow file system and the path inside it for a folder URI (``file:``, ``hdfs://``, ``s3://``, plain)."""
+    from pyarrow import fs
+
+    if root.startswith("file://"):
+        return fs.LocalFileSystem(), root[len("file://"):]
+    if root.startswith("file:"):
+        return fs.LocalFileSystem(), root[len("file:"):]
+    if "://" in root:
+        return fs.FileSystem.from_uri(root)
+    return fs.LocalFileSystem(), root
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

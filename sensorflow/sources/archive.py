@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.session import ship_package
+from sensorflow.session import arrow_filesystem, ship_package
 
 MAX_RECORDS_PER_FILE = 1000
 FOLDER_COLUMNS = ("year", "month", "day", "hour")
@@ -42,18 +42,9 @@ def hourly_layout(messages: DataFrame, time_col: str = "timestamp") -> DataFrame
     )
 
 
-def _filesystem(root: str):
-    from pyarrow import fs
-
-    if "://" in root:
-        filesystem, base = fs.FileSystem.from_uri(root)
-        return filesystem, base
-    return fs.LocalFileSystem(), root
-
-
 def _writer(root: str, max_records: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = _filesystem(root)
+        filesystem, base = arrow_filesystem(root)
         files: list[str] = []
         counts: list[int] = []
         run_key = None
