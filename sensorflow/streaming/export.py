@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.operators import export as ex
 from sensorflow.operators.ranking import global_rank
-from sensorflow.streaming.common import run_to_end
+from sensorflow.streaming.common import run
 
 
 def export_batch(root: str, size: int):
@@ -24,8 +24,11 @@ def export_batch(root: str, size: int):
     return handle
 
 
-def stream_export(silver_stream: DataFrame, root: str, checkpoint: str, size: int = ex.BATCH_SIZE) -> None:
-    run_to_end(silver_stream, export_batch(root, size), checkpoint)
+def stream_export(
+    silver_stream: DataFrame, root: str, checkpoint: str, size: int = ex.BATCH_SIZE, continuous: bool = False
+):
+    """Exports each micro-batch of new silver rows in write calls of at most ``size`` records."""
+    return run(silver_stream, export_batch(root, size), checkpoint, continuous)
 
 
 def read_exported(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from sensorflow.operators.silver import DEFAULT_AS_OF
 from sensorflow.session import checkpointed, path_exists
 from sensorflow.sources import archive
 from sensorflow.sources.tables import spread_batch
-from sensorflow.streaming.common import run_to_end
+from sensorflow.streaming.common import run
 
 LEDGER_DDL = "batch_id bigint, start_id bigint, accepted bigint"
 TABLE_DDL = "id bigint, device_id string, latitude double, longitude double, aqi int, temperature decimal(5,2), timestamp timestamp"
@@ -60,12 +60,18 @@ def archive_batch(root: str):
 
 
 def stream_ingest_readings(
-    messages: DataFrame, root: str, checkpoints: str, as_of: dt.datetime = DEFAULT_AS_OF, first_id: int = 1
-) -> None:
+    messages: DataFrame,
+    root: str,
+    checkpoints: str,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    first_id: int = 1,
+    continuous: bool = False,
+):
     """Runs the table consumer and the archive consumer, each resumable from its own checkpoint."""
     spark = messages.sparkSession
-    run_to_end(messages, table_batch(spark, root, as_of, first_id), f"{checkpoints}/table")
-    run_to_end(messages, archive_batch(root), f"{checkpoints}/archive")
+    table = run(messages, table_batch(spark, root, as_of, first_id), f"{checkpoints}/table", continuous)
+    archived = run(messages, archive_batch(root), f"{checkpoints}/archive", continuous)
+    return table, archived
 
 
 def read_table_rows(spark: SparkSession, root: str) -> DataFrame:

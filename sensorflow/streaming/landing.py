@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorflow.operators import cdc
 from sensorflow.sources.tables import spread_batch
-from sensorflow.streaming.common import run_to_end
+from sensorflow.streaming.common import run
 
 
 def land_batch(raw_path: str):
@@ -17,13 +17,13 @@ def land_batch(raw_path: str):
     return handle
 
 
-def stream_land_changes(messages: DataFrame, raw_path: str, checkpoint: str) -> None:
+def stream_land_changes(messages: DataFrame, raw_path: str, checkpoint: str, continuous: bool = False):
     """Lands each micro-batch of change messages exactly once per (partition, offset).
 
     With a Kafka source set ``maxOffsetsPerTrigger`` to the record limit and a
     processing-time trigger of the flush interval.
     """
-    run_to_end(messages, land_batch(raw_path), checkpoint)
+    return run(messages, land_batch(raw_path), checkpoint, continuous)
 
 
 def read_landed(spark: SparkSession, raw_path: str) -> DataFrame:

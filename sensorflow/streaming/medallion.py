@@ -27,7 +27,7 @@ from sensorflow.operators import silver as sv
 from sensorflow.operators.silver import DEFAULT_AS_OF
 from sensorflow.sources import layers as st
 from sensorflow.sources.tables import spread_batch
-from sensorflow.streaming.common import run_to_end
+from sensorflow.streaming.common import run
 
 SILVER_BATCHES = "silver_batches"
 
@@ -116,6 +116,8 @@ def medallion_batch(spark: SparkSession, root: str, as_of: dt.datetime):
     return handle
 
 
-def stream_medallion(raw_stream: DataFrame, root: str, checkpoint: str, as_of: dt.datetime = DEFAULT_AS_OF) -> None:
-    """Runs the medallion stream until the available input is processed."""
-    run_to_end(raw_stream, medallion_batch(raw_stream.sparkSession, root, as_of), checkpoint)
+def stream_medallion(
+    raw_stream: DataFrame, root: str, checkpoint: str, as_of: dt.datetime = DEFAULT_AS_OF, continuous: bool = False
+):
+    """Runs the medallion stream over the available input, or continuously with ``continuous``."""
+    return run(raw_stream, medallion_batch(raw_stream.sparkSession, root, as_of), checkpoint, continuous)

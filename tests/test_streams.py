@@ -90,3 +90,15 @@ def test_current_state_merges_ignore_older_records(spark):
     rows = {r["event_id"]: r["aqi"] for r in table.rows(AS_OF).collect()}
     assert rows == {1: 30, 3: 7}
     assert table.version() == 4
+
+
+def test_continuous_landing_query_runs_until_stopped(spark):
+    rows = [(b'{"id":%d}' % i, b'{"op":"c","after":{"id":%d}}' % i, "cdc.public.iot_events", 1, i, dt.datetime(2026, 3, 1)) for i in range(12)]
+    run = tempfile.mkdtemp(prefix="landing-continuous-")
+    src = next(_drip(spark, rows, KAFKA, 1))
+    query = sl.stream_land_changes(_stream(spark, src, KAFKA), f"{run}/raw", f"{run}/cp", continuous=True)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sl.read_landed(spark, f"{run}/raw").count() == 12
