@@ -43,11 +43,12 @@ def dense_ids_by_offset(df: DataFrame, start: int = 1, block: int = 1 << 20, nam
     """Adds consecutive ids from ``start`` in ``(partition, offset)`` order, for topic messages.
 
     Offsets are cut into blocks of ``block`` consecutive offsets.  A small
-    table of accepted rows per (partition, block) - one row per block, so
-    bounded by the offset range, not by skew - gives each block its first id
-    through a running sum; rows are then numbered inside their block by a
+    table of accepted rows per (partition, block) gives each block its first
+    id through a running sum; rows are then numbered inside their block by a
     window over at most ``block`` rows.  A hot partition simply has more
-    blocks, so no task holds more than one block.  Keys must be unique.
+    blocks, so no task holds more than one block.  Topic offsets are dense
+    within a partition, so the block table has about one row per ``block``
+    messages.  Keys must be unique.
     """
     keyed = df.withColumn("_block", F.floor(F.col("offset") / F.lit(block)).cast("bigint"))
     sizes = keyed.groupBy("partition", "_block").agg(F.count(F.lit(1)).alias("_n"))
@@ -55,5 +56,6 @@ def dense_ids_by_offset(df: DataFrame, start: int = 1, block: int = 1 << 20, nam
     firsts = sizes.select("partition", "_block", F.coalesce(F.sum("_n").over(order), F.lit(0)).alias("_first"))
     within = Window.partitionBy("partition", "_block").orderBy("offset")
     numbered = keyed.withColumn("_i", F.row_number().over(within))
-    joined = numbered.join(F.broadcast(firsts), ["partition", "_block"])
+    # One row per block; adaptive execution broadcasts it when its measured size allows.
+    joined = numbered.join(firsts, ["partition", "_block"])
     return joined.withColumn(name, (F.col("_first") + F.col("_i") + F.lit(start - 1)).cast("bigint")).drop("_block", "_first", "_i")
