@@ -186,3 +186,22 @@ def test_stream_silver_compaction_keeps_results(spark):
     assert sorted(map(tuple, got_silver.collect()), key=key) == sorted(map(tuple, silver.collect()), key=key)
     got = st.read_gold(spark, st.gold_path(run))
     assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, expect.collect()), key=key)
+
+
+def test_current_mode_rebuild_matches_lazy_plan(spark, data_root):
+    from sensorflow.plans import layers
+
+    folder = os.path.join(data_root, "odd")
+    stored = medallion.materialize_layers(spark, folder, AS_OF, mode="current")
+    lazy = layers.gold_current_from_raw(spark, folder, AS_OF)
+    assert stored.exceptAll(lazy).count() == 0 and lazy.exceptAll(stored).count() == 0
+
+
+def test_dashboard_refresh_reports_every_panel(spark, data_root):
+    from sensorflow.plans import dashboard
+
+    folder = os.path.join(data_root, "sf0.01")
+    panels = {r["panel"]: r["rows"] for r in dashboard.dashboard_refresh(spark, folder).collect()}
+    assert set(panels) == {"recent_readings", "daily_report", "kpis", "device_positions", "top_devices", "aqi_trend", "latest_events"}
+    assert panels["kpis"] == 1 and panels["latest_events"] == min(10, panels["recent_readings"])
+    assert panels["recent_readings"] == dashboard.recent_readings(spark, folder).count()
