@@ -22,7 +22,8 @@ TABLES = ("raw_iot_events", "cdc_messages", "reading_messages", "snapshot_rows",
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # The statements must not depend on DuckDB's time zone; SENSORFLOW_DUCKDB_TZ tries another one.
+    con.execute(f"SET TimeZone = '{os.environ.get('SENSORFLOW_DUCKDB_TZ', 'UTC')}'")
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
