@@ -67,11 +67,30 @@ def transport_columns() -> list[Column]:
     ]
 
 
-def bronze_path_extract(raw: DataFrame) -> DataFrame:
-    """After-image fields by path, typed, without fallback; deletes give NULL fields."""
+# Typed readers by type name, for path extraction with caller-chosen fields.
+READERS = {"bigint": json_long, "int": json_int, "double": json_double, "string": json_string}
+
+# The after-image fields read by default: (JSON path in the content, output name, type).
+AFTER_FIELDS: tuple[tuple[str, str, str], ...] = (
+    ("$.after.id", "after_id", "bigint"),
+    ("$.after.device_id", "device_id", "string"),
+    ("$.after.latitude", "latitude", "double"),
+    ("$.after.longitude", "longitude", "double"),
+    ("$.after.aqi", "aqi", "int"),
+    ("$.after.temperature", "temperature", "double"),
+    ("$.after.timestamp", "timestamp_text", "string"),
+)
+
+
+def bronze_path_extract(raw: DataFrame, fields=AFTER_FIELDS) -> DataFrame:
+    """Content fields by case-sensitive path, typed, without fallback, plus partition and offset.
+
+    ``fields`` lists ``(path, name, type)`` with type one of ``bigint``,
+    ``int``, ``double`` and ``string``; by default the after image, so
+    deletes (whose after image is null) give NULL fields.
+    """
     p = _parsed(raw)
-    names = ("after_id", "device_id", "latitude", "longitude", "aqi", "temperature", "timestamp_text")
-    cols = [_image("after", j, r).alias(n) for (j, _, r), n in zip(IMAGE_FIELDS, names)]
+    cols = [READERS[kind](F.col("_c"), path).alias(name) for path, name, kind in fields]
     return p.select(*cols, *transport_columns())
 
 
