@@ -205,3 +205,19 @@ def test_dashboard_refresh_reports_every_panel(spark, data_root):
     assert set(panels) == {"recent_readings", "daily_report", "kpis", "device_positions", "top_devices", "aqi_trend", "latest_events"}
     assert panels["kpis"] == 1 and panels["latest_events"] == min(10, panels["recent_readings"])
     assert panels["recent_readings"] == dashboard.recent_readings(spark, folder).count()
+
+
+def test_raw_preview_returns_table_rows(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    preview = capture.raw_preview(spark, folder)
+    assert preview.count() == 10
+    assert preview.exceptAll(read_table(spark, folder, RAW_EVENTS)).count() == 0
+    assert capture.raw_preview(spark, folder, n=10_000_000).count() == read_table(spark, folder, RAW_EVENTS).count()
+
+
+def test_approx_active_devices_exact_on_small_days(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    est = {r["event_date"]: r["active_devices"] for r in checks.approx_active_devices(spark, folder).collect()}
+    clean = read_table(spark, folder, CLEAN_EVENTS)
+    exact = {r["event_date"]: r["n"] for r in clean.groupBy("event_date").agg(F.count_distinct("device_id").alias("n")).collect()}
+    assert est == exact
