@@ -137,8 +137,12 @@ def cdc_route(
 
 
 def land_changes(messages: DataFrame, topic: str = READINGS_TOPIC) -> DataFrame:
-    """Landing rows for a change topic: value parsed and rewritten as JSON, plus transport metadata."""
-    value = parse_json_text(F.col("value").cast("string"))
+    """Landing rows for a change topic: the value as JSON text (NULL unless valid JSON), plus transport metadata.
+
+    Valid JSON is landed as received, so key order and number text survive;
+    invalid or missing values land as NULL content and still take their row.
+    """
+    value_text = F.col("value").cast("string")
     key = parse_json_text(F.col("key").cast("string"))
     return messages.filter(F.col("topic") == F.lit(topic)).select(
         F.col("partition").cast("int").alias("kafka_partition"),
@@ -146,7 +150,7 @@ def land_changes(messages: DataFrame, topic: str = READINGS_TOPIC) -> DataFrame:
         F.unix_millis(F.col("timestamp")).alias("create_time_ms"),
         "topic",
         F.to_json(key).alias("key_json"),
-        F.to_json(value).alias("record_content"),
+        F.when(parse_json_text(value_text).isNotNull(), value_text).alias("record_content"),
     )
 
 

@@ -91,6 +91,12 @@ def land_raw_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 LANDING_DDL = "record_metadata string, record_content string"
 
+LAND_RAW_CHANGES_SQL = """SELECT partition AS kafka_partition, "offset" AS kafka_offset,
+       epoch_us(timestamp) // 1000 AS create_time_ms, topic,
+       CASE WHEN json_valid(decode(key)) THEN json(decode(key)) END AS key_json,
+       CASE WHEN json_valid(decode(value)) THEN decode(value) END AS record_content
+FROM cdc_messages WHERE topic = 'cdc.public.iot_events'"""
+
 
 def land_into(spark: SparkSession, messages: DataFrame, raw_path: str) -> None:
     """Appends the readings change messages not yet in the raw table at ``raw_path``."""
