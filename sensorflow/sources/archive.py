@@ -5,7 +5,8 @@ Messages are archived unchanged, one payload per line, under
 Files follow the object-store sink convention ``<topic>+<partition>+<start
 offset>.json`` and hold at most ``max_records`` messages with consecutive
 offsets of one topic partition, so a line's offset is the file's start
-offset plus its line number.  File names are fixed by the data, which makes a
+offset plus its line number.  A payload that itself spans lines is kept
+whole in a file of its own, ``<topic>+<partition>+<offset>.whole.json``.  File names are fixed by the data, which makes a
 retried task overwrite its own files instead of duplicating them.
 
 Spark plans and shuffles the work; each task streams its sorted rows through
@@ -51,27 +52,35 @@ def _writer(root: str, max_records: int):
         lines: list[str] = []
         start = last = None
 
-        def flush():
-            if not lines:
-                return
-            topic, part, y, m, d, h = run_key
+        def put(key, name_tail: str, text: str, records: int):
+            topic, part, y, m, d, h = key
             folder = f"{base}/year={y}/month={m}/day={d}/hour={h}"
             filesystem.create_dir(folder, recursive=True)
-            name = f"{folder}/{topic}+{part}+{start}.json"
+            name = f"{folder}/{topic}+{part}+{name_tail}"
             with filesystem.open_output_stream(name) as out:
-                out.write(("\n".join(lines) + "\n").encode("utf-8"))
+                out.write(text.encode("utf-8"))
             files.append(name)
-            counts.append(len(lines))
+            counts.append(records)
+
+        def flush():
+            if lines:
+                put(run_key, f"{start}.json", "\n".join(lines) + "\n", len(lines))
 
         for batch in batches:
             cols = batch.to_pydict()
             for i in range(batch.num_rows):
                 key = (cols["topic"][i], cols["partition"][i], cols["year"][i], cols["month"][i], cols["day"][i], cols["hour"][i])
-                off = cols["offset"][i]
+                off, payload = cols["offset"][i], cols["payload"][i]
+                if "\n" in payload:
+                    # A payload that spans lines gets a file of its own, kept whole.
+                    flush()
+                    run_key, lines, start = None, [], None
+                    put(key, f"{off}.whole.json", payload, 1)
+                    continue
                 if key != run_key or off != last + 1 or len(lines) >= max_records:
                     flush()
                     run_key, lines, start = key, [], off
-                lines.append(cols["payload"][i])
+                lines.append(payload)
                 last = off
         flush()
         yield pa.RecordBatch.from_pydict({"file": files, "records": counts}, schema=pa.schema([("file", pa.string()), ("records", pa.int64())]))
@@ -93,17 +102,23 @@ def write_hourly_archive(
 
 def read_hourly_archive(spark: SparkSession, root: str) -> DataFrame:
     """Archived messages read back: folder fields, partition, offset and the unchanged payload."""
-    files = (
-        spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
-        .select(F.col("_metadata.file_path").alias("path"), "value")
-    )
-    name = r".*/year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})/hour=([0-9]{2})/(.*)\+([0-9]+)\+([0-9]+)\.json$"
-    # Every file ends with one newline; cut exactly that one (an empty last payload leaves a second).
+    folders = r".*/year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})/hour=([0-9]{2})/(.*)\+([0-9]+)\+([0-9]+)"
+
+    def files(glob: str):
+        read = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=glob)
+        return read.select(F.col("_metadata.file_path").alias("path"), "value")
+
+    def fields(name: str):
+        return [
+            *[F.regexp_extract("path", name, i + 1).alias(c) for i, c in enumerate(FOLDER_COLUMNS)],
+            F.regexp_extract("path", name, 6).cast("int").alias("partition"),
+            F.regexp_extract("path", name, 7).cast("bigint").alias("start"),
+        ]
+
+    # Every line file ends with one newline; cut exactly that one (an empty last payload leaves a second).
     lines = F.split(F.regexp_replace(F.col("value"), r"\n\z", ""), "\n")
-    parsed = files.select(
-        *[F.regexp_extract("path", name, i + 1).alias(c) for i, c in enumerate(FOLDER_COLUMNS)],
-        F.regexp_extract("path", name, 6).cast("int").alias("partition"),
-        F.regexp_extract("path", name, 7).cast("bigint").alias("start"),
-        F.posexplode(lines).alias("line", "payload"),
-    )
-    return parsed.select(*FOLDER_COLUMNS, "partition", (F.col("start") + F.col("line")).alias("offset"), "payload")
+    runs = files("*[0-9].json").select(*fields(folders + r"\.json$"), F.posexplode(lines).alias("line", "payload"))
+    runs = runs.select(*FOLDER_COLUMNS, "partition", (F.col("start") + F.col("line")).alias("offset"), "payload")
+    whole = files("*.whole.json").select(*fields(folders + r"\.whole\.json$"), F.col("value").alias("payload"))
+    whole = whole.select(*FOLDER_COLUMNS, "partition", F.col("start").alias("offset"), "payload")
+    return runs.unionByName(whole)

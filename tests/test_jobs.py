@@ -78,10 +78,16 @@ def test_ingest_contract_edge_rows(spark):
 def test_archive_files_hold_at_most_limit(spark, tmp_path):
     rows = [(None, f'{{"n":{i}}}'.encode(), "iot-events", i % 2, i // 2, dt.datetime(2026, 3, 1, 5)) for i in range(2500)]
     rows += [(None, b"", "iot-events", 0, 1250, dt.datetime(2026, 3, 1, 5)), (None, b"", "iot-events", 0, 1251, dt.datetime(2026, 3, 1, 5))]
+    # Made-up payloads that span lines, one alone and one between ordinary messages.
+    rows += [(None, b'{\n  "n": 1\n}\n', "iot-events", 2, 0, dt.datetime(2026, 3, 1, 5)),
+             (None, b"a", "iot-events", 3, 0, dt.datetime(2026, 3, 1, 5)),
+             (None, b"b\nc", "iot-events", 3, 1, dt.datetime(2026, 3, 1, 5)),
+             (None, b"d", "iot-events", 3, 2, dt.datetime(2026, 3, 1, 5))]
     msgs = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
     archive.write_hourly_archive(msgs, str(tmp_path), max_records=1000).collect()
-    files = list(pathlib.Path(tmp_path).glob("year=2026/month=03/day=01/hour=05/*.json"))
-    assert all(len(f.read_text().split("\n")) - 1 <= 1000 for f in files) and len(files) == 4
+    files = list(pathlib.Path(tmp_path).glob("year=2026/month=03/day=01/hour=05/*[0-9].json"))
+    assert all(len(f.read_text().split("\n")) - 1 <= 1000 for f in files)
+    assert len([f for f in files if "+0+" in f.name or "+1+" in f.name]) == 4
     back = archive.read_hourly_archive(spark, str(tmp_path))
     assert sorted((r["partition"], r["offset"], r["payload"]) for r in back.collect()) == sorted(
         (r[3], r[4], r[1].decode()) for r in rows)
