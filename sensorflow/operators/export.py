@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorflow.operators.ranking import global_rank
-from sensorflow.operators.serving import lookback_bound
+from sensorflow.operators.serving import since
 from sensorflow.operators.silver import DEFAULT_AS_OF
 from sensorflow.session import arrow_filesystem, checkpointed, path_exists, ship_package
 
@@ -34,9 +34,14 @@ MEASURES: tuple[tuple[str, str, str], ...] = (
 POLL_MINUTES = 5
 
 
-def export_window(silver: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, minutes: float = 5) -> DataFrame:
-    """Readings at or after ``as_of - minutes`` (no upper bound), oldest first, with ``rank``."""
-    rows = silver.filter(F.col("event_timestamp") >= lookback_bound(as_of, minutes=minutes)).select(*WINDOW_COLUMNS)
+def export_window(
+    silver: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, minutes: float = 5, prune_dates: bool = False
+) -> DataFrame:
+    """Readings at or after ``as_of - minutes`` (no upper bound), oldest first, with ``rank``.
+
+    ``prune_dates`` adds the implied date bound for date-partitioned silver (see ``serving.since``).
+    """
+    rows = since(silver, as_of, dt.timedelta(minutes=minutes), prune_dates).select(*WINDOW_COLUMNS)
     return global_rank(rows, oldest_first())
 
 

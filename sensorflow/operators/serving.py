@@ -31,11 +31,6 @@ FEED_COLUMNS = (
 LONG_MAX = 9_223_372_036_854_775_807
 
 
-def lookback_bound(as_of: dt.datetime, hours: float = 0, minutes: float = 0) -> Column:
-    delta = dt.timedelta(hours=hours, minutes=minutes)
-    return as_of_literal(as_of - delta)
-
-
 # Columns that order readings with the same time and id (updates of one reading): the later change wins.
 CHANGE_ORDER_COLUMNS = ("cdc_processed_at", "kafka_ingest_at")
 
@@ -55,12 +50,30 @@ def newest_first() -> list[Column]:
     ]
 
 
-def recent_feed(silver: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, hours: float = 24) -> DataFrame:
+def since(silver: DataFrame, as_of: dt.datetime, delta: dt.timedelta, prune_dates: bool = False) -> DataFrame:
+    """Rows with ``event_timestamp >= as_of - delta`` (no upper bound), the filter pushed into the scan.
+
+    With ``prune_dates`` the implied ``event_date`` bound is added too, so a
+    silver table partitioned by date reads only the partitions of the window.
+    That is only right where ``event_date`` is the UTC date of
+    ``event_timestamp``, as in the layers this package writes.
+    """
+    value = as_of if as_of.tzinfo else as_of.replace(tzinfo=dt.timezone.utc)
+    bound = value - delta
+    rows = silver.filter(F.col("event_timestamp") >= as_of_literal(bound))
+    if prune_dates:
+        rows = rows.filter(F.col("event_date") >= F.lit(bound.astimezone(dt.timezone.utc).date()))
+    return rows
+
+
+def recent_feed(
+    silver: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, hours: float = 24, prune_dates: bool = False
+) -> DataFrame:
     """Silver rows of the look-back window: the nine feed columns plus the change times that order updates.
 
-    The time filter is pushed into the Parquet scan.
+    The time filter is pushed into the Parquet scan; see :func:`since` for ``prune_dates``.
     """
-    window = silver.filter(F.col("event_timestamp") >= lookback_bound(as_of, hours=hours))
+    window = since(silver, as_of, dt.timedelta(hours=hours), prune_dates)
     return window.select(*FEED_COLUMNS, *CHANGE_ORDER_COLUMNS)
 
 

@@ -32,3 +32,25 @@ def test_export_window_reads_only_needed_columns(spark, data_root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
     assert "cdc_processed_at" not in plan.split("ReadSchema:")[-1].split("\n")[0]
+
+
+def test_date_pruning_on_stored_silver(spark, data_root):
+    import datetime as dt
+    import tempfile
+
+    from sensorflow.operators import bronze as bz
+    from sensorflow.operators import serving as sg
+    from sensorflow.operators import silver as sv
+    from sensorflow.sources import layers as st
+    from sensorflow.sources.tables import RAW_EVENTS, read_table
+
+    raw = read_table(spark, os.path.join(data_root, "sf0.01"), RAW_EVENTS)
+    root = tempfile.mkdtemp(prefix="pruning-")
+    st.write_partitioned(sv.silver_events_log(bz.bronze_events(raw)), st.silver_path(root))
+    stored = st.read_silver(spark, st.silver_path(root))
+    as_of = dt.datetime(2026, 3, 31, tzinfo=dt.timezone.utc)
+    pruned = sg.recent_feed(stored, as_of, prune_dates=True)
+    plan = _plan(pruned)
+    assert "PartitionFilters: [isnotnull(event_date" in plan and "event_date" in plan.split("PartitionFilters:")[1].split("]")[0]
+    full = sg.recent_feed(stored, as_of)
+    assert pruned.exceptAll(full).count() == 0 and full.exceptAll(pruned).count() == 0
