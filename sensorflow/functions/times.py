@@ -28,7 +28,7 @@ def _epoch_to_ts(digits: Column) -> Column:
         F.when(n < F.lit(EPOCH_SECONDS_LIMIT), F.timestamp_seconds(n))
         .when(n < F.lit(EPOCH_MILLIS_LIMIT), F.timestamp_millis(n))
         .when(n < F.lit(EPOCH_MICROS_LIMIT), F.timestamp_micros(n))
-        .otherwise(F.timestamp_micros(F.floor(n / F.lit(1000)).cast("bigint")))
+        .otherwise(F.timestamp_micros(F.floor(n.cast("decimal(20,0)") / F.lit(1000)).cast("bigint")))
     )
 
 
@@ -53,7 +53,9 @@ def utc_date(ts: Column | str) -> Column:
     """UTC calendar date of an instant, independent of the session time zone."""
     t = F.col(ts) if isinstance(ts, str) else ts
     micros_per_day = 86_400_000_000
-    return F.date_from_unix_date(F.floor(F.unix_micros(t) / F.lit(micros_per_day)).cast("int"))
+    # Decimal division keeps the floor exact for instants beyond 2^53 microseconds (far-future epochs).
+    days = F.floor(F.unix_micros(t).cast("decimal(20,0)") / F.lit(micros_per_day))
+    return F.date_from_unix_date(days.cast("int"))
 
 
 def epoch_millis_to_ts(ms: Column | str) -> Column:

@@ -51,3 +51,71 @@ def test_rounding_ties(spark):
     even = [r[0] for r in df.select(half_even_mean(F.col("s"), F.col("n"), 1)).collect()]
     assert away == [0.3, -0.3, 2.5, None, 2.5]
     assert even == [0.2, -0.2, 2.5, None, 2.5]
+
+
+def test_rounded_means_match_exact_fractions(spark):
+    import random
+    from fractions import Fraction
+
+    rng = random.Random(7)
+    cases = [(rng.randint(-10**12, 10**12), rng.randint(1, 10**6)) for _ in range(400)]
+    cases += [(1, 4), (-1, 4), (5, 10), (-5, 10), (15, 100), (0, 3)]
+    df = spark.createDataFrame(cases, "s long, n long")
+    got = df.select(
+        "s",
+        "n",
+        half_away_mean(F.col("s"), F.col("n"), 1, 1).alias("away"),
+        half_away_mean(F.col("s"), F.col("n"), 1_000_000, 6).alias("away_micro"),
+        half_even_mean(F.col("s"), F.col("n"), 1).alias("even"),
+    ).collect()
+
+    def away(x: Fraction, unit: int) -> float:
+        q = abs(x) * unit
+        r = int(q) + (1 if q - int(q) >= Fraction(1, 2) else 0)
+        return (r if x >= 0 else -r) / unit
+
+    def even(x: Fraction, unit: int) -> float:
+        q = x * unit
+        f = q.numerator // q.denominator
+        rest = q - f
+        r = f + 1 if rest > Fraction(1, 2) or (rest == Fraction(1, 2) and f % 2) else f
+        return r / unit
+
+    for row in got:
+        mean = Fraction(row["s"], row["n"])
+        assert row["away"] == away(mean, 10)
+        assert row["away_micro"] == away(mean / 1_000_000, 10**6)
+        assert row["even"] == even(mean, 10)
+
+
+def test_epoch_digits_match_python(spark):
+    import random
+
+    rng = random.Random(11)
+    seconds = [rng.randint(0, 31_535_999_999) for _ in range(100)]
+    cases = []
+    for s in seconds:
+        us = rng.randint(0, 999_999)
+        cases.append((str(s), dt.datetime(1970, 1, 1) + dt.timedelta(seconds=s)))
+        ms = s * 1000 + us // 1000
+        if ms >= 31_536_000_000:
+            cases.append((str(ms), dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ms)))
+        micros = s * 1_000_000 + us
+        if micros >= 31_536_000_000_000:
+            cases.append((str(micros), dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)))
+            nanos = micros * 1000 + rng.randint(0, 999)
+            if nanos >= 31_536_000_000_000_000 and nanos < 2**63:
+                cases.append((str(nanos), dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)))
+    df = spark.createDataFrame([(t,) for t, _ in cases], "t string")
+    got = [r[0] for r in df.select(parse_device_time("t")).collect()]
+    assert got == [want for _, want in cases]
+
+
+def test_utc_date_is_exact_far_from_epoch(spark):
+    from sensorflow.functions.times import utc_date
+
+    texts = ["31535999999", "31536000000", "2969-05-03T00:00:00Z", "1970-01-01T00:00:00Z", "2026-03-01T23:59:59.999999Z"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(utc_date(parse_device_time("t")).alias("d"))
+    got = [r["d"] for r in df.collect()]
+    # 31535999999 s is 2969-05-02 23:59:59; 31536000000 is read as milliseconds, 1971-01-01.
+    assert got == [dt.date(2969, 5, 2), dt.date(1971, 1, 1), dt.date(2969, 5, 3), dt.date(1970, 1, 1), dt.date(2026, 3, 1)]
