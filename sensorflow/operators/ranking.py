@@ -39,18 +39,18 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     return ranked.drop("_tiebreak", "_pos")
 
 
-def dense_ids_by_offset(df: DataFrame, start: int = 1, block: int = 1 << 20, name: str = "id") -> DataFrame:
+def dense_ids_by_offset(df: DataFrame, start: int = 1, block_bits: int = 20, name: str = "id") -> DataFrame:
     """Adds consecutive ids from ``start`` in ``(partition, offset)`` order, for topic messages.
 
-    Offsets are cut into blocks of ``block`` consecutive offsets.  A small
+    Offsets are cut into blocks of ``2**block_bits`` consecutive offsets.  A small
     table of accepted rows per (partition, block) gives each block its first
     id through a running sum; rows are then numbered inside their block by a
-    window over at most ``block`` rows.  A hot partition simply has more
+    window over at most one block of rows.  A hot partition simply has more
     blocks, so no task holds more than one block.  Topic offsets are dense
-    within a partition, so the block table has about one row per ``block``
+    within a partition, so the block table has about one row per block of
     messages.  Keys must be unique.
     """
-    keyed = df.withColumn("_block", F.floor(F.col("offset") / F.lit(block)).cast("bigint"))
+    keyed = df.withColumn("_block", F.shiftright(F.col("offset").cast("bigint"), block_bits))
     sizes = keyed.groupBy("partition", "_block").agg(F.count(F.lit(1)).alias("_n"))
     order = Window.orderBy("partition", "_block").rowsBetween(Window.unboundedPreceding, -1)
     firsts = sizes.select("partition", "_block", F.coalesce(F.sum("_n").over(order), F.lit(0)).alias("_first"))

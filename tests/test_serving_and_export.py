@@ -111,3 +111,13 @@ def test_poll_coverage_counts_missed_and_repeated(spark):
     day = got[d]
     assert (day["readings"], day["missed"], day["sent_once"], day["sent_repeatedly"], day["extra_sends"]) == (3, 1, 1, 1, 4)
     assert got[None]["missed"] == 1
+
+
+def test_dense_ids_across_many_blocks(spark):
+    from sensorflow.operators.ranking import dense_ids_by_offset
+
+    # A hot partition 0 with gaps, two small ones; blocks of four offsets.
+    keys = [(0, o) for o in range(0, 90) if o % 7] + [(1, o) for o in (3, 4, 50)] + [(2, 0)]
+    df = spark.createDataFrame(keys, "partition int, offset long").repartition(3)
+    got = sorted((r["partition"], r["offset"], r["id"]) for r in dense_ids_by_offset(df, start=5, block_bits=2).collect())
+    assert got == [(p, o, i + 5) for i, (p, o) in enumerate(sorted(keys))]
