@@ -28,7 +28,7 @@ def _epoch_to_ts(digits: Column) -> Column:
         F.when(n < F.lit(EPOCH_SECONDS_LIMIT), F.timestamp_seconds(n))
         .when(n < F.lit(EPOCH_MILLIS_LIMIT), F.timestamp_millis(n))
         .when(n < F.lit(EPOCH_MICROS_LIMIT), F.timestamp_micros(n))
-        .otherwise(F.timestamp_micros(F.floor(n.cast("decimal(20,0)") / F.lit(1000)).cast("bigint")))
+        .otherwise(F.timestamp_micros(floor_div(n, 1000)))
     )
 
 
@@ -49,13 +49,17 @@ def parse_device_time(text: Column | str) -> Column:
     )
 
 
+def floor_div(value: Column, divisor: int) -> Column:
+    """Exact ``floor(value / divisor)`` of a long as a long (decimal arithmetic, no double rounding)."""
+    return F.floor(value.cast("decimal(20,0)") / F.lit(divisor)).cast("bigint")
+
+
 def utc_date(ts: Column | str) -> Column:
     """UTC calendar date of an instant, independent of the session time zone."""
     t = F.col(ts) if isinstance(ts, str) else ts
     micros_per_day = 86_400_000_000
-    # Decimal division keeps the floor exact for instants beyond 2^53 microseconds (far-future epochs).
-    days = F.floor(F.unix_micros(t).cast("decimal(20,0)") / F.lit(micros_per_day))
-    return F.date_from_unix_date(days.cast("int"))
+    # Exact division keeps the date right for instants beyond 2^53 microseconds (far-future epochs).
+    return F.date_from_unix_date(floor_div(F.unix_micros(t), micros_per_day).cast("int"))
 
 
 def epoch_millis_to_ts(ms: Column | str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.functions.json import json_int, json_long, json_string, parse_json_text
 from sensorflow.functions.rounding import half_away_mean
-from sensorflow.functions.times import utc_date
+from sensorflow.functions.times import floor_div, utc_date
 
 LATE_LAG_SECONDS = 3600
 
@@ -134,7 +134,7 @@ def device_activity_daily(silver: DataFrame) -> DataFrame:
         F.count_distinct("event_id").alias("distinct_ids"),
         F.min("event_timestamp").alias("first_seen"),
         F.max("event_timestamp").alias("last_seen"),
-        F.count_distinct(F.floor(F.unix_micros(F.col("event_timestamp")) / F.lit(3_600_000_000))).alias("active_hours"),
+        F.count_distinct(floor_div(F.unix_micros(F.col("event_timestamp")), 3_600_000_000)).alias("active_hours"),
     )
 
 
@@ -173,7 +173,7 @@ def device_silences(silver: DataFrame, threshold_s: int = SILENCE_SECONDS, bucke
         raise ValueError("the threshold must be at least the bucket width")
     us = F.unix_micros(F.col("event_timestamp"))
     timed = silver.filter(F.col("event_timestamp").isNotNull()).select(
-        "device_id", "event_date", us.alias("t"), F.floor(us / F.lit(bucket_s * 1_000_000)).alias("b")
+        "device_id", "event_date", us.alias("t"), floor_div(us, bucket_s * 1_000_000).alias("b")
     )
     buckets = timed.groupBy("device_id", "event_date", "b").agg(
         F.min("t").alias("first"), F.max("t").alias("last"), F.count(F.lit(1)).alias("n")
@@ -192,7 +192,7 @@ def device_silences(silver: DataFrame, threshold_s: int = SILENCE_SECONDS, bucke
 def hourly_aqi_profile(silver: DataFrame) -> DataFrame:
     """Per device and UTC hour of day over all days: readings, exact mean AQI (1 decimal) and peak AQI."""
     timed = silver.filter(F.col("event_timestamp").isNotNull())
-    hour = F.pmod(F.floor(F.unix_micros(F.col("event_timestamp")) / F.lit(3_600_000_000)), F.lit(24)).cast("int")
+    hour = F.pmod(floor_div(F.unix_micros(F.col("event_timestamp")), 3_600_000_000), F.lit(24)).cast("int")
     agg = timed.groupBy("device_id", hour.alias("hour_of_day")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.sum(F.col("aqi").cast("bigint")).alias("_s"),

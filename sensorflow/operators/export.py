@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorflow.functions.times import floor_div
 from sensorflow.operators.ranking import global_rank
 from sensorflow.operators.serving import since
 from sensorflow.operators.silver import DEFAULT_AS_OF
@@ -112,7 +113,7 @@ def flatten_records(records: DataFrame) -> DataFrame:
 
 def export_batches(window: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     """Write calls of at most ``size`` records in rank order: batch number and record count."""
-    batch = F.floor((F.col("rank") - 1) / F.lit(size)).cast("int")
+    batch = floor_div(F.col("rank") - 1, size).cast("int")
     return window.groupBy(batch.alias("batch")).agg(F.count(F.lit(1)).alias("records"))
 
 
@@ -179,7 +180,7 @@ def write_batches(
         shard = F.pmod(F.xxhash64(F.col("device_id")), F.lit(shards)).cast("int")
         w = Window.partitionBy("shard").orderBy(F.col("rank"))
         ranked = window.withColumn("shard", shard).withColumn("_r", F.row_number().over(w))
-    planned = ranked.withColumn("batch", F.floor((F.col("_r") - 1) / F.lit(size)).cast("int")).withColumn(
+    planned = ranked.withColumn("batch", floor_div(F.col("_r") - 1, size).cast("int")).withColumn(
         "record", F.to_json(record_struct())
     )
     planned = checkpointed(planned)
@@ -222,8 +223,8 @@ def poll_coverage(silver: DataFrame, poll_minutes: int = POLL_MINUTES) -> DataFr
     p = poll_minutes * 60 * 1_000_000
     ts = F.unix_micros(F.col("event_timestamp"))
     arrival = F.coalesce(F.unix_micros(F.col("kafka_ingest_at")), ts)
-    first_tick = -F.floor(-arrival / F.lit(p))
-    last_tick = F.floor((ts + F.lit(p)) / F.lit(p))
+    first_tick = -floor_div(-arrival, p)
+    last_tick = floor_div(ts + F.lit(p), p)
     sends = F.when(ts.isNull(), F.lit(0)).otherwise(F.greatest(last_tick - first_tick + 1, F.lit(0))).cast("bigint")
     per_row = silver.select("event_date", sends.alias("sends"))
     return per_row.groupBy("event_date").agg(
