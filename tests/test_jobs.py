@@ -227,3 +227,30 @@ def test_approx_active_devices_exact_on_small_days(spark, data_root):
     clean = read_table(spark, folder, CLEAN_EVENTS)
     exact = {r["event_date"]: r["n"] for r in clean.groupBy("event_date").agg(F.count_distinct("device_id").alias("n")).collect()}
     assert est == exact
+
+
+def test_quality_suite_reports_planted_failures(spark):
+    from sensorflow.operators import quality as qa
+
+    raw = raw_df(spark, [
+        change("c", after=reading(1), offset=0),
+        change("c", after={k: v for k, v in reading(2).items() if k != "id"}, offset=1),  # no id
+        change("c", after=reading(3, device=None), offset=2),  # no device
+    ])
+    bronze = bz.bronze_events(raw)
+    silver_rows = sv.silver_events_log(bz.bronze_events(raw_df(spark, [
+        change("c", after=reading(1), offset=0), change("u", after=reading(1, aqi=70), offset=5),
+        change("c", after=reading(4, ts="bad"), offset=1),
+    ])), AS_OF)
+    legacy = silver_rows.filter(F.col("event_id") == 1).limit(1).withColumn("aqi_severity", F.lit("Very Unhealthy"))
+    silver = silver_rows.unionByName(legacy)
+    gold = gd.gold_daily_device(silver, AS_OF)
+    got = {(r["layer"], r["check_name"], r["column_name"]): (r["failures"], r["passed"]) for r in qa.quality_suite(bronze, silver, gold).collect()}
+    assert len(got) == 10
+    assert got[("bronze", "not_null", "event_id")] == (1, False)
+    assert got[("bronze", "not_null", "device_id")] == (1, False)
+    assert got[("silver", "unique", "event_id")] == (1, False)
+    assert got[("silver", "not_null", "event_timestamp")] == (1, False)
+    assert got[("silver", "accepted_values", "aqi_severity")] == (1, False)
+    assert got[("gold", "not_null", "event_date")] == (1, False)
+    assert got[("gold", "not_null", "device_id")] == (0, True)
