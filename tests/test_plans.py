@@ -1,7 +1,11 @@
 """Plan checks: no Python in the hot paths, filters and columns pushed into scans, partial aggregation."""
 
+import importlib
+import inspect
 import os
 
+import pytest
+
 from sensorflow.plans import dashboard, export, layers
 
 
@@ -54,3 +58,23 @@ def test_date_pruning_on_stored_silver(spark, data_root):
     assert "PartitionFilters: [isnotnull(event_date" in plan and "event_date" in plan.split("PartitionFilters:")[1].split("]")[0]
     full = sg.recent_feed(stored, as_of)
     assert pruned.exceptAll(full).count() == 0 and full.exceptAll(pruned).count() == 0
+
+
+def _jobs():
+    found = []
+    for module_name in ("layers", "checks", "dashboard", "capture", "ingest", "export", "medallion"):
+        module = importlib.import_module(f"sensorflow.plans.{module_name}")
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters.values())
+            names = [p.name for p in params]
+            optional_rest = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if fn.__module__ == module.__name__ and not name.startswith("_") and names[:2] == ["spark", "folder"] and optional_rest:
+                found.append(pytest.param(fn, id=f"{module_name}.{name}"))
+    return found
+
+
+@pytest.mark.parametrize("job", _jobs())
+def test_returned_plans_stay_on_the_jvm(spark, data_root, job):
+    plan = _plan(job(spark, os.path.join(data_root, "sf0.001")))
+    for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas"):
+        assert python_node not in plan
