@@ -83,14 +83,26 @@ def device_day_severity_mix(silver: DataFrame) -> DataFrame:
     return silver.groupBy("device_id", "event_date", "aqi_severity").agg(F.count(F.lit(1)).alias("readings"))
 
 
+def daily_device_sketches(silver: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """One mergeable HLL sketch of device ids per day (``event_date``, ``sketch``), for storing beside gold."""
+    return silver.groupBy("event_date").agg(F.hll_sketch_agg(F.col("device_id"), lg_config_k).alias("sketch"))
+
+
 def approx_active_devices(silver: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct devices per day from mergeable HLL sketches (about 0.8% error at the default size).
 
     Sketches keep small days in exact list mode, and per-day sketches can be
     stored and merged across days without rescanning readings.
     """
-    per_day = silver.groupBy("event_date").agg(F.hll_sketch_agg(F.col("device_id"), lg_config_k).alias("_sketch"))
-    return per_day.select("event_date", F.hll_sketch_estimate(F.col("_sketch")).alias("active_devices"))
+    per_day = daily_device_sketches(silver, lg_config_k)
+    return per_day.select("event_date", F.hll_sketch_estimate(F.col("sketch")).alias("active_devices"))
+
+
+def active_devices_between(sketches: DataFrame, first: object, last: object) -> DataFrame:
+    """Estimated distinct devices over a date range, merged from stored daily sketches (no reading is rescanned)."""
+    days = sketches.filter(F.col("event_date").between(F.lit(first), F.lit(last)))
+    merged = days.agg(F.hll_union_agg(F.col("sketch")).alias("_u"))
+    return merged.select(F.coalesce(F.hll_sketch_estimate(F.col("_u")), F.lit(0)).alias("active_devices"))
 
 
 def gold_freshness_reconcile(stored: DataFrame, computed: DataFrame) -> DataFrame:

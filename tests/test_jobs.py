@@ -254,3 +254,15 @@ def test_quality_suite_reports_planted_failures(spark):
     assert got[("silver", "accepted_values", "aqi_severity")] == (1, False)
     assert got[("gold", "not_null", "event_date")] == (1, False)
     assert got[("gold", "not_null", "device_id")] == (0, True)
+
+
+def test_merged_day_sketches_count_devices_over_a_range(spark, data_root):
+    from sensorflow.operators import audits
+
+    clean = read_table(spark, os.path.join(data_root, "sf0.1"), CLEAN_EVENTS)
+    sketches = audits.daily_device_sketches(clean)
+    first, last = dt.date(2026, 3, 5), dt.date(2026, 3, 20)
+    est = audits.active_devices_between(sketches, first, last).collect()[0]["active_devices"]
+    exact = clean.filter(F.col("event_date").between(first, last)).select("device_id").distinct().count()
+    assert abs(est - exact) <= max(0.05 * exact, 0)
+    assert audits.active_devices_between(sketches, dt.date(2030, 1, 1), dt.date(2030, 1, 2)).collect()[0][0] == 0
