@@ -211,10 +211,11 @@ def read_written(spark, root: str) -> DataFrame:
     return flat.drop("n_measures")
 
 
-def poll_coverage(silver: DataFrame, poll_minutes: int = POLL_MINUTES) -> DataFrame:
+def poll_coverage(silver: DataFrame, poll_minutes: int = POLL_MINUTES, arrival_col: str = "kafka_ingest_at") -> DataFrame:
     """How a timed poll (every ``poll_minutes``, selecting the last ``poll_minutes`` of device time) covers silver.
 
-    A reading is visible from its broker arrival; a poll at tick ``t`` sends
+    A reading is visible from ``arrival_col`` (its broker arrival by default;
+    the silver build time is the other choice); a poll at tick ``t`` sends
     it when it has arrived and ``event_timestamp >= t - poll_minutes``.  So it
     is sent once per tick in ``[arrival, event_timestamp + poll_minutes]``:
     zero ticks means missed, more than one means sent repeatedly.  One row per
@@ -222,7 +223,7 @@ def poll_coverage(silver: DataFrame, poll_minutes: int = POLL_MINUTES) -> DataFr
     """
     p = poll_minutes * 60 * 1_000_000
     ts = F.unix_micros(F.col("event_timestamp"))
-    arrival = F.coalesce(F.unix_micros(F.col("kafka_ingest_at")), ts)
+    arrival = F.coalesce(F.unix_micros(F.col(arrival_col)), ts)
     first_tick = -floor_div(-arrival, p)
     last_tick = floor_div(ts + F.lit(p), p)
     sends = F.when(ts.isNull(), F.lit(0)).otherwise(F.greatest(last_tick - first_tick + 1, F.lit(0))).cast("bigint")
