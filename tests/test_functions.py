@@ -119,3 +119,12 @@ def test_utc_date_is_exact_far_from_epoch(spark):
     got = [r["d"] for r in df.collect()]
     # 31535999999 s is 2969-05-02 23:59:59; 31536000000 is read as milliseconds, 1971-01-01.
     assert got == [dt.date(2969, 5, 2), dt.date(1971, 1, 1), dt.date(2969, 5, 3), dt.date(1970, 1, 1), dt.date(2026, 3, 1)]
+
+
+def test_floor_div_is_exact_for_large_and_negative_values(spark):
+    from sensorflow.functions import floor_div
+
+    values = [2**63 - 1, -(2**63), 9_007_199_254_740_993, -1, 0, 999, -1000, -1001]
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    got = [r[0] for r in df.select(floor_div(F.col("v"), 1000)).collect()]
+    assert got == [v // 1000 for v in values]
