@@ -23,23 +23,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sensorflow.llm.pieces import CACHED_LENGTH, CACHED_PIECES, ID, plain_tokenizer
+from sensorflow.llm.pieces import CACHED_LENGTH, CACHED_PIECES, ID, byte_letters, id_bytes, plain_tokenizer
 from sensorflow.session import ship_package
 
 
-def byte_letters() -> dict[str, int]:
-    """The character that stands for each byte in a byte-level vocabulary: itself if printable, else one from 256 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
-
-
 class ForcedBoundaryCodec:
     """Encodes and decodes texts with the byte-level BPE vocabulary at ``path``."""
 
     def __init__(self, path: str):
         self.tokenizer = plain_tokenizer(path)
         letters, added = byte_letters(), self.tokenizer.get_added_tokens_decoder()
+        self.model, self.letters = self.tokenizer.model, {byte: letter for letter, byte in letters.items()}
         self.token_bytes = [b""] * self.tokenizer.get_vocab_size()
         for token, k in self.tokenizer.get_vocab().items():
             self.token_bytes[k] = token.encode() if k in added else bytes(letters[c] for c in token)
@@ -66,6 +60,12 @@ class ForcedBoundaryCodec:
         at = (np.flatnonzero(self.cuts[codes[:-1], codes[1:]]) + 1).tolist()
         return [data[a:b] for a, b in zip([0, *at], [*at, len(data)])]
 
+    def _joined(self, fragment: bytes) -> bytes:
+        letters = fragment[1:] if fragment[:1] == b" " else fragment
+        if letters.isalpha():  # one word, which no pattern splits
+            return id_bytes([t.id for t in self.model.tokenize(fragment.decode().translate(self.letters))])
+        return id_bytes(self.tokenizer.encode(fragment.decode(), add_special_tokens=False).ids)
+
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
         fragments = self.fragments(text)
@@ -74,7 +74,7 @@ class ForcedBoundaryCodec:
             if len(self.known) > CACHED_PIECES:
                 self.known = {f: self.known[f] for f in fragments if f in self.known}
             for f in new:
-                self.known[f] = np.array(self.tokenizer.encode(f.decode(), add_special_tokens=False).ids, ID).tobytes()
+                self.known[f] = self._joined(f)
         ids = b"".join(map(self.known.__getitem__, fragments))
         for f in new:
             if len(f) > CACHED_LENGTH:

@@ -8,6 +8,7 @@ library gives for the whole text.
 from __future__ import annotations
 
 import re
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -18,35 +19,81 @@ CACHED_LENGTH = 64
 # A space before white space, or at the end, belongs to a run that the byte-level pattern reads as a whole.
 _SPACE_RUN = re.compile(r" (?:\s|\Z)")
 _WORD_START = re.compile(r" (?=\S)")
+# Latin words, with the signs after them, on one line or two: every pattern takes words, signs and line ends apart.
+_PLAIN_WORD = r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)"
+_PLAIN_PIECE = re.compile(rf"{_PLAIN_WORD}(?:\n{_PLAIN_WORD})?")
 
 
-class _Pieces(dict):
-    """Ids, as bytes, by piece.  At most ``CACHED_PIECES`` short pieces are held; then it starts over."""
+def byte_letters() -> dict[str, int]:
+    """The character that stands for each byte in a byte-level vocabulary: itself if printable, else one from 256 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
 
-    def __init__(self, tokenizer, prefix: str):
-        self.tokenizer, self.prefix = tokenizer, prefix
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(self.prefix + piece, add_special_tokens=False).ids, ID).tobytes()
-        if len(piece) <= CACHED_LENGTH:
+def id_bytes(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class _Bounded(dict):
+    """Ids, as bytes, by text.  At most ``CACHED_PIECES`` short texts are held; then it starts over."""
+
+    def keep(self, text: str, ids: bytes) -> bytes:
+        if len(text) <= CACHED_LENGTH:
             if len(self) >= CACHED_PIECES:
                 self.clear()
-            self[piece] = ids
+            self[text] = ids
         return ids
 
 
+class _Words(_Bounded):
+    """Ids of single words and runs of signs, in the letters of a byte-level vocabulary."""
+
+    def __init__(self, tokenizer):
+        self.model = tokenizer.model
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
+
+    def __missing__(self, word: str) -> bytes:
+        tokens = self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))
+        return self.keep(word, id_bytes([t.id for t in tokens]))
+
+
+class _Pieces(_Bounded):
+    """Ids of pieces between cuts, each with ``prefix`` before it."""
+
+    def __init__(self, tokenizer, words: _Words, prefix: str, fold: bool):
+        self.tokenizer, self.words, self.prefix, self.fold = tokenizer, words, prefix, fold
+
+    def __missing__(self, piece: str) -> bytes:
+        plain = _PLAIN_PIECE.fullmatch(piece)
+        if not plain:
+            return self.keep(piece, id_bytes(self.tokenizer.encode(self.prefix + piece, add_special_tokens=False).ids))
+        word, signs, next_word, next_signs = plain.groups()
+        ids = self._word(self.prefix + word, signs)
+        if next_word:  # hardly ever repeats
+            return ids + (b"" if self.fold else self.words["\n"]) + self._word(next_word, next_signs)
+        return self.keep(piece, ids)
+
+    def _word(self, word: str, signs: str) -> bytes:
+        ids = self.words[word.lower() if self.fold else word]
+        return ids + self.words[signs] if signs else ids
+
+
 class PieceEncoder:
     """Encodes texts with the vocabulary file at ``path``, without added special tokens.
 
-    ``spaces_count`` says that the vocabulary encodes white space.  Cuts are then made only before a
-    single space that starts a word, and the space stays with its word.  Otherwise every space is a cut.
+    ``spaces_count`` says that the vocabulary encodes white space and upper case.  Cuts are then made only before a
+    single space that starts a word, and the space stays with its word.  Otherwise every space is a cut, and
+    letters are lower-cased.
     """
 
     def __init__(self, path: str, spaces_count: bool):
         self.tokenizer = plain_tokenizer(path)
         self.spaces_count = spaces_count
-        self.later = _Pieces(self.tokenizer, " " if spaces_count else "")
-        self.first = _Pieces(self.tokenizer, "") if spaces_count else self.later
+        words = _Words(self.tokenizer)
+        self.later = _Pieces(self.tokenizer, words, " " if spaces_count else "", not spaces_count)
+        self.first = _Pieces(self.tokenizer, words, "", not spaces_count) if spaces_count else self.later
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
