@@ -7,21 +7,26 @@ base64 text of the big-endian two's-complement unscaled integer, so
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MAX_BYTES = 8  # unscaled integers up to 64 bits; wider text gives NULL
+# Leading bytes that only repeat the sign, by the sign.
+_SIGN_BYTES = {False: "^(00)+(?=[0-7])", True: "^(FF)+(?=[89A-F])"}
+_LONG_BYTES = 7  # this many bytes, and their sign, are exact in a long; more would exceed 16 digits
+MAX_PRECISION = 16
 
 
 def base64_decimal(text: Column, precision: int = 5, scale: int = 2) -> Column:
-    """``decimal(precision, scale)`` of base64 two's-complement text; bad or out-of-range text gives NULL."""
-    binary = F.try_to_binary(text, F.lit("base64"))
-    nbytes = F.length(binary)
-    hexed = F.hex(binary)
-    unsigned = F.conv(hexed, 16, 10).cast("decimal(38,0)")
-    negative = F.conv(F.substring(hexed, 1, 2), 16, 10).cast("int") >= F.lit(128)
-    signed = F.when(negative, unsigned - F.pow(F.lit(2), nbytes * 8).cast("decimal(38,0)")).otherwise(unsigned)
-    limit = 10**precision
-    value = (signed / F.lit(10**scale)).try_cast(f"decimal({precision},{scale})")
-    ok = (nbytes >= 1) & (nbytes <= MAX_BYTES) & (F.abs(signed) < F.lit(limit))
-    return F.when(ok, value)
+    """``decimal(precision, scale)`` of base64 two's-complement text of any length; bad or out-of-range text gives NULL."""
+    if precision > MAX_PRECISION:
+        raise ValueError(f"precision is at most {MAX_PRECISION}")
+    hexed = F.hex(F.try_to_binary(text, F.lit("base64")))
+    negative = hexed.rlike("^[89A-F]")
+    short = F.when(negative, F.regexp_replace(hexed, _SIGN_BYTES[True], "")).otherwise(F.regexp_replace(hexed, _SIGN_BYTES[False], ""))
+    nbytes = (F.length(short) / 2).cast("int")
+    unsigned = F.conv(F.when(nbytes.between(1, _LONG_BYTES), short), 16, 10).cast("bigint")
+    signed = F.when(negative, unsigned - F.call_function("shiftleft", F.lit(1).cast("bigint"), nbytes * 8)).otherwise(unsigned)
+    exact = signed.cast("decimal(18,0)") * F.lit(Decimal(1).scaleb(-scale))
+    return F.when(F.abs(signed) < F.lit(10**precision), exact.try_cast(f"decimal({precision},{scale})"))

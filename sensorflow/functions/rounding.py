@@ -1,9 +1,8 @@
 """Exact rounded means.
 
-A rounded ``avg`` of doubles is not portable between engines.  Values are
-scaled to integers at their natural precision (whole AQI, hundredths of a
-degree, micro-degrees), summed exactly as longs with partial aggregation,
-and the mean is rounded once with exact integer arithmetic.
+A rounded ``avg`` of doubles is not portable between engines.  Whole numbers are
+summed as longs and doubles as the decimals they print as, both exactly and with
+partial aggregation, and the mean is rounded once with exact integer arithmetic.
 """
 
 from __future__ import annotations
@@ -12,11 +11,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def scaled_long(value: Column, scale: int) -> Column:
-    """``value`` times ``scale`` as an exact long (NULL stays NULL)."""
-    if scale == 1:
-        return value.cast("bigint")
-    return F.round(value.cast("double") * F.lit(float(scale)), 0).cast("bigint")
+# Doubles are summed in units of 10^-15, which holds every digit of a latitude or a temperature.
+UNIT_DIGITS = 15
+
+
+def exact_parts(column: str, name: str) -> list[Column]:
+    """Aggregates of a double column from which :func:`exact_mean` takes its mean; partial sums can be merged."""
+    value = F.col(column)
+    # A double is cast to the decimal it prints as.  Values too large for it leave the exact sum incomplete.
+    units = (value.try_cast(f"decimal(33,{UNIT_DIGITS})") * F.lit(10**UNIT_DIGITS).cast("decimal(16,0)")).cast("decimal(38,0)")
+    return [
+        F.try_sum(units).alias(f"_{name}_sum"),
+        F.count(units).alias(f"_{name}_exact"),
+        F.count(value).alias(f"_{name}_n"),
+        F.avg(value).alias(f"_{name}_avg"),
+    ]
+
+
+def exact_mean(name: str, digits: int) -> Column:
+    """The mean of :func:`exact_parts`, rounded half away from zero; of values beyond 10^18 a mean of doubles."""
+    total, exact, count = (F.col(f"_{name}_{part}") for part in ("sum", "exact", "n"))
+    rounded = half_away_mean(total, count, 10**UNIT_DIGITS, digits)
+    return F.when((exact == count) & total.isNotNull(), rounded).otherwise(F.col(f"_{name}_avg"))
 
 
 def _exact_div(a: Column, b: Column) -> Column:

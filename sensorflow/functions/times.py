@@ -12,15 +12,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted ISO-like layout; the whole text must match.
-ISO_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
-ZONE_SUFFIX_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
-DIGITS_PATTERN = r"^[0-9]+$"
+ISO_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
+ZONE_SUFFIX_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 # Epoch magnitude limits: below the first is seconds, then millis, micros; nanos beyond.
 EPOCH_SECONDS_LIMIT = 31_536_000_000
 EPOCH_MILLIS_LIMIT = EPOCH_SECONDS_LIMIT * 1000
 EPOCH_MICROS_LIMIT = EPOCH_MILLIS_LIMIT * 1000
 
+# The years 1 to 9999 in epoch milliseconds.
+EPOCH_MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
+
 
 def _epoch_to_ts(digits: Column) -> Column:
     n = digits.try_cast("bigint")
@@ -63,6 +66,6 @@ def utc_date(ts: Column | str) -> Column:
 
 
 def epoch_millis_to_ts(ms: Column | str) -> Column:
-    """Epoch milliseconds as a UTC instant, milliseconds kept."""
+    """Epoch milliseconds as a UTC instant, milliseconds kept; instants outside the years 1 to 9999 give NULL."""
     m = F.col(ms) if isinstance(ms, str) else ms
-    return F.timestamp_millis(m)
+    return F.when(m.between(*EPOCH_MILLIS_RANGE), F.timestamp_millis(m))

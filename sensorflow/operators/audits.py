@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.functions.json import json_int, json_long, json_string, parse_json_text
 from sensorflow.functions.rounding import half_away_mean
-from sensorflow.functions.times import floor_div, utc_date
+from sensorflow.functions.times import epoch_millis_to_ts, floor_div, utc_date
 
 LATE_LAG_SECONDS = 3600
 
@@ -42,7 +42,7 @@ def cdc_op_mix_daily(raw: DataFrame) -> DataFrame:
     rec = raw.select(
         json_int(m, "$.partition").alias("p"),
         json_long(m, "$.offset").alias("o"),
-        utc_date(F.timestamp_millis(json_long(c, "$.ts_ms"))).alias("day"),
+        utc_date(epoch_millis_to_ts(json_long(c, "$.ts_ms"))).alias("day"),
         json_string(c, "$.op").alias("op"),
     )
     records = rec.groupBy("p", "o", "day", "op").agg(F.lit(1).alias("_one"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.functions.codecs import base64_decimal
-from sensorflow.functions.json import json_double, json_int, json_long, json_read_sql, json_string, parse_json_text
+from sensorflow.functions.json import json_double, json_int, json_long, json_read_sql, json_string, parse_json_sql, parse_json_text
 
 CONTENT = "record_content"
 METADATA = "record_metadata"
@@ -155,7 +155,7 @@ def bronze_view_sql(source: str) -> str:
     select = ",\n    ".join(fields)
     return (
         f"SELECT\n    {select}\n"
-        f"FROM (SELECT try_parse_json({CONTENT}) AS _c, try_parse_json({METADATA}) AS _m FROM {source})"
+        f"FROM (SELECT inline(array(struct({parse_json_sql(CONTENT)} AS _c, {parse_json_sql(METADATA)} AS _m))) FROM {source})"
     )
 
 

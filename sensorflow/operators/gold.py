@@ -2,7 +2,7 @@
 
 One hash aggregate on ``(device_id, event_date)`` with map-side partial
 aggregation; a NULL date forms its own group.  Means are exact: values are
-summed as scaled longs and rounded once, half away from zero.  A busy device
+summed as they are and rounded once, half away from zero.  A busy device
 only makes its own groups larger; partial aggregation bounds what each map
 task sends for it to one row per group.
 """
@@ -14,15 +14,13 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorflow.functions.rounding import half_away_mean, scaled_long
+from sensorflow.functions.rounding import exact_mean, exact_parts, half_away_mean
 from sensorflow.operators.silver import DEFAULT_AS_OF, as_of_literal
 
 GROUP_KEYS = ("device_id", "event_date")
 
-# (column, scale to exact integers, decimals of the rounded mean)
-AQI_SCALE = (1, 1)
-TEMP_SCALE = (100, 2)
-POSITION_SCALE = (1_000_000, 6)
+# Decimals of the rounded means.
+AQI_DIGITS, TEMPERATURE_DIGITS, POSITION_DIGITS = 1, 2, 6
 
 GOLD_COLUMNS = (
     "device_id",
@@ -43,18 +41,15 @@ GOLD_COLUMNS = (
 def _partials(silver: DataFrame) -> DataFrame:
     return silver.groupBy(*GROUP_KEYS).agg(
         F.count("event_id").alias("total_readings"),
-        F.sum(scaled_long(F.col("aqi"), AQI_SCALE[0])).alias("_aqi_sum"),
+        F.sum(F.col("aqi").cast("bigint")).alias("_aqi_sum"),
         F.count("aqi").alias("_aqi_n"),
         F.max("aqi").alias("max_aqi"),
         F.min("aqi").alias("min_aqi"),
-        F.sum(scaled_long(F.col("temperature"), TEMP_SCALE[0])).alias("_temp_sum"),
-        F.count("temperature").alias("_temp_n"),
+        *exact_parts("temperature", "temp"),
         F.max("temperature").alias("max_temperature"),
         F.min("temperature").alias("min_temperature"),
-        F.sum(scaled_long(F.col("latitude"), POSITION_SCALE[0])).alias("_lat_sum"),
-        F.count("latitude").alias("_lat_n"),
-        F.sum(scaled_long(F.col("longitude"), POSITION_SCALE[0])).alias("_lon_sum"),
-        F.count("longitude").alias("_lon_n"),
+        *exact_parts("latitude", "lat"),
+        *exact_parts("longitude", "lon"),
     )
 
 
@@ -63,14 +58,14 @@ def _finish(p: DataFrame, as_of: dt.datetime | None) -> DataFrame:
         "device_id",
         "event_date",
         "total_readings",
-        half_away_mean(F.col("_aqi_sum"), F.col("_aqi_n"), AQI_SCALE[0], 1).alias("avg_aqi"),
+        half_away_mean(F.col("_aqi_sum"), F.col("_aqi_n"), 1, AQI_DIGITS).alias("avg_aqi"),
         "max_aqi",
         "min_aqi",
-        half_away_mean(F.col("_temp_sum"), F.col("_temp_n"), *TEMP_SCALE).alias("avg_temperature"),
+        exact_mean("temp", TEMPERATURE_DIGITS).alias("avg_temperature"),
         "max_temperature",
         "min_temperature",
-        half_away_mean(F.col("_lat_sum"), F.col("_lat_n"), *POSITION_SCALE).alias("center_latitude"),
-        half_away_mean(F.col("_lon_sum"), F.col("_lon_n"), *POSITION_SCALE).alias("center_longitude"),
+        exact_mean("lat", POSITION_DIGITS).alias("center_latitude"),
+        exact_mean("lon", POSITION_DIGITS).alias("center_longitude"),
     ]
     if as_of is not None:
         cols.append(as_of_literal(as_of).alias("last_aggregated_at"))
@@ -95,20 +90,19 @@ def gold_aqi_stats(silver: DataFrame) -> DataFrame:
         F.max("aqi").alias("max_aqi"),
         F.min("aqi").alias("min_aqi"),
     )
-    return p.select(*GROUP_KEYS, half_away_mean(F.col("_s"), F.col("_n"), 1, 1).alias("avg_aqi"), "max_aqi", "min_aqi")
+    return p.select(*GROUP_KEYS, half_away_mean(F.col("_s"), F.col("_n"), 1, AQI_DIGITS).alias("avg_aqi"), "max_aqi", "min_aqi")
 
 
 def gold_temp_stats(silver: DataFrame) -> DataFrame:
     """Mean (2 decimals), highest and lowest temperature per device and day."""
     p = silver.groupBy(*GROUP_KEYS).agg(
-        F.sum(scaled_long(F.col("temperature"), TEMP_SCALE[0])).alias("_s"),
-        F.count("temperature").alias("_n"),
+        *exact_parts("temperature", "temp"),
         F.max("temperature").alias("max_temperature"),
         F.min("temperature").alias("min_temperature"),
     )
     return p.select(
         *GROUP_KEYS,
-        half_away_mean(F.col("_s"), F.col("_n"), *TEMP_SCALE).alias("avg_temperature"),
+        exact_mean("temp", TEMPERATURE_DIGITS).alias("avg_temperature"),
         "max_temperature",
         "min_temperature",
     )
@@ -117,15 +111,13 @@ def gold_temp_stats(silver: DataFrame) -> DataFrame:
 def gold_centroid(silver: DataFrame) -> DataFrame:
     """Arithmetic mean position per device and day, to 6 decimals."""
     p = silver.groupBy(*GROUP_KEYS).agg(
-        F.sum(scaled_long(F.col("latitude"), POSITION_SCALE[0])).alias("_la"),
-        F.count("latitude").alias("_lan"),
-        F.sum(scaled_long(F.col("longitude"), POSITION_SCALE[0])).alias("_lo"),
-        F.count("longitude").alias("_lon"),
+        *exact_parts("latitude", "lat"),
+        *exact_parts("longitude", "lon"),
     )
     return p.select(
         *GROUP_KEYS,
-        half_away_mean(F.col("_la"), F.col("_lan"), *POSITION_SCALE).alias("center_latitude"),
-        half_away_mean(F.col("_lo"), F.col("_lon"), *POSITION_SCALE).alias("center_longitude"),
+        exact_mean("lat", POSITION_DIGITS).alias("center_latitude"),
+        exact_mean("lon", POSITION_DIGITS).alias("center_longitude"),
     )
 
 
@@ -146,4 +138,5 @@ def latest_row_per_id(silver: DataFrame) -> DataFrame:
 
 def gold_daily_latest_only(silver: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Gold statistics after keeping only the latest row of each reading id."""
-    return gold_daily_device(latest_row_per_id(silver), as_of)
+    read = (*GROUP_KEYS, "event_id", "aqi", "temperature", "latitude", "longitude", "cdc_processed_at", "kafka_ingest_at")
+    return gold_daily_device(latest_row_per_id(silver.select(*read)), as_of)

@@ -37,7 +37,7 @@ def bronze_events(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     st.register_namespaces(spark, new_run_dir(spark, "namespaces"))
     st.publish_bronze_view(spark, table_path(folder, RAW_EVENTS))
-    # The view and this plan give the same rows; the plan also spreads a coarse scan and parses once per row.
+    # The view and this plan give the same rows; the plan needs no catalog.
     return bz.bronze_events(_raw(spark, folder))
 
 

@@ -16,7 +16,6 @@ from sensorflow.operators import ingest as ig
 from sensorflow.operators.silver import DEFAULT_AS_OF
 from sensorflow.session import checkpointed, path_exists
 from sensorflow.sources import archive
-from sensorflow.sources.tables import spread_batch
 from sensorflow.streaming.common import run
 
 LEDGER_DDL = "batch_id bigint, start_id bigint, accepted bigint"
@@ -39,7 +38,7 @@ def table_batch(spark: SparkSession, root: str, as_of: dt.datetime, first_id: in
         else:
             prior = ledger.filter(F.col("batch_id") < batch_id).agg(F.max(F.struct("batch_id", "start_id", "accepted")).alias("l")).collect()[0]["l"]
             start = first_id if prior is None else prior["start_id"] + prior["accepted"]
-        validated = checkpointed(ig.validate_messages(spread_batch(batch), as_of))
+        validated = checkpointed(ig.validate_messages(batch, as_of))
         contract = ig.contract_rows(validated)
         rows = ig.ingest_assign_ids(contract, start).select("id", *ig.READING_COLUMNS)
         rows.write.mode("overwrite").parquet(f"{root}/table/batch_id={batch_id}")
