@@ -12,7 +12,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Callable, Iterable
+from itertools import count, islice
 
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from sensorflow.functions.times import floor_div
 from sensorflow.operators.ranking import global_rank
 from sensorflow.operators.serving import since
 from sensorflow.operators.silver import DEFAULT_AS_OF
-from sensorflow.session import arrow_filesystem, checkpointed, path_exists, ship_package
+from sensorflow.session import arrow_filesystem, checkpointed, new_run_dir, path_exists, ship_package
 
 BATCH_SIZE = 100
 MEASURE_NAME = "telemetry"
@@ -42,8 +44,14 @@ def export_window(
 
     ``prune_dates`` adds the implied date bound for date-partitioned silver (see ``serving.since``).
     """
-    rows = since(silver, as_of, dt.timedelta(minutes=minutes), prune_dates).select(*WINDOW_COLUMNS)
-    return global_rank(rows, oldest_first())
+    return global_rank(window_rows(silver, as_of, minutes, prune_dates), oldest_first())
+
+
+def window_rows(
+    silver: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, minutes: float = 5, prune_dates: bool = False
+) -> DataFrame:
+    """The readings of :func:`export_window` in no order, without a sort."""
+    return since(silver, as_of, dt.timedelta(minutes=minutes), prune_dates).select(*WINDOW_COLUMNS)
 
 
 def oldest_first() -> list[Column]:
@@ -142,6 +150,43 @@ class FileBatchWriter:
             out.write(("\n".join(records) + "\n").encode("utf-8"))
 
 
+def _until_failure(send: Callable[[Iterable], None], marker: str) -> Callable[[Iterable], None]:
+    """Runs ``send`` in each task unless a write call has failed before; the first failure leaves ``marker``.
+
+    Spark runs a failed task again.  The marker stops that attempt, and tasks
+    that start later, before they send anything.
+    """
+
+    def run(rows: Iterable) -> None:
+        filesystem, path = arrow_filesystem(marker)
+        if filesystem.get_file_info(path).is_file:
+            raise RuntimeError("an earlier write call of this export failed")
+        try:
+            send(rows)
+        except Exception:
+            filesystem.create_dir(os.path.dirname(path), recursive=True)
+            filesystem.open_output_stream(path).close()
+            raise
+
+    return run
+
+
+def write_in_parallel(rows: DataFrame, writer: Callable[[int, int, list[str]], None], size: int = BATCH_SIZE) -> None:
+    """Sends the records of every partition in calls of at most ``size``, in no global order and without a shuffle."""
+    ship_package(rows.sparkSession)
+
+    def send(records: Iterable) -> None:
+        records = iter(records)
+        shard = TaskContext.get().partitionId()
+        for batch in count():
+            if not (call := [row["record"] for row in islice(records, size)]):
+                return
+            writer(shard, batch, call)
+
+    marker = f"{new_run_dir(rows.sparkSession, 'export-run')}/failed"
+    rows.select(F.to_json(record_struct()).alias("record")).foreachPartition(_until_failure(send, marker))
+
+
 def _send(writer: Callable[[int, int, list[str]], None]):
     def run(rows: Iterable) -> None:
         shard = batch = None
@@ -168,9 +213,8 @@ def write_batches(
 
     With one shard (the default) the calls follow the whole window's rank
     order; more shards split devices by hash so calls run in parallel, each
-    shard still in time order.  A failed call raises: Spark retries the
-    task from its first batch (the file writer overwrites what it already
-    wrote) and fails the job when the retries are used up.  Returns the
+    shard still in time order.  The first failed call aborts the run: no task
+    that starts after it, a retry included, sends anything.  Returns the
     records with their shard and batch, as sent.
     """
     ship_package(window.sparkSession)
@@ -184,11 +228,12 @@ def write_batches(
         "record", F.to_json(record_struct())
     )
     planned = checkpointed(planned)
+    marker = f"{new_run_dir(window.sparkSession, 'export-run')}/failed"
     (
         planned.select("shard", "batch", "_r", "record")
         .repartition(shards, "shard")
         .sortWithinPartitions("shard", "_r")
-        .foreachPartition(_send(writer))
+        .foreachPartition(_until_failure(_send(writer), marker))
     )
     return planned.drop("_r")
 
@@ -211,6 +256,20 @@ def read_written(spark, root: str) -> DataFrame:
     return flat.drop("n_measures")
 
 
+def _sends(poll_minutes: int, arrival_col: str) -> Column:
+    p = poll_minutes * 60 * 1_000_000
+    ts = F.unix_micros(F.col("event_timestamp"))
+    arrival = F.coalesce(F.unix_micros(F.col(arrival_col)), ts)
+    first_tick = -floor_div(-arrival, p)
+    last_tick = floor_div(ts + F.lit(p), p)
+    return F.when(ts.isNull(), F.lit(0)).otherwise(F.greatest(last_tick - first_tick + 1, F.lit(0))).cast("bigint")
+
+
+def poll_faults(silver: DataFrame, poll_minutes: int = POLL_MINUTES, arrival_col: str = "kafka_ingest_at") -> DataFrame:
+    """The silver rows that a timed poll never sends (``sends`` is 0) or sends repeatedly; see :func:`poll_coverage`."""
+    return silver.withColumn("sends", _sends(poll_minutes, arrival_col)).where("sends != 1")
+
+
 def poll_coverage(silver: DataFrame, poll_minutes: int = POLL_MINUTES, arrival_col: str = "kafka_ingest_at") -> DataFrame:
     """How a timed poll (every ``poll_minutes``, selecting the last ``poll_minutes`` of device time) covers silver.
 
@@ -221,13 +280,7 @@ def poll_coverage(silver: DataFrame, poll_minutes: int = POLL_MINUTES, arrival_c
     zero ticks means missed, more than one means sent repeatedly.  One row per
     day of device time.
     """
-    p = poll_minutes * 60 * 1_000_000
-    ts = F.unix_micros(F.col("event_timestamp"))
-    arrival = F.coalesce(F.unix_micros(F.col(arrival_col)), ts)
-    first_tick = -floor_div(-arrival, p)
-    last_tick = floor_div(ts + F.lit(p), p)
-    sends = F.when(ts.isNull(), F.lit(0)).otherwise(F.greatest(last_tick - first_tick + 1, F.lit(0))).cast("bigint")
-    per_row = silver.select("event_date", sends.alias("sends"))
+    per_row = silver.select("event_date", _sends(poll_minutes, arrival_col).alias("sends"))
     return per_row.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_if(F.col("sends") == 0).alias("missed"),

@@ -38,7 +38,8 @@ SELECT * FROM win"""
 
 def export_records(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """One multi-measure record per exported reading, flattened."""
-    return ex.export_records(_window(spark, folder, as_of, 5))
+    use_utc(spark)
+    return ex.export_records(ex.window_rows(read_table(spark, folder, CLEAN_EVENTS), as_of))
 
 
 EXPORT_RECORDS_SQL = f"""WITH {WINDOW_SQL}
@@ -62,7 +63,8 @@ SELECT CAST((rank - 1) // 100 AS INTEGER) AS batch, count(*) AS records FROM win
 
 def export_summary(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Records written and write calls made by one export run."""
-    return ex.export_summary(_window(spark, folder, as_of, 5))
+    use_utc(spark)
+    return ex.export_summary(ex.window_rows(read_table(spark, folder, CLEAN_EVENTS), as_of))
 
 
 EXPORT_SUMMARY_SQL = f"""WITH {WINDOW_SQL}
@@ -87,6 +89,6 @@ SELECT {RECORD_COLUMNS_SQL}, CAST((rank - 1) // 100 AS INTEGER) AS batch FROM wi
 
 
 def export_poll_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Per day, silver readings a five-minute poll would miss or send more than once."""
+    """The silver readings that a five-minute poll would miss or send more than once, with the number of times."""
     use_utc(spark)
-    return ex.poll_coverage(read_table(spark, folder, CLEAN_EVENTS))
+    return ex.poll_faults(read_table(spark, folder, CLEAN_EVENTS))

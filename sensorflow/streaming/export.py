@@ -11,15 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.operators import export as ex
-from sensorflow.operators.ranking import global_rank
 from sensorflow.streaming.common import run
 
 
 def export_batch(root: str, size: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.filter(F.col("event_timestamp").isNotNull()).select(*ex.WINDOW_COLUMNS)
-        ranked = global_rank(rows, ex.oldest_first())
-        ex.write_batches(ranked, ex.FileBatchWriter(f"{root}/epoch={batch_id}"), size)
+        ex.write_in_parallel(rows, ex.FileBatchWriter(f"{root}/epoch={batch_id}"), size)
 
     return handle
 
