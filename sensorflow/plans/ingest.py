@@ -18,9 +18,9 @@ from sensorflow.sources.warehouse import append_to_existing, create_readings_tab
 AS_OF_SQL = "TIMESTAMP '2026-03-31 00:00:00'"
 
 
-def _messages(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
+def _messages(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, folder, READING_MESSAGES, spread)
+    return read_table(spark, folder, READING_MESSAGES)
 
 
 def telemetry_decode(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,12 +114,18 @@ INGEST_ASSIGN_IDS_SQL = f"""WITH {_VALIDATED}
 SELECT partition, "offset", row_number() OVER (ORDER BY partition, "offset") AS id FROM validated WHERE reject_reason IS NULL"""
 
 
-def ingest_readings(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF, start: int = 1) -> DataFrame:
-    """The whole ingest: accepted readings appended to an existing readings table, rejects quarantined."""
+def ingest_readings(
+    spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF, start: int = 1, table: str | None = None
+) -> DataFrame:
+    """The whole ingest: accepted readings appended to an existing readings table, rejects quarantined.
+
+    ``table`` is the standing table's path and ``start`` its next free id; without it an empty table is set up first.
+    """
     messages = _messages(spark, folder)
     root = new_run_dir(spark, "operational")
-    table = f"{root}/iot_events"
-    create_readings_table(spark, table)
+    if table is None:
+        table = f"{root}/iot_events"
+        create_readings_table(spark, table)
     # Validate each message once; both sinks read the checkpointed verdicts.
     validated = checkpointed(ig.validate_messages(messages, as_of))
     numbered = ig.ingest_assign_ids(ig.contract_rows(validated), start).select("id", *ig.READING_COLUMNS)
@@ -147,7 +153,7 @@ FROM d WHERE reject_reason IS NOT NULL GROUP BY day, reject_reason"""
 
 def archive_readings_hourly(spark: SparkSession, folder: str, time_col: str = "timestamp") -> DataFrame:
     """Every reading message archived unchanged in hourly UTC folders, read back from the archive."""
-    messages = _messages(spark, folder, spread=False)  # the archive writer repartitions by folder itself
+    messages = _messages(spark, folder)
     root = new_run_dir(spark, "archive")
     archive.write_hourly_archive(messages, root, time_col).agg(F.sum("records")).collect()
     return archive.read_hourly_archive(spark, root)
@@ -161,7 +167,7 @@ FROM reading_messages WHERE value IS NOT NULL"""
 
 def archive_hour_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Messages per hourly archive folder and the fewest files of 1,000 that hold them."""
-    laid = archive.hourly_layout(_messages(spark, folder, spread=False))
+    laid = archive.hourly_layout(_messages(spark, folder))
     counts = laid.groupBy(*archive.FOLDER_COLUMNS).agg(F.count(F.lit(1)).alias("messages"))
     return counts.withColumn("min_files", F.ceil(F.col("messages") / F.lit(archive.MAX_RECORDS_PER_FILE)).cast("bigint"))
 
@@ -182,3 +188,26 @@ SELECT key_text AS device_key, count(*) AS messages, count(*) FILTER (WHERE reje
        count(*) FILTER (WHERE reject_reason IS NOT NULL) AS rejected,
        CAST(count(*) FILTER (WHERE reject_reason IS NOT NULL) AS DOUBLE) / count(*) AS reject_share
 FROM validated GROUP BY key_text"""
+
+
+def restore_from_archive(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The operational readings table rebuilt from the hourly archive alone; payloads that fail the contract are quarantined."""
+    root = new_run_dir(spark, "restore")
+    archive.write_hourly_archive(_messages(spark, folder), f"{root}/archive").agg(F.sum("records")).collect()
+    create_readings_table(spark, f"{root}/iot_events")
+    archived = archive.read_hourly_archive(spark, f"{root}/archive").select(
+        "partition",
+        "offset",
+        F.to_timestamp(F.concat_ws(" ", F.concat_ws("-", "year", "month", "day"), "hour"), "yyyy-MM-dd HH").alias("timestamp"),
+        F.lit(None).cast("binary").alias("key"),
+        F.col("payload").cast("binary").alias("value"),
+    )
+    validated = checkpointed(ig.validate_messages(archived, as_of))
+    numbered = ig.ingest_assign_ids(ig.contract_rows(validated)).select("id", *ig.READING_COLUMNS)
+    append_to_existing(spark, numbered, f"{root}/iot_events")
+    ig.reject_rows(validated).write.parquet(f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/iot_events").drop("id")
+
+
+RESTORE_FROM_ARCHIVE_SQL = f"""WITH {_VALIDATED}
+SELECT {_TYPED_ROW} FROM validated WHERE reject_reason IS NULL"""
