@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorflow.operators import serving as sg
 from sensorflow.operators.silver import DEFAULT_AS_OF
@@ -169,8 +171,8 @@ def dashboard_refresh(spark: SparkSession, folder: str, as_of: dt.datetime = DEF
     """One full refresh: every panel computed from one materialized 24-hour feed.
 
     The feed is filtered from silver once and checkpointed to the shared
-    folder; the panels then read it instead of rescanning silver.  Returns one
-    row per panel with the number of rows it shows.
+    folder; the panels then read it instead of rescanning silver.  Returns the
+    panels' contents: each row as JSON, with the name of its panel.
     """
     use_utc(spark)
     feed = checkpointed(_feed(spark, folder, as_of, 24))
@@ -184,5 +186,5 @@ def dashboard_refresh(spark: SparkSession, folder: str, as_of: dt.datetime = DEF
         "aqi_trend": sg.aqi_trend(feed),
         "latest_events": sg.latest_events(feed),
     }
-    counts = [(name, df.count()) for name, df in panels.items()]
-    return spark.createDataFrame(counts, "panel string, rows bigint")
+    shown = [df.select(F.lit(name).alias("panel"), F.to_json(F.struct("*")).alias("content")) for name, df in panels.items()]
+    return reduce(DataFrame.unionAll, shown)

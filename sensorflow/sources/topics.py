@@ -10,16 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorflow.session import path_exists
+
 KAFKA_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp")
 
 
 def publish(messages: DataFrame, path: str, partitions: int = 3) -> None:
-    """Append keyed messages to a topic folder; the partition follows the key, like Kafka's default partitioner."""
+    """Append keyed messages to a topic folder; the partition follows the key, like Kafka's default partitioner.
+
+    Offsets grow within a partition and go on from those already there.  They have gaps, as offsets may.
+    """
+    spark = messages.sparkSession
+    last = spark.read.parquet(path).agg(F.max("offset")).first()[0] if path_exists(spark, path) else None
     out = messages.select(
         "key",
         "value",
         "topic",
         F.pmod(F.xxhash64(F.col("key")), F.lit(partitions)).cast("int").alias("partition"),
+        (F.monotonically_increasing_id() + F.lit(0 if last is None else last + 1)).alias("offset"),
         F.current_timestamp().alias("timestamp"),
     )
     out.write.mode("append").parquet(path)
@@ -33,21 +41,23 @@ def read_kafka_stream(
     spark,
     bootstrap_servers: str,
     topics: str,
-    max_offsets_per_trigger: int = 10_000,
+    min_offsets_per_trigger: int = 10_000,
+    max_trigger_delay: str = "10s",
     starting_offsets: str = "earliest",
 ) -> DataFrame:
     """A topic read as a stream from Kafka, with the same six columns the file topics have.
 
-    ``max_offsets_per_trigger`` caps a micro-batch (the landing flush limit of
-    10,000 records); pair it with a processing-time trigger for the time
-    limit.  Needs the Kafka connector on the classpath.
+    A micro-batch starts once ``min_offsets_per_trigger`` records wait or
+    ``max_trigger_delay`` has passed, and takes all that is there, so a busy
+    topic never falls behind.  Needs the Kafka connector on the classpath.
     """
     return (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topics)
         .option("startingOffsets", starting_offsets)
-        .option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+        .option("minOffsetsPerTrigger", min_offsets_per_trigger)
+        .option("maxTriggerDelay", max_trigger_delay)
         .option("failOnDataLoss", "true")
         .load()
         .select(*KAFKA_COLUMNS)

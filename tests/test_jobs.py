@@ -207,7 +207,10 @@ def test_dashboard_refresh_reports_every_panel(spark, data_root):
     from sensorflow.plans import dashboard
 
     folder = os.path.join(data_root, "sf0.01")
-    panels = {r["panel"]: r["rows"] for r in dashboard.dashboard_refresh(spark, folder).collect()}
+    shown = dashboard.dashboard_refresh(spark, folder)
+    panels = {r["panel"]: r["count"] for r in shown.groupBy("panel").count().collect()}
+    kpis = json.loads(shown.where("panel = 'kpis'").first()["content"])
+    assert kpis == json.loads(dashboard.dashboard_kpis(spark, folder).toJSON().first())
     assert set(panels) == {"recent_readings", "daily_report", "kpis", "device_positions", "top_devices", "aqi_trend", "latest_events"}
     assert panels["kpis"] == 1 and panels["latest_events"] == min(10, panels["recent_readings"])
     assert panels["recent_readings"] == dashboard.recent_readings(spark, folder).count()
