@@ -71,7 +71,7 @@ def slots_of(levels: list[np.ndarray], digests: list[bytes]) -> np.ndarray:
     return slots
 
 
-def _index_bucket(key, rows: pd.DataFrame) -> pd.DataFrame:
+def _index_bucket(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     digests = list(map(bytes, rows["digest"]))
     levels = build_hash(digests)
     order = np.argsort(slots_of(levels, digests))
@@ -86,7 +86,7 @@ def _index_bucket(key, rows: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def _look_up(key, index: pd.DataFrame, delivery: pd.DataFrame) -> pd.DataFrame:
+def _look_up(key: tuple, index: pd.DataFrame, delivery: pd.DataFrame) -> pd.DataFrame:
     """All groups of one bucket: the history's with what the delivery adds, then the new ones."""
     if index.empty:
         return delivery[["digest", "keep_id", "group_size"]]
