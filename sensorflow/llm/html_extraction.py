@@ -48,6 +48,7 @@ BOILERPLATE_WORDS = frozenset(
 MAIN_ELEMENTS = ("article", "main")
 ON_MOST_PAGES = 0.5
 NEARLY_ALL_TEXT = 0.9
+BROADCAST_HOSTS = 200_000
 
 _MARKUP = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^<>"'])*+)>)""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
@@ -186,8 +187,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """The main text of every page (``page_id``, ``url``, ``html``)."""
     ship_package(pages.sparkSession)
     hosted = pages.select("page_id", "url", "html", url_parts(F.col("url"))[0].alias("host"))
-    # One small row a host: Spark broadcasts the slots while their measured size allows it, and else joins by host.
     slots = checkpointed(main_slots(hosted))
+    if slots.count() <= BROADCAST_HOSTS:  # else pages are dealt out by host
+        slots = F.broadcast(slots)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
