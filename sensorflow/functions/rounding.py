@@ -24,7 +24,7 @@ def exact_parts(column: str, name: str) -> list[Column]:
         F.try_sum(units).alias(f"_{name}_sum"),
         F.count(units).alias(f"_{name}_exact"),
         F.count(value).alias(f"_{name}_n"),
-        F.avg(value).alias(f"_{name}_avg"),
+        F.sum(value).alias(f"_{name}_total"),
     ]
 
 
@@ -32,7 +32,7 @@ def exact_mean(name: str, digits: int) -> Column:
     """The mean of :func:`exact_parts`, rounded half away from zero; of values beyond 10^18 a mean of doubles."""
     total, exact, count = (F.col(f"_{name}_{part}") for part in ("sum", "exact", "n"))
     rounded = half_away_mean(total, count, 10**UNIT_DIGITS, digits)
-    return F.when((exact == count) & total.isNotNull(), rounded).otherwise(F.col(f"_{name}_avg"))
+    return F.when((exact == count) & total.isNotNull(), rounded).otherwise(F.col(f"_{name}_total") / count)
 
 
 def _exact_div(a: Column, b: Column) -> Column:

@@ -38,7 +38,8 @@ GOLD_COLUMNS = (
 )
 
 
-def _partials(silver: DataFrame) -> DataFrame:
+def gold_parts(silver: DataFrame) -> DataFrame:
+    """Counts, sums and extremes per device and day, from which :func:`gold_from_parts` makes the gold model."""
     return silver.groupBy(*GROUP_KEYS).agg(
         F.count("event_id").alias("total_readings"),
         F.sum(F.col("aqi").cast("bigint")).alias("_aqi_sum"),
@@ -72,9 +73,17 @@ def _finish(p: DataFrame, as_of: dt.datetime | None) -> DataFrame:
     return p.select(*cols)
 
 
+def gold_from_parts(parts: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The gold model from parts of separate batches, merged without their readings."""
+    merge = {"max": F.max, "min": F.min}
+    columns = [c for c in parts.columns if c not in GROUP_KEYS]
+    merged = parts.groupBy(*GROUP_KEYS).agg(*[merge.get(c[:3], F.try_sum)(c).alias(c) for c in columns])
+    return _finish(merged, as_of)
+
+
 def gold_daily_device(silver: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The twelve-column gold model: counts, AQI and temperature statistics and mean position."""
-    return _finish(_partials(silver), as_of)
+    return _finish(gold_parts(silver), as_of)
 
 
 def gold_reading_counts(silver: DataFrame) -> DataFrame:

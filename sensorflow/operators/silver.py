@@ -137,38 +137,14 @@ def latest_change_per_id(bronze_with_after: DataFrame) -> DataFrame:
     its own (a per-row tag, never one hot NULL key) and keeps its bronze
     fields, so the landed records are scanned and parsed once.
     """
-    payload = [
-        "op_type",
-        "cdc_timestamp_ms",
-        "kafka_ingest_timestamp_ms",
-        "after_device_id",
-        "after_latitude",
-        "after_longitude",
-        "after_aqi",
-        "after_temperature",
-        "after_event_timestamp_raw",
-        "device_id",
-        "latitude",
-        "longitude",
-        "aqi",
-        "temperature",
-        "event_timestamp_raw",
-    ]
-    solo = F.when(F.col("event_id").isNull(), F.monotonically_increasing_id())
-    latest = bronze_with_after.groupBy("event_id", solo.alias("_solo")).agg(
-        F.max(F.struct("kafka_offset", *payload)).alias("_l")
-    )
+    fields = ("device_id", "latitude", "longitude", "aqi", "temperature", "event_timestamp_raw")
     keyed = F.col("event_id").isNotNull()
-
-    def pick(name: str):
-        return F.when(keyed, F.col(f"_l.after_{name}")).otherwise(F.col(f"_l.{name}")).alias(name)
-
+    image = [F.when(keyed, F.col(f"after_{c}")).otherwise(F.col(c)).alias(c) for c in fields]
+    change = F.struct("kafka_offset", "op_type", "cdc_timestamp_ms", "kafka_ingest_timestamp_ms", *image)
+    solo = F.when(~keyed, F.monotonically_increasing_id())
+    latest = bronze_with_after.groupBy("event_id", solo.alias("_solo")).agg(F.max(change).alias("_l"))
     current = latest.select(
-        "event_id",
-        *[pick(c) for c in ("device_id", "latitude", "longitude", "aqi", "temperature", "event_timestamp_raw")],
-        F.col("_l.op_type").alias("op_type"),
-        F.col("_l.cdc_timestamp_ms").alias("cdc_timestamp_ms"),
-        F.col("_l.kafka_ingest_timestamp_ms").alias("kafka_ingest_timestamp_ms"),
+        "event_id", *[f"_l.{c}" for c in (*fields, "op_type", "cdc_timestamp_ms", "kafka_ingest_timestamp_ms")]
     )
     return current.filter(~keyed | not_delete_condition())
 

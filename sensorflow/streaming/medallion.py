@@ -1,11 +1,11 @@
 """Silver and gold kept fresh from landed records read as a stream.
 
 Each micro-batch becomes silver rows in its own ``batch_id`` folder (so a
-retry replaces them); gold is then recomputed for exactly the dates the batch
-touched, NULL date included, from all stored silver rows of those dates, and
-those gold partitions are overwritten.  No watermark drops a late record: a
-late reading just makes its date be recomputed, which keeps gold equal to a
-full rebuild.
+retry replaces them), and its counts, sums and extremes per device and day are
+stored beside them.  Gold is then made anew for exactly the dates the batch
+touched, NULL date included, by merging these parts, and those gold partitions
+are overwritten.  No reading of an earlier batch is read again.  No watermark
+drops a late record, which keeps gold equal to a full rebuild.
 
 A long-running stream leaves one silver folder per micro-batch.
 :func:`compact_stream_silver` folds all committed batch folders into one
@@ -29,6 +29,7 @@ from sensorflow.sources import layers as st
 from sensorflow.streaming.common import run
 
 SILVER_BATCHES = "silver_batches"
+GOLD_PARTS = "daily_device_parts"
 
 
 def _silver_root(root: str) -> str:
@@ -42,7 +43,7 @@ def _snapshot_root(root: str) -> str:
     return f"{root}/{st.CLEAN_NS}/{SILVER_SNAPSHOTS}"
 
 
-def _committed(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+def committed(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     """Numbers of the ``<prefix><n>`` sub-folders of ``folder`` that Spark committed (``_SUCCESS`` present)."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
@@ -60,7 +61,7 @@ def _committed(spark: SparkSession, folder: str, prefix: str) -> list[int]:
 def read_stream_silver(spark: SparkSession, root: str) -> DataFrame:
     """All stream silver rows: the newest committed snapshot plus the batch folders written after it."""
     schema = f"{st.SILVER_DDL}, batch_id bigint"
-    snapshots = _committed(spark, _snapshot_root(root), "through=")
+    snapshots = committed(spark, _snapshot_root(root), "through=")
     batches = spark.read.schema(schema).parquet(_silver_root(root))
     if not snapshots:
         return batches.select(*sv.SILVER_COLUMNS)
@@ -76,12 +77,12 @@ def compact_stream_silver(spark: SparkSession, root: str) -> int | None:
     Safe beside a running stream: batches written later than the chosen
     batch id stay in their folders and readers still see them.
     """
-    done = _committed(spark, _silver_root(root), "batch_id=")
+    done = committed(spark, _silver_root(root), "batch_id=")
     if not done:
         return None
     through = done[-1]
     schema = f"{st.SILVER_DDL}, batch_id bigint"
-    snapshots = _committed(spark, _snapshot_root(root), "through=")
+    snapshots = committed(spark, _snapshot_root(root), "through=")
     if snapshots:
         prior = spark.read.schema(st.SILVER_DDL).parquet(f"{_snapshot_root(root)}/through={snapshots[-1]}")
         later = spark.read.schema(schema).parquet(_silver_root(root)).filter(
@@ -109,8 +110,11 @@ def medallion_batch(spark: SparkSession, root: str, as_of: dt.datetime):
         keep = F.col("event_date").isin([F.lit(d) for d in days]) if days else F.lit(False)
         if None in touched:
             keep = keep | F.col("event_date").isNull()
-        stored = read_stream_silver(spark, root).filter(keep)
-        st.write_partitioned(gd.gold_daily_device(stored, as_of), st.gold_path(root), dynamic=True)
+        parts = gd.gold_parts(written)
+        parts_root = f"{root}/{st.ANALYTICS_NS}/{GOLD_PARTS}"
+        st.write_partitioned(parts, f"{parts_root}/batch_id={batch_id}")
+        stored = spark.read.schema(f"{parts._jdf.schema().toDDL()}, batch_id bigint").parquet(parts_root).filter(keep)
+        st.write_partitioned(gd.gold_from_parts(stored.select(parts.columns), as_of), st.gold_path(root), dynamic=True)
 
     return handle
 
