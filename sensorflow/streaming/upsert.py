@@ -3,11 +3,9 @@
 The stored state holds, per reading id, the change with the highest offset
 seen so far, deletes included as tombstones, so a replayed or out-of-order
 older record never overwrites a newer one and never brings a deleted id
-back.  Each merge is one shuffle on ``event_id``: the batch's latest change
-per id is combined with the stored state and the higher offset wins.  Plain
-Parquet has no ``MERGE``, so every merge writes a new state version next to
-the old one; a table format with ``MERGE INTO`` would rewrite only touched
-files.
+back.  A batch only appends its own latest change per id.  Readers take the one
+with the highest offset over all batches, in one shuffle on ``event_id``, and
+compaction now and then folds the batches into one, so that reads stay cheap.
 """
 
 from __future__ import annotations
@@ -20,6 +18,7 @@ from pyspark.sql import functions as F
 from sensorflow.operators import bronze as bz
 from sensorflow.operators import silver as sv
 from sensorflow.operators.silver import DEFAULT_AS_OF
+from sensorflow.streaming.medallion import committed
 
 STATE_FIELDS = (
     "kafka_offset",
@@ -46,14 +45,9 @@ def latest_changes(raw_batch: DataFrame) -> DataFrame:
     return b.select("event_id", *STATE_FIELDS)
 
 
-def merge_state(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """New state: per id, the stored row or an incoming change, whichever has the highest offset.
-
-    One aggregate over the union; partial aggregation collapses an id's
-    copies and updates on the map side before the shuffle on ``event_id``.
-    """
-    both = state.select("event_id", *STATE_FIELDS).unionByName(changes.select("event_id", *STATE_FIELDS))
-    best = both.groupBy("event_id").agg(F.max(F.struct(*STATE_FIELDS)).alias("_c"))
+def latest_per_id(changes: DataFrame) -> DataFrame:
+    """Per id the change with the highest offset; copies and updates collapse before the shuffle."""
+    best = changes.groupBy("event_id").agg(F.max(F.struct(*STATE_FIELDS)).alias("_c"))
     return best.select("event_id", "_c.*")
 
 
@@ -75,43 +69,45 @@ def current_rows(state: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFr
 
 
 class CurrentStateTable:
-    """A versioned current-state table under ``root``: one ``v=<n>`` folder per merge.
+    """A current-state table under ``root``: a ``batch=<n>`` folder per merge and a ``base=<n>`` folder per compaction.
 
-    A version counts once Spark has committed it (its ``_SUCCESS`` marker is
-    there); readers take the highest committed version, so a merge that dies
-    half-way leaves the previous state in force.
+    A folder counts once Spark has committed it (its ``_SUCCESS`` marker is
+    there), so a merge that dies half-way leaves the previous state in force.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], STATE_DDL)
+        return self.spark.read.schema(STATE_DDL).parquet(*(f"{self.root}/{folder}" for folder in folders))
+
+    def _folders(self) -> tuple[int, list[str]]:
+        """The last committed batch, and the folders that make up the state: the newest base and the batches after it."""
+        base = max(committed(self.spark, self.root, "base="), default=0)
+        later = [n for n in committed(self.spark, self.root, "batch=") if n > base]
+        return max(later, default=base), [*([f"base={base}"] if base else []), *(f"batch={n}" for n in later)]
 
     def version(self) -> int:
-        fs, path = self._fs()
-        if not fs.exists(path):
-            return 0
-        committed = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-                committed.append(int(name[2:]))
-        return max(committed, default=0)
+        """The number of the last committed batch."""
+        return self._folders()[0]
 
     def state(self) -> DataFrame:
-        v = self.version()
-        if v == 0:
-            return self.spark.createDataFrame([], STATE_DDL)
-        return self.spark.read.schema(STATE_DDL).parquet(f"{self.root}/v={v:08d}")
+        """Per id the change with the highest offset, deletes included."""
+        return latest_per_id(self._read(self._folders()[1]))
 
     def apply(self, raw_batch: DataFrame) -> None:
-        """Merges one batch of landed change records and commits it as the next version."""
-        v = self.version() + 1
-        merge_state(self.state(), latest_changes(raw_batch)).write.mode("overwrite").parquet(f"{self.root}/v={v:08d}")
+        """Appends the latest changes of one batch of landed records."""
+        last, _ = self._folders()
+        latest_per_id(latest_changes(raw_batch)).write.mode("overwrite").parquet(f"{self.root}/batch={last + 1}")
+
+    def compact(self) -> None:
+        """Folds all batches so far into a new base."""
+        last, folders = self._folders()
+        if len(folders) > 1:
+            latest_per_id(self._read(folders)).write.mode("overwrite").parquet(f"{self.root}/base={last}")
 
     def rows(self, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
         return current_rows(self.state(), as_of)
