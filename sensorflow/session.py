@@ -7,6 +7,7 @@ without that setting gets a private temporary folder, as in tests.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -57,7 +58,7 @@ def arrow_filesystem(root: str):
     if root.startswith("file:"):
         return fs.LocalFileSystem(), root[len("file:"):]
     if "://" in root:
-        return fs.FileSystem.from_uri(root)
+        return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", root))
     return fs.LocalFileSystem(), root
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from sensorflow.session import arrow_filesystem, ship_package
 
 MAX_RECORDS_PER_FILE = 1000
+BLOCK_OFFSETS = 100 * MAX_RECORDS_PER_FILE
 FOLDER_COLUMNS = ("year", "month", "day", "hour")
 MANIFEST_SCHEMA = "file string, records long"
 
@@ -95,7 +96,9 @@ def write_hourly_archive(
     ship_package(messages.sparkSession)
     laid = hourly_layout(messages, time_col)
     keys = ["topic", "partition", *FOLDER_COLUMNS]
-    ordered = laid.repartition(*keys).sortWithinPartitions(*keys, "offset")
+    # Blocks of offsets spread a busy hour of one partition over several tasks.
+    block = F.floor(F.col("offset") / F.lit(BLOCK_OFFSETS))
+    ordered = laid.repartition(*keys, block).sortWithinPartitions(*keys, "offset")
     manifest = ordered.mapInArrow(_writer(root, max_records), MANIFEST_SCHEMA)
     return manifest
 
