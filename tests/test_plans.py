@@ -6,7 +6,10 @@ import os
 
 import pytest
 
+from sensorflow.operators import bronze as bz
+from sensorflow.operators import silver as sv
 from sensorflow.plans import dashboard, export, layers
+from sensorflow.sources.tables import RAW_EVENTS, read_table
 
 
 def _plan(df) -> str:
@@ -18,8 +21,8 @@ def test_layers_have_no_python_and_partial_aggregation(spark, data_root):
     plan = _plan(layers.gold_from_raw(spark, folder))
     assert "Python" not in plan
     assert plan.count("HashAggregate") >= 2  # partial and final
-    silver = _plan(layers.silver_events_log(spark, folder))
-    assert "hashpartitioning" not in silver  # the change log is a map-only stage
+    silver = _plan(sv.silver_events_log(bz.bronze_events(read_table(spark, folder, RAW_EVENTS))))
+    assert "Exchange" not in silver and "Python" not in silver  # the change log is a map-only stage
 
 
 def test_dashboard_time_filter_reaches_the_scan(spark, data_root):
