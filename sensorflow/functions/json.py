@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 # The parser ignores what follows a complete value.  In an array, the element after the text shows that nothing does.
 _END = "end of text"
-NUMBER_PATTERN = "^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$"
+# What the casts would take for a number besides numbers, such as true, NaN or 1.5d, has other characters.
+NUMBER_CHARACTERS = "-+. 0123456789eE"
 
 
 def parse_json_text(text: Column) -> Column:
@@ -35,8 +36,8 @@ def parse_json_sql(text: str) -> str:
 
 
 def _number(variant: Column, path: str, kind: str) -> Column:
-    text = F.try_variant_get(variant, path, "string")
-    return F.when(text.rlike(NUMBER_PATTERN) & ~text.contains("\n"), F.try_variant_get(variant, path, kind))
+    others = F.translate(F.try_variant_get(variant, path, "string"), NUMBER_CHARACTERS, "")
+    return F.when(others == "", F.try_variant_get(variant, path, kind))
 
 
 def json_long(variant: Column, path: str) -> Column:
@@ -62,8 +63,8 @@ def json_string(variant: Column, path: str) -> Column:
 
 # The same reads as Spark SQL text, for views defined in the catalog.
 _NUMBER_SQL = (
-    f"CASE WHEN try_variant_get({{v}}, '{{p}}', 'string') RLIKE '{NUMBER_PATTERN}'"
-    " AND NOT contains(try_variant_get({v}, '{p}', 'string'), '\\n') THEN try_variant_get({v}, '{p}', '{kind}') END"
+    f"CASE WHEN translate(try_variant_get({{v}}, '{{p}}', 'string'), '{NUMBER_CHARACTERS}', '') = ''"
+    " THEN try_variant_get({v}, '{p}', '{kind}') END"
 )
 _TEXT_SQL = (
     "CASE WHEN schema_of_variant(try_variant_get({v}, '{p}', 'variant')) = 'STRING' THEN try_variant_get({v}, '{p}', 'string') END"
