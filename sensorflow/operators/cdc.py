@@ -29,11 +29,11 @@ def export_rows(snapshot_rows: DataFrame, snapshot: int) -> DataFrame:
     return snapshot_rows.filter(F.col("snapshot") == F.lit(snapshot)).select("id", *IMAGE_COLUMNS)
 
 
-def cdc_snapshot(rows: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """An ``r`` change record per existing row, as capture emits on first start."""
+def cdc_snapshot(rows: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, op: str = SNAPSHOT_OP) -> DataFrame:
+    """An ``r`` change record per existing row, as capture emits on first start; with ``INSERT_OP`` one per new row."""
     return rows.select(
         "id",
-        F.lit(SNAPSHOT_OP).alias("op"),
+        F.lit(op).alias("op"),
         F.lit(as_of_millis(as_of)).cast("bigint").alias("ts_ms"),
         F.lit(None).cast("bigint").alias("before_id"),
         *IMAGE_COLUMNS,

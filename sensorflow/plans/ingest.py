@@ -13,7 +13,7 @@ from sensorflow.plans import duckdb_sql as q
 from sensorflow.session import checkpointed, new_run_dir, use_utc
 from sensorflow.sources import archive
 from sensorflow.sources.tables import READING_MESSAGES, read_table
-from sensorflow.sources.warehouse import append_to_existing, create_readings_table
+from sensorflow.sources.warehouse import append_to_existing, create_readings_table, last_id
 
 AS_OF_SQL = "TIMESTAMP '2026-03-31 00:00:00'"
 
@@ -52,7 +52,7 @@ SELECT partition, "offset", broker_time, key_text, payload,
        v IS NULL AS corrupt
 FROM typed"""
 
-_VALIDATED = f"""{_DECODED},
+VALIDATED_CTE = f"""{_DECODED},
 validated AS (
     SELECT *, {q.parse_time("json_extract_string(v, '$.timestamp')")} AS ts_parsed,
         CASE WHEN v IS NULL THEN 'not_json'
@@ -68,7 +68,7 @@ validated AS (
         END AS reject_reason
     FROM typed)"""
 
-_TYPED_ROW = f"""json_extract_string(v, '$.device_id') AS device_id, {q.jdouble('v', '$.latitude')} AS latitude,
+TYPED_ROW = f"""json_extract_string(v, '$.device_id') AS device_id, {q.jdouble('v', '$.latitude')} AS latitude,
        {q.jdouble('v', '$.longitude')} AS longitude, try_cast(json_extract_string(v, '$.aqi') AS INTEGER) AS aqi,
        try_cast(round(try_cast(json_extract_string(v, '$.temperature') AS DECIMAL(38,18)), 2) AS DECIMAL(5,2)) AS temperature,
        CASE WHEN k_ts IS NULL THEN {AS_OF_SQL} WHEN k_ts = 'NULL' THEN NULL ELSE ts_parsed END AS timestamp"""
@@ -79,8 +79,8 @@ def ingest_contract(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAU
     return ig.ingest_contract(_messages(spark, folder), as_of)
 
 
-INGEST_CONTRACT_SQL = f"""WITH {_VALIDATED},
-typed_rows AS (SELECT partition, "offset", reject_reason, {_TYPED_ROW} FROM validated)
+INGEST_CONTRACT_SQL = f"""WITH {VALIDATED_CTE},
+typed_rows AS (SELECT partition, "offset", reject_reason, {TYPED_ROW} FROM validated)
 SELECT partition, "offset",
        CASE WHEN reject_reason IS NULL THEN device_id END AS device_id,
        CASE WHEN reject_reason IS NULL THEN latitude END AS latitude,
@@ -100,7 +100,7 @@ def ingest_rejects(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAUL
     return spark.read.parquet(path)
 
 
-INGEST_REJECTS_SQL = f"""WITH {_VALIDATED}
+INGEST_REJECTS_SQL = f"""WITH {VALIDATED_CTE}
 SELECT partition, "offset", broker_time, reject_reason, payload FROM validated WHERE reject_reason IS NOT NULL"""
 
 
@@ -110,32 +110,41 @@ def ingest_assign_ids(spark: SparkSession, folder: str, start: int = 1) -> DataF
     return numbered.select("partition", "offset", "id")
 
 
-INGEST_ASSIGN_IDS_SQL = f"""WITH {_VALIDATED}
+INGEST_ASSIGN_IDS_SQL = f"""WITH {VALIDATED_CTE}
 SELECT partition, "offset", row_number() OVER (ORDER BY partition, "offset") AS id FROM validated WHERE reject_reason IS NULL"""
 
 
+def append_readings(
+    spark: SparkSession, messages: DataFrame, table: str, quarantine: str, as_of: dt.datetime = DEFAULT_AS_OF, start: int | None = None
+) -> None:
+    """Appends the accepted messages to the existing readings table at ``table``, and the rejected ones to ``quarantine``.
+
+    Ids go on from ``start``, or from the table's last id.  Each message is validated once; both sinks read the
+    checkpointed verdicts.
+    """
+    validated = checkpointed(ig.validate_messages(messages, as_of))
+    first = last_id(spark, table) + 1 if start is None else start
+    append_to_existing(spark, ig.ingest_assign_ids(ig.contract_rows(validated), first).select("id", *ig.READING_COLUMNS), table)
+    ig.reject_rows(validated).write.mode("append").parquet(quarantine)
+
+
 def ingest_readings(
-    spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF, start: int = 1, table: str | None = None
+    spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF, start: int | None = None, table: str | None = None
 ) -> DataFrame:
     """The whole ingest: accepted readings appended to an existing readings table, rejects quarantined.
 
-    ``table`` is the standing table's path and ``start`` its next free id; without it an empty table is set up first.
+    ``table`` is the standing table's path; without it an empty table is set up first.
     """
-    messages = _messages(spark, folder)
     root = new_run_dir(spark, "operational")
     if table is None:
         table = f"{root}/iot_events"
         create_readings_table(spark, table)
-    # Validate each message once; both sinks read the checkpointed verdicts.
-    validated = checkpointed(ig.validate_messages(messages, as_of))
-    numbered = ig.ingest_assign_ids(ig.contract_rows(validated), start).select("id", *ig.READING_COLUMNS)
-    append_to_existing(spark, numbered, table)
-    ig.reject_rows(validated).write.mode("append").parquet(f"{root}/quarantine")
+    append_readings(spark, _messages(spark, folder), table, f"{root}/quarantine", as_of, start)
     return spark.read.parquet(table)
 
 
-INGEST_READINGS_SQL = f"""WITH {_VALIDATED}
-SELECT row_number() OVER (ORDER BY partition, "offset") AS id, {_TYPED_ROW}
+INGEST_READINGS_SQL = f"""WITH {VALIDATED_CTE}
+SELECT row_number() OVER (ORDER BY partition, "offset") AS id, {TYPED_ROW}
 FROM validated WHERE reject_reason IS NULL"""
 
 
@@ -144,7 +153,7 @@ def ingest_reject_summary(spark: SparkSession, folder: str, as_of: dt.datetime =
     return ig.ingest_reject_summary(_messages(spark, folder), as_of)
 
 
-INGEST_REJECT_SUMMARY_SQL = f"""WITH {_VALIDATED},
+INGEST_REJECT_SUMMARY_SQL = f"""WITH {VALIDATED_CTE},
 d AS (SELECT CAST(broker_time AS DATE) AS day, reject_reason FROM validated)
 SELECT day, reject_reason, count(*) AS rejects,
        CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM d d2 WHERE d2.day IS NOT DISTINCT FROM d.day) AS share
@@ -183,7 +192,7 @@ def reject_rate_by_device(spark: SparkSession, folder: str, as_of: dt.datetime =
     return ig.reject_rate_by_key(_messages(spark, folder), as_of)
 
 
-REJECT_RATE_BY_DEVICE_SQL = f"""WITH {_VALIDATED}
+REJECT_RATE_BY_DEVICE_SQL = f"""WITH {VALIDATED_CTE}
 SELECT key_text AS device_key, count(*) AS messages, count(*) FILTER (WHERE reject_reason IS NULL) AS accepted,
        count(*) FILTER (WHERE reject_reason IS NOT NULL) AS rejected,
        CAST(count(*) FILTER (WHERE reject_reason IS NOT NULL) AS DOUBLE) / count(*) AS reject_share
@@ -202,12 +211,9 @@ def restore_from_archive(spark: SparkSession, folder: str, as_of: dt.datetime =
         F.lit(None).cast("binary").alias("key"),
         F.col("payload").cast("binary").alias("value"),
     )
-    validated = checkpointed(ig.validate_messages(archived, as_of))
-    numbered = ig.ingest_assign_ids(ig.contract_rows(validated)).select("id", *ig.READING_COLUMNS)
-    append_to_existing(spark, numbered, f"{root}/iot_events")
-    ig.reject_rows(validated).write.parquet(f"{root}/quarantine")
+    append_readings(spark, archived, f"{root}/iot_events", f"{root}/quarantine", as_of)
     return spark.read.parquet(f"{root}/iot_events").drop("id")
 
 
-RESTORE_FROM_ARCHIVE_SQL = f"""WITH {_VALIDATED}
-SELECT {_TYPED_ROW} FROM validated WHERE reject_reason IS NULL"""
+RESTORE_FROM_ARCHIVE_SQL = f"""WITH {VALIDATED_CTE}
+SELECT {TYPED_ROW} FROM validated WHERE reject_reason IS NULL"""

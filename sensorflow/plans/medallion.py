@@ -50,11 +50,16 @@ def materialize(
     return st.read_gold(spark, st.gold_path(root))
 
 
-def materialize_layers(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF, mode: str = "log") -> DataFrame:
-    """Full rebuild of the layers from the landed change records; returns the gold table read back."""
+def materialize_layers(
+    spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF, mode: str = "log", root: str | None = None
+) -> DataFrame:
+    """Full rebuild of the layers from the landed change records; returns the gold table read back.
+
+    ``root`` is the folder of standing layers; without it they are built in a fresh one.
+    """
     use_utc(spark)
     raw = read_table(spark, folder, RAW_EVENTS)
-    return materialize(spark, raw, new_run_dir(spark, "layers"), as_of, mode, table_path(folder, RAW_EVENTS))
+    return materialize(spark, raw, root or new_run_dir(spark, "layers"), as_of, mode, table_path(folder, RAW_EVENTS))
 
 
 MATERIALIZE_LAYERS_SQL = GOLD_FROM_RAW_SQL

@@ -9,6 +9,7 @@ same against a database table over JDBC.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorflow.session import path_exists
 
@@ -29,6 +30,13 @@ def append_to_existing(spark: SparkSession, rows: DataFrame, path: str) -> None:
     rows.select("id", "device_id", "latitude", "longitude", "aqi", "temperature", "timestamp").write.mode("append").parquet(path)
 
 
+def last_id(spark: SparkSession, path: str) -> int:
+    """The highest id of an existing table, or 0 if it is empty."""
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"readings table {path} does not exist; create it first")
+    return spark.read.parquet(path).agg(F.max("id")).first()[0] or 0
+
+
 def append_jdbc(rows: DataFrame, url: str, table: str, properties: dict | None = None, writers: int = 2) -> None:
     """Plain inserts into an existing database table with ``writers`` parallel connections."""
     spark = rows.sparkSession
