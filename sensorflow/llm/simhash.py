@@ -4,11 +4,11 @@
 in runs of three, repeats included.  Each run is hashed with XXH64.  A bit of the fingerprint is set if it is
 set in over half of the hashes.
 
-**Search.**  If two fingerprints differ in at most three bits, one of their halves differs in at most one.
+**Search.**  If two fingerprints differ in at most three bits, one of their halves differs in at most one, the margin.
 So each half has a vantage-point tree: a node holds a vantage point and a radius, and sends the halves
 within the radius to its inner shard and the others to its outer shard.  By the triangle inequality only
-halves exactly on the radius can have a partner at one bit's distance in the outer shard, so these boundary
-points are also sent there.  Every close pair then meets in a shard.  Shards are compared in numpy, block
+halves on the radius, or inside it by less than the margin, can have a partner in the outer shard, so these
+boundary points are also sent there.  Every close pair then meets in a shard.  Shards are compared in numpy, block
 against block, and report links that connect all they found, not all pairs.  The trees are fitted to a
 bounded sample of fingerprints; it decides how even the shards are, not what is found.
 
@@ -74,8 +74,11 @@ class Node(NamedTuple):
     outer: Node | None = None
 
 
-def build_tree(halves: np.ndarray, weight: float, shard_rows: int = SHARD_ROWS) -> Node:
-    """A tree over 32-bit halves, each standing for ``weight`` rows, split until shards hold about ``shard_rows``."""
+def build_tree(halves: np.ndarray, weight: float, shard_rows: int, margin: int) -> Node:
+    """A tree over 32-bit halves, each standing for ``weight`` rows, split until shards hold about ``shard_rows``.
+
+    Halves up to ``margin`` bits apart are to meet in a shard.
+    """
     rng, shards = np.random.default_rng(SEED), iter(range(1 << 62))
 
     def grow(points: np.ndarray) -> Node:
@@ -84,8 +87,8 @@ def build_tree(halves: np.ndarray, weight: float, shard_rows: int = SHARD_ROWS)
         best = None
         for vantage in rng.choice(points, 8):
             at = np.bincount(np.bitwise_count(points ^ vantage), minlength=34).cumsum()
-            # Comparisons that remain if halves up to each radius go in, and those from it on go out.
-            inner, outer = at[:-1], len(points) - np.concatenate([[0], at[:-2]])
+            # Comparisons that remain if halves up to each radius go in, and those beyond it, with the margin, go out.
+            inner, outer = at[:33], len(points) - np.concatenate([np.zeros(margin, np.int64), at])[:33]
             cost = inner.astype(float) ** 2 + outer.astype(float) ** 2
             radius = int(cost.argmin())
             if best is None or cost[radius] < best[0]:
@@ -93,13 +96,13 @@ def build_tree(halves: np.ndarray, weight: float, shard_rows: int = SHARD_ROWS)
         cost, vantage, radius = best
         if cost > 0.9 * float(len(points)) ** 2:
             return Node(next(shards))
-        distance = np.bitwise_count(points ^ np.uint32(vantage))
-        return Node(-1, vantage, radius, grow(points[distance <= radius]), grow(points[distance >= radius]))
+        distance = np.bitwise_count(points ^ np.uint32(vantage)).astype(int)
+        return Node(-1, vantage, radius, grow(points[distance <= radius]), grow(points[distance + margin > radius]))
 
     return grow(halves)
 
 
-def shards_of(tree: Node, halves: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def shards_of(tree: Node, halves: np.ndarray, margin: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard that gets any of the halves, with their positions."""
     todo = [(tree, np.arange(len(halves)))]
     while todo:
@@ -107,8 +110,8 @@ def shards_of(tree: Node, halves: np.ndarray) -> Iterator[tuple[int, np.ndarray]
         if node.inner is None:
             yield node.shard, at
             continue
-        distance = np.bitwise_count(halves[at] ^ np.uint32(node.vantage))
-        todo += [(n, a) for n, a in ((node.inner, at[distance <= node.radius]), (node.outer, at[distance >= node.radius])) if len(a)]
+        distance = np.bitwise_count(halves[at] ^ np.uint32(node.vantage)).astype(int)
+        todo += [(n, a) for n, a in ((node.inner, at[distance <= node.radius]), (node.outer, at[distance + margin > node.radius])) if len(a)]
 
 
 def _half(fps: np.ndarray, k: int) -> np.ndarray:
@@ -133,20 +136,20 @@ def _links(fps: np.ndarray, nodes: np.ndarray, max_bits: int) -> tuple[np.ndarra
     return nodes[a], nodes[b]
 
 
-def near_links(prints: DataFrame, max_bits: int = MAX_BITS, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def near_links(prints: DataFrame, max_bits: int = MAX_BITS, sample_rows: int = SAMPLE_ROWS, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Links (``a``, ``b``) that connect all distinct fingerprints ``fp`` of ``prints`` within ``max_bits``, named by ``node``."""
     spark = prints.sparkSession
     ship_package(spark)
     rows = prints.count()
     sample = prints.select("fp").sample(min(1.0, sample_rows / max(1, rows)), seed=SEED).toPandas()["fp"].to_numpy(np.int64)
-    trees = [build_tree(_half(sample, k), rows / max(1, len(sample))) for k in (0, 1)]
+    trees = [build_tree(_half(sample, k), rows / max(1, len(sample)), shard_rows, max_bits // 2) for k in (0, 1)]
     trees = spark.sparkContext.broadcast(trees)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             fps = batch["fp"].to_numpy()
             for k, tree in enumerate(trees.value):
-                for shard, at in shards_of(tree, _half(fps, k)):
+                for shard, at in shards_of(tree, _half(fps, k), max_bits // 2):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(at), 2 * shard + k)), batch["fp"].take(pa.array(at)), batch["node"].take(pa.array(at))],
                         ["shard", "fp", "node"],

@@ -66,21 +66,21 @@ def test_near_copies_match_brute_force(spark):
     assert simhash.near_duplicates(documents(spark, [])).count() == 0
 
 
-def test_trees_lose_no_close_pair(spark, monkeypatch):
+@pytest.mark.parametrize("bits", [1, 3, 6])
+def test_trees_lose_no_close_pair(spark, monkeypatch, bits):
     rng = random.Random(3)
     prints = [rng.getrandbits(64) for _ in range(150)]
-    for base in prints[:60]:  # chains of neighbours at one to three bits, and one dense group
+    for base in prints[:60]:  # chains of neighbours at one bit or more, and one dense group
         for _ in range(4):
-            base ^= sum(1 << b for b in rng.sample(range(64), rng.randint(1, 3)))
+            base ^= sum(1 << b for b in rng.sample(range(64), rng.randint(1, bits)))
             prints.append(base)
     prints += [prints[0] ^ 1 << b for b in range(64)]
     prints = list(dict.fromkeys(prints))
     monkeypatch.setattr(simhash, "BLOCK_ROWS", 64)
-    monkeypatch.setattr(simhash.build_tree, "__defaults__", (32,))
     rows = [(int(np.uint64(p).astype(np.int64)), k) for k, p in enumerate(prints)]
-    links = simhash.near_links(spark.createDataFrame(rows, "fp long, node long"))
+    links = simhash.near_links(spark.createDataFrame(rows, "fp long, node long"), bits, shard_rows=32)
     found = {r.node: r.component for r in connected_components(links).collect()}
-    assert {k: found.get(k, k) for k in range(len(prints))} == _components(range(len(prints)), prints)
+    assert {k: found.get(k, k) for k in range(len(prints))} == _components(range(len(prints)), prints, bits)
 
 
 def test_components_of_a_long_chain(spark):
