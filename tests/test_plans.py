@@ -7,9 +7,10 @@ import os
 import pytest
 
 from sensorflow.operators import bronze as bz
+from sensorflow.operators import ingest as ig
 from sensorflow.operators import silver as sv
 from sensorflow.plans import dashboard, export, layers
-from sensorflow.sources.tables import RAW_EVENTS, read_table
+from sensorflow.sources.tables import RAW_EVENTS, READING_MESSAGES, read_table
 
 
 def _plan(df) -> str:
@@ -25,6 +26,16 @@ def test_layers_have_no_python_and_partial_aggregation(spark, data_root):
     assert "Exchange" not in silver and "Python" not in silver  # the change log is a map-only stage
 
 
+def test_written_rows_are_shuffled_at_most_once(spark, data_root):
+    """Jobs that write return a scan of what they wrote, so the plans of the written rows are checked here."""
+    folder = os.path.join(data_root, "sf0.01")
+    messages = read_table(spark, folder, READING_MESSAGES)
+    validated = _plan(ig.validate_messages(messages))
+    assert "Exchange" not in validated and "Python" not in validated
+    current = _plan(sv.silver_current_state(bz.bronze_events(read_table(spark, folder, RAW_EVENTS), with_after_image=True)))
+    assert current.count("Exchange") == 1 and "Python" not in current
+
+
 def test_dashboard_time_filter_reaches_the_scan(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     df = dashboard.kpi_event_count(spark, folder)
