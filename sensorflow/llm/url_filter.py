@@ -5,8 +5,8 @@
 **Templates.**  The URLs that rules cover are labelled examples.  Per host, paths are cut at slashes into a tree.
 Segments that vary (they hold digits, or are rare at their place) become a wildcard.  Sibling branches whose shares of blocked
 examples do not differ significantly are merged.  A template is rejected if its share of blocked examples is high,
-after smoothing by the share of all URLs: a template with few examples stays near that share.  All of it is joins and
-aggregates in Spark; a busy host is counted in every task before its counts meet.
+after smoothing towards one half: a template with few examples, or none, is not rejected, whatever is blocked on other
+hosts.  All of it is joins and aggregates in Spark; a busy host is counted in every task before its counts meet.
 
 Defined results: a URL that is NULL or has no ``://`` has an empty host and path and is allowed.  Rows that repeat a
 ``page_id`` are judged alike.  Other columns are neither read nor returned.
@@ -28,7 +28,7 @@ LEVELS = 3
 CONSTANT_SHARE = 0.02
 # Branches whose blocked shares are less than this many standard errors apart are alike.
 ALIKE_ERRORS = 2.0
-PRIOR_WEIGHT = 10.0
+PRIOR_SHARE, PRIOR_WEIGHT = 0.5, 10.0
 REJECT_SHARE = 0.8
 
 
@@ -109,9 +109,7 @@ def judge_urls(pages: DataFrame) -> DataFrame:
     host, path = url_parts(F.col("url"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
     ruled = parts.select("*", matching_rule(F.col("host"), F.col("path")).alias("found")).select("page_id", "host", "path", "found.*")
-    total = ruled.agg(F.count("verdict").alias("examples"), F.count_if(F.col("verdict") == BLOCK).alias("rejected")).first()
-    usual = total["rejected"] / max(1, total["examples"])
-    purity = (F.col("rejected") + PRIOR_WEIGHT * usual) / (F.col("examples") + PRIOR_WEIGHT)
+    purity = (F.col("rejected") + PRIOR_WEIGHT * PRIOR_SHARE) / (F.col("examples") + PRIOR_WEIGHT)
     learned = F.when(purity >= REJECT_SHARE, BLOCK).otherwise(ALLOW)
     return ruled.join(path_templates(ruled), ["host", "path"]).select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", learned).alias("verdict"), "template", purity.alias("blocked_share")

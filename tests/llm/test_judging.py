@@ -42,6 +42,13 @@ def test_rules_and_templates_judge_urls(spark):
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_a_blocked_host_with_most_examples_blocks_no_other_host(spark):
+    urls = [f"http://example.com/en/{k}" for k in range(90)] + [f"http://clean{k % 3}.org/en/{k}" for k in range(9)] + ["http://example.com.org/x"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages).collect()}
+    assert got == {k: "block" if k < 90 else "allow" for k in range(100)}
+
+
 def test_templates_spread_labels_to_like_paths(spark):
     # Pages below /shop/ are blocked wherever they are labelled; /news/ pages are allowed.
     rows = [("h", f"/{kind}/{k}", None if k % 5 == 0 else verdict) for kind, verdict in (("shop", "block"), ("news", "allow")) for k in range(100)]
