@@ -5,8 +5,9 @@ log-probabilities form one small matrix (buckets x languages), which is broadcas
 sum of the matrix rows its n-grams fall into, done in numpy, so no text is ever cut short.
 
 Defined results: a text that is NULL or has no letter is ``und`` with score 0.  With no labelled text to
-learn from, every text is ``und``.  Ties go to the language that sorts first.  Other columns are kept as
-they are by ``keep_identified`` and never read.
+learn from, every text is ``und``; ``keep_identified`` then keeps each that has a letter.  The label ``und`` is no
+language to learn.  Ties go to the language that sorts first.  Other columns are kept as they are by
+``keep_identified`` and never read.
 """
 
 from __future__ import annotations
@@ -31,6 +32,10 @@ _BLOCK = 1 << 18
 _LETTER = re.compile(r"[^\W\d_]")
 
 
+def has_letter(text: str | None) -> bool:
+    return text is not None and _LETTER.search(text) is not None
+
+
 def gram_buckets(text: str) -> Iterator[np.ndarray]:
     """Buckets of the text's character n-grams, case folded, in blocks of bounded size."""
     text = text.lower()
@@ -66,7 +71,7 @@ class Model:
         self.log_probability = np.log(smoothed / smoothed.sum(axis=0)).astype(np.float32)
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not self.langs or text is None or not _LETTER.search(text):
+        if not self.langs or not has_letter(text):
             return UNKNOWN, 0.0
         total = np.zeros(len(self.langs))
         for buckets in gram_buckets(text):
@@ -78,7 +83,7 @@ class Model:
 def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Model:
     """Learns from ``text`` and ``lang`` of about ``rows`` labelled documents, drawn at random (with a fixed seed)."""
     ship_package(labelled.sparkSession)
-    labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
+    labelled = labelled.select("text", "lang").where((F.col("lang") != UNKNOWN) & F.col("text").isNotNull())
     share = min(1.0, rows / max(1, labelled.select("lang").count()))
     grams = labelled.sample(share, seed=7).mapInArrow(_count_grams, "lang string, bucket long, n long")
     found = grams.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
@@ -113,6 +118,13 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose text is in an identifiable language."""
+    """The documents, with all their columns, whose text is in an identifiable language; if none could be learned, all with a letter."""
     model = train(docs.where(~is_held_out(F.col("doc_id"))))
-    return docs.where(language_of(model, docs)["lang_pred"] != UNKNOWN)
+    if model.langs:
+        return docs.where(language_of(model, docs)["lang_pred"] != UNKNOWN)
+
+    @F.pandas_udf("boolean")
+    def readable(texts: pd.Series) -> pd.Series:
+        return pd.Series([has_letter(text) for text in texts], dtype=bool)
+
+    return docs.where(readable(docs["text"]))

@@ -20,3 +20,10 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, tmp_path):
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert sorted(r.doc_id for r in packed.collect()) == [0, 5, 6]
     assert {r.sequence_id for r in packed.collect()} == {packed.first().sequence_id}
+
+
+def test_documents_stay_if_no_language_can_be_learned(spark):
+    texts = ["plain words", "des mots", None, "12 !?", ""]
+    for label in (None, "und"):
+        docs = spark.createDataFrame([(k, text, label) for k, text in enumerate(texts)], "doc_id long, text string, lang string")
+        assert sorted(r.doc_id for r in corpus_pipeline.identified(spark, docs, "").collect()) == [0, 1]
