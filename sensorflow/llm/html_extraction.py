@@ -1,7 +1,7 @@
 """Main text of web pages, by templates deduced from pages of the same host.
 
-**Template.**  A token is an element at its place: its name and classes, below the elements around it.  Its occurrence
-vector says how often it stands on each page of the host.  Tokens that share a vector form an equivalence class: what a
+**Template.**  A token is an element at its place: its name and classes, below the elements around it.  Numbers in names
+count as equal, and ids of articles are left out, as they tell pages apart and not places.  Its occurrence vector says how often it stands on each page of the host.  Tokens that share a vector form an equivalence class: what a
 template prints together.  A class is valid if it is on most pages of the host and nests in another valid
 class.  The valid classes make up the host's template, and the text between their tokens fills its slots.
 
@@ -51,7 +51,7 @@ NEARLY_ALL_TEXT = 0.9
 BROADCAST_HOSTS = 200_000
 
 _MARKUP = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^<>"'])*+)>)""", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _SPACE = re.compile(r"[\x20\x09-\x0D]+")
 
 
@@ -70,7 +70,8 @@ ROOT = Token(0, 0, "", False)
 def _token(parent: Token, element: str, attributes: str) -> Token:
     import xxhash
 
-    names = " ".join(sorted(x.strip("\"'").lower() for x in _NAMES.findall(attributes)))
+    found = (value.strip("\"'").lower() for kind, value in _NAMES.findall(attributes) if element not in MAIN_ELEMENTS or kind.lower() != "id")
+    names = re.sub(r"\d+", "0", " ".join(sorted(found)))
     words = set(re.findall(r"[a-z]+", names)) if element not in (*MAIN_ELEMENTS, "html", "body") else set()
     out = element in BOILERPLATE_ELEMENTS or (element == "header" and parent.element not in MAIN_ELEMENTS) or words & BOILERPLATE_WORDS
     key = xxhash.xxh64_intdigest(f"{parent.key} {element} {names}") >> 1
@@ -133,7 +134,10 @@ def _page_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes = dict.fromkeys((t.key for t in counts), 0)
             for token, text in runs:
                 if token is not ROOT and not token.boilerplate:
-                    sizes[token.key] += len(text)
+                    sizes[token.key] += len(text.strip())
+            for token in reversed(counts):  # what an element holds counts towards it, also below elements of this page alone
+                if token.parent in sizes and not token.boilerplate:
+                    sizes[token.parent] += sizes[token.key]
             rows += [(host, t.key, t.parent, t.element, page, n, sizes[t.key]) for t, n in counts.items() if not t.boilerplate]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 7, _TOKEN.types)], _TOKEN.names)
 
@@ -153,10 +157,6 @@ def _main_slot(key: tuple, tokens: pd.DataFrame) -> pd.DataFrame:
         nested += below
         todo += below
     total = tokens["size"].to_dict()
-    for token in reversed(nested):
-        parent = tokens.at[token, "parent"]
-        if parent in total:
-            total[parent] += total[token]
     for element in MAIN_ELEMENTS:
         named = [t for t in nested if tokens.at[t, "element"] == element]
         if named:

@@ -76,6 +76,23 @@ def test_main_text_of_pages(spark):
     assert html_extraction.extract_main_text(pages.limit(0)).count() == 0
 
 
+def texts_of(spark, pages):
+    rows = [(k, f"http://host.org/{k}", html) for k, html in enumerate(pages)]
+    found = html_extraction.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text for r in found.orderBy("page_id").collect()]
+
+
+# Stories whose words differ from page to page, made up for the tests.
+STORIES = [" ".join(f"{word}{k}" for word in "rain fell on the hills and the river rose over its banks by noon".split()) for k in range(6)]
+ABOUT = "<div class=about>We have written about the weather of the valley since the spring of 1970.</div>"
+
+
+def test_articles_with_ids_and_classes_of_their_own_are_found(spark):
+    for start in ('<article id="post-{0}" class="post-{0} post">', '<article id="{1}">', '<div id="{1}">', '<article class="tag-{1}">'):
+        pages = [f"<body>{ABOUT}{start.format(k, 'abcdef'[k])}<p>{story}</p>" for k, story in enumerate(STORIES)]
+        assert all(story in text for story, text in zip(STORIES, texts_of(spark, pages)))
+
+
 def test_shards_are_stable_and_gapless(spark):
     docs = documents(spark, TEXTS * 30)
     rows = sharding.assign_shards(docs.repartition(5), 7).collect()
