@@ -6,7 +6,7 @@ template prints together.  A class is valid if it is on most pages of the host a
 class.  The valid classes make up the host's template, and the text between their tokens fills its slots.
 
 **Main slot.**  Slots of menus, adverts, forms, comments and the like go, by element name and class.  The main slot is the
-template's article element, or else the innermost one that holds nearly all of the text that is left.
+template's article element, or else the innermost one that holds all of the text that is left.
 
 Vectors are never built: each page adds a hash of its id and the token's count, and equal sums mean equal vectors.  So a host
 may have any number of pages.
@@ -47,7 +47,6 @@ BOILERPLATE_WORDS = frozenset(
 )
 MAIN_ELEMENTS = ("article", "main")
 ON_MOST_PAGES = 0.5
-NEARLY_ALL_TEXT = 0.9
 BROADCAST_HOSTS = 200_000
 
 _MARKUP = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^<>"'])*+)>)""", re.S)
@@ -64,7 +63,7 @@ class Token(NamedTuple):
     boilerplate: bool
 
 
-ROOT = Token(0, 0, "", False)
+ROOT = Token(0, -1, "", False)
 
 
 def _token(parent: Token, element: str, attributes: str) -> Token:
@@ -80,7 +79,7 @@ def _token(parent: Token, element: str, attributes: str) -> Token:
 
 def parse(html: str) -> tuple[dict[Token, int], list[tuple[Token, str]]]:
     """How often each token stands on a page, and the page's text in order: the token around it, and its characters."""
-    counts: dict[Token, int] = {}
+    counts = {ROOT: 1}
     known: dict[tuple[int, str, str], Token] = {}
     around, open_ = [ROOT], {}
     runs, at = [], 0
@@ -133,7 +132,7 @@ def _page_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts, runs = parse(html.as_py() or "")
             sizes = dict.fromkeys((t.key for t in counts), 0)
             for token, text in runs:
-                if token is not ROOT and not token.boilerplate:
+                if not token.boilerplate:
                     sizes[token.key] += len(text.strip())
             for token in reversed(counts):  # what an element holds counts towards it, also below elements of this page alone
                 if token.parent in sizes and not token.boilerplate:
@@ -149,24 +148,18 @@ _TOKEN = pa.schema(
 
 def _main_slot(key: tuple, tokens: pd.DataFrame) -> pd.DataFrame:
     """Nests a host's valid classes from the root on, and picks the slot of the main text."""
-    tokens = tokens.set_index("token")
-    children = {parent: list(rows.index) for parent, rows in tokens.groupby("parent")}
-    nested, todo = [], [0]
-    while todo:
-        below = children.get(todo.pop(), [])
-        nested += below
-        todo += below
-    total = tokens["size"].to_dict()
+    rows = {row.token: row for row in tokens.itertuples()}
     for element in MAIN_ELEMENTS:
-        named = [t for t in nested if tokens.at[t, "element"] == element]
+        named = [t for t, row in rows.items() if row.element == element]
         if named:
-            return pd.DataFrame({"host": [key[0]], "slot": [max(named, key=total.get)]})
-    slot, below = None, [t for t in nested if tokens.at[t, "parent"] == 0]
-    while below and total[best := max(below, key=total.get)] >= NEARLY_ALL_TEXT * (total[slot] if slot else sum(map(total.get, below))):
-        if tokens.at[best, "element"] in SELF_ENDING:
+            return pd.DataFrame({"host": [key[0]], "slot": [max(named, key=lambda t: rows[t].size)]})
+    slot = 0
+    while below := [row for row in rows.values() if row.parent == slot]:
+        best = max(below, key=lambda row: row.size)
+        if best.size < rows[slot].size or best.element in SELF_ENDING:
             break
-        slot, below = best, children.get(best, [])
-    return pd.DataFrame({"host": [key[0]], "slot": pd.array([slot], "Int64")})
+        slot = best.token
+    return pd.DataFrame({"host": [key[0]], "slot": [slot]})
 
 
 def main_slots(pages: DataFrame) -> DataFrame:

@@ -93,6 +93,11 @@ def test_articles_with_ids_and_classes_of_their_own_are_found(spark):
         assert all(story in text for story, text in zip(STORIES, texts_of(spark, pages)))
 
 
+def test_headline_and_lead_beside_the_body_are_kept(spark):
+    pages = [f"<body><div class=post><h1>Day {k}</h1><div class=entry><p>{story * 9}</p></div><div>End {k}</div></div>" for k, story in enumerate(STORIES)]
+    assert texts_of(spark, pages) == [f"Day {k} {story * 9} End {k}" for k, story in enumerate(STORIES)]
+
+
 def test_shards_are_stable_and_gapless(spark):
     docs = documents(spark, TEXTS * 30)
     rows = sharding.assign_shards(docs.repartition(5), 7).collect()
