@@ -1,18 +1,22 @@
 """Main text of web pages, by templates deduced from pages of the same host.
 
 **Template.**  A token is an element at its place: its name and classes, below the elements around it.  Numbers in names
-count as equal, and ids of articles are left out, as they tell pages apart and not places.  Its occurrence vector says how often it stands on each page of the host.  Tokens that share a vector form an equivalence class: what a
-template prints together.  A class is valid if it is on most pages of the host and nests in another valid
-class.  The valid classes make up the host's template, and the text between their tokens fills its slots.
+count as equal, and ids of articles are left out, as they tell pages apart and not places.  A block of text at its place is
+a token too.  A token's occurrence vector says how often it stands on each page of the host.  Tokens that share a vector form
+an equivalence class: what a template prints together.  Elements are valid if they are on most pages of the host, and texts
+if they are on nearly all.  A valid text in the class of an element around it is printed by the template.  All other text
+fills the template's slots.
 
 **Main slot.**  Slots of menus, adverts, forms, comments and the like go, by element name and class.  The main slot is the
-template's article element, or else the innermost one that holds all of the text that is left.
+template's article element, or else the innermost one that holds all of the text that is left.  Text that the template prints
+goes from it, unless it is most of the slot's text: then the pages are near copies, and what they share is their content.
 
 Vectors are never built: each page adds a hash of its id and the token's count, and equal sums mean equal vectors.  So a host
 may have any number of pages.
 
 Defined results: a NULL page or one without text gives an empty text.  A NULL URL counts as a host of its own.  A page without
-its host's main slot gives all of its text but the boilerplate.  Rows that repeat a ``page_id`` each give a row.
+its host's main slot gives all of its text but the boilerplate, and one that holds only printed text keeps it.  With fewer
+than three pages of a host, no text counts as printed.  Rows that repeat a ``page_id`` each give a row.
 Other columns are neither read nor returned.
 """
 
@@ -46,7 +50,10 @@ BOILERPLATE_WORDS = frozenset(
     " subscribe".split()
 )
 MAIN_ELEMENTS = ("article", "main")
-ON_MOST_PAGES = 0.5
+ON_MOST_PAGES, ON_NEARLY_ALL_PAGES = 0.5, 0.9
+LEAST_PAGES = 3
+# Stands for the element's name in tokens that are text.
+TEXT = "#text"
 BROADCAST_HOSTS = 200_000
 
 _MARKUP = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^<>"'])*+)>)""", re.S)
@@ -77,20 +84,32 @@ def _token(parent: Token, element: str, attributes: str) -> Token:
     return Token(key, parent.key, element, parent.boilerplate or bool(out))
 
 
+def _text_key(around: Token, text: str) -> int:
+    import xxhash
+
+    return xxhash.xxh64_intdigest(f"{around.key} {TEXT} {text}") >> 1
+
+
 def parse(html: str) -> tuple[dict[Token, int], list[tuple[Token, str]]]:
-    """How often each token stands on a page, and the page's text in order: the token around it, and its characters."""
+    """How often each token stands on a page, and the page's blocks of text in order, each with the token around it."""
     counts = {ROOT: 1}
     known: dict[tuple[int, str, str], Token] = {}
     around, open_ = [ROOT], {}
-    runs, at = [], 0
+    blocks, runs, at = [], [], 0
+
+    def end_block() -> None:
+        if text := _SPACE.sub(" ", "".join(runs)).strip(" "):
+            blocks.append((around[-1], text))
+        runs.clear()
+
     while found := _MARKUP.search(html, at):
         if found.start() > at:
-            runs.append((around[-1], unescape(html[at : found.start()])))
+            runs.append(unescape(html[at : found.start()]))
         at = found.end()
         element = (found[2] or "").lower()
         if not element or element in INLINE:
             continue
-        runs.append((around[-1], " "))
+        end_block()
         if found[1]:
             if open_.get(element):
                 while (last := around.pop().element) != element:
@@ -109,35 +128,42 @@ def parse(html: str) -> tuple[dict[Token, int], list[tuple[Token, str]]]:
             counts[token] = counts.get(token, 0) + 1
             open_[element] = open_.get(element, 0) + 1
             around.append(token)
-    runs.append((around[-1], unescape(html[at:])))
-    return counts, runs
+    runs.append(unescape(html[at:]))
+    end_block()
+    return counts, blocks
 
 
-def main_text(html: str | None, slot: int | None) -> str:
-    """The text of a page's main slot, or of the whole page if it lacks the slot, without boilerplate."""
-    counts, runs = parse(html or "")
+def main_text(html: str | None, slot: int | None, printed: list[int] | None) -> str:
+    """The text of a page's main slot, or of the whole page if it lacks the slot, without boilerplate and ``printed`` texts."""
+    counts, blocks = parse(html or "")
     inside = {slot}
     for token in counts:  # parents come before what they hold
         if token.parent in inside:
             inside.add(token.key)
     if not any(token.key == slot for token in counts):
-        inside = {0, *(token.key for token in counts)}
-    return _SPACE.sub(" ", "".join(text for token, text in runs if token.key in inside and not token.boilerplate)).strip(" ")
+        inside = {token.key for token in counts}
+    held = [(token, text) for token, text in blocks if token.key in inside and not token.boilerplate]
+    own = [text for token, text in held if not printed or _text_key(token, text) not in printed]
+    return " ".join(own or [text for _, text in held])
 
 
 def _page_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for page, host, html in zip(batch["page_id"].to_pylist(), batch["host"].to_pylist(), batch["html"]):
-            counts, runs = parse(html.as_py() or "")
+            counts, blocks = parse(html.as_py() or "")
             sizes = dict.fromkeys((t.key for t in counts), 0)
-            for token, text in runs:
+            texts: dict[tuple[int, int, int], int] = {}
+            for token, text in blocks:
                 if not token.boilerplate:
-                    sizes[token.key] += len(text.strip())
+                    sizes[token.key] += len(text)
+                    block = (_text_key(token, text), token.key, len(text))
+                    texts[block] = texts.get(block, 0) + 1
             for token in reversed(counts):  # what an element holds counts towards it, also below elements of this page alone
                 if token.parent in sizes and not token.boilerplate:
                     sizes[token.parent] += sizes[token.key]
             rows += [(host, t.key, t.parent, t.element, page, n, sizes[t.key]) for t, n in counts.items() if not t.boilerplate]
+            rows += [(host, key, parent, TEXT, page, n, n * size) for (key, parent, size), n in texts.items()]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 7, _TOKEN.types)], _TOKEN.names)
 
 
@@ -146,48 +172,60 @@ _TOKEN = pa.schema(
 )
 
 
-def _main_slot(key: tuple, tokens: pd.DataFrame) -> pd.DataFrame:
-    """Nests a host's valid classes from the root on, and picks the slot of the main text."""
+def _template(key: tuple, tokens: pd.DataFrame) -> pd.DataFrame:
+    """Nests a host's classes, and picks the slot of the main text and the texts that the template prints."""
     rows = {row.token: row for row in tokens.itertuples()}
-    for element in MAIN_ELEMENTS:
-        named = [t for t, row in rows.items() if row.element == element]
-        if named:
-            return pd.DataFrame({"host": [key[0]], "slot": [max(named, key=lambda t: rows[t].size)]})
-    slot = 0
-    while below := [row for row in rows.values() if row.parent == slot]:
-        best = max(below, key=lambda row: row.size)
-        if best.size < rows[slot].size or best.element in SELF_ENDING:
+
+    def around(token: int) -> Iterator[int]:
+        while (token := rows[token].parent) in rows:
+            yield token
+
+    elements = [row for row in rows.values() if row.element != TEXT]
+    printed = {t for t, row in rows.items() if row.element == TEXT and any(rows[e].vector == row.vector for e in around(t))}
+    named = [[row for row in elements if row.element == name] for name in MAIN_ELEMENTS]
+    slot = next((max(found, key=lambda row: row.size).token for found in named if found), 0)
+    if 2 * sum(rows[t].size for t in printed if slot in around(t)) > rows[slot].size:
+        printed = set()
+    left = {row.token: row.size for row in elements}
+    for text in printed:
+        for element in around(text):
+            left[element] -= rows[text].size
+    while not any(named) and (below := [row for row in elements if row.parent == slot]):
+        best = max(below, key=lambda row: left[row.token])
+        if left[best.token] < left[slot] or best.element in SELF_ENDING:
             break
         slot = best.token
-    return pd.DataFrame({"host": [key[0]], "slot": [slot]})
+    return pd.DataFrame({"host": [key[0]], "slot": [slot], "printed": [sorted(printed)]})
 
 
-def main_slots(pages: DataFrame) -> DataFrame:
-    """The main slot of each host's template, from ``page_id``, ``host`` and ``html``."""
+def templates(pages: DataFrame) -> DataFrame:
+    """The main slot and the printed texts of each host's template, from ``page_id``, ``host`` and ``html``."""
     found = pages.select("page_id", "host", "html").mapInArrow(
         _page_tokens, "host string, token long, parent long, element string, page_id long, n long, size long"
     )
-    vector = F.sum(F.xxhash64("page_id", "n").cast("decimal(20,0)")).alias("vector")
+    vector = F.sum(F.xxhash64("page_id", "n").cast("decimal(20,0)")).cast("string").alias("vector")
     tokens = found.groupBy("host", "token", "parent", "element").agg(F.count(F.lit(1)).alias("pages"), vector, F.sum("size").alias("size"))
-    tokens = checkpointed(tokens)
+    is_text = F.col("element") == TEXT
+    tokens = checkpointed(tokens.where(~is_text | (F.col("pages") >= LEAST_PAGES)))
     totals = pages.groupBy("host").agg(F.count(F.lit(1)).alias("all_pages"))
-    classes = tokens.groupBy("host", "vector", "pages").agg(F.collect_list(F.struct("token", "parent", "element", "size")).alias("members"))
-    valid = classes.join(totals, "host").where(F.col("pages") >= ON_MOST_PAGES * F.col("all_pages"))
-    return valid.select("host", F.inline("members")).groupBy("host").applyInPandas(_main_slot, "host string, slot long")
+    share = F.when(is_text, ON_NEARLY_ALL_PAGES).otherwise(ON_MOST_PAGES)
+    valid = tokens.join(totals, "host").where(F.col("pages") >= share * F.col("all_pages"))
+    return valid.groupBy("host").applyInPandas(_template, "host string, slot long, printed array<long>")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """The main text of every page (``page_id``, ``url``, ``html``)."""
     ship_package(pages.sparkSession)
     hosted = pages.select("page_id", "url", "html", url_parts(F.col("url"))[0].alias("host"))
-    slots = checkpointed(main_slots(hosted))
-    if slots.count() <= BROADCAST_HOSTS:  # else pages are dealt out by host
-        slots = F.broadcast(slots)
+    found = checkpointed(templates(hosted))
+    if found.count() <= BROADCAST_HOSTS:  # else pages are dealt out by host
+        found = F.broadcast(found)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(html.as_py(), slot) for html, slot in zip(batch["html"], batch["slot"].to_pylist())]
+            rows = zip(batch["html"], batch["slot"].to_pylist(), batch["printed"].to_pylist())
+            texts = [main_text(html.as_py(), slot, printed) for html, slot, printed in rows]
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
-    joined = hosted.join(slots, "host", "left").select("page_id", "url", "html", "slot")
+    joined = hosted.join(found, "host", "left").select("page_id", "url", "html", "slot", "printed")
     return joined.mapInArrow(extract, "page_id long, url string, text string, n_chars long")

@@ -98,6 +98,15 @@ def test_headline_and_lead_beside_the_body_are_kept(spark):
     assert texts_of(spark, pages) == [f"Day {k} {story * 9} End {k}" for k, story in enumerate(STORIES)]
 
 
+def test_text_that_the_template_prints_goes(spark):
+    for post in ("<article>{}</article>", "<div class=post>{}</div>"):
+        parts = [f"<h1>Day {k}</h1><div class=x1>Read our new book.</div><p>{story * 3}</p><p>Written in the valley.</p>" for k, story in enumerate(STORIES)]
+        assert texts_of(spark, [f"<body>{ABOUT}{post.format(part)}" for part in parts]) == [f"Day {k} {story * 3}" for k, story in enumerate(STORIES)]
+    # A story that was fetched several times is content, however often it stands on the host.
+    again = [f"<body><article><p>{story}</p></article>" for story in [STORIES[0]] * 4 + STORIES[1:3]]
+    assert texts_of(spark, again) == [STORIES[0]] * 4 + STORIES[1:3]
+
+
 def test_shards_are_stable_and_gapless(spark):
     docs = documents(spark, TEXTS * 30)
     rows = sharding.assign_shards(docs.repartition(5), 7).collect()
