@@ -7,9 +7,10 @@ an equivalence class: what a template prints together.  Elements are valid if th
 if they are on nearly all.  A valid text in the class of an element around it is printed by the template.  All other text
 fills the template's slots.
 
-**Main slot.**  Slots of menus, adverts, forms, comments and the like go, by element name and class.  The main slot is the
+**Main slot.**  Slots of menus, adverts, forms, comments and the like go, by element name and class.  Inside an article, and
+for headers, a name alone proves nothing, so only what the template prints there goes.  The main slot is the
 template's article element, or else the innermost one that holds all of the text that is left.  Text that the template prints
-goes from it, unless it is most of the slot's text: then the pages are near copies, and what they share is their content.
+elsewhere goes too, unless it is most of the slot's text: then the pages are near copies, and what they share is their content.
 
 Vectors are never built: each page adds a hash of its id and the token's count, and equal sums mean equal vectors.  So a host
 may have any number of pages.
@@ -46,14 +47,14 @@ SELF_ENDING = frozenset("p li dt dd tr td th option".split())
 BOILERPLATE_ELEMENTS = frozenset("head nav menu footer aside form button select dialog".split())
 BOILERPLATE_WORDS = frozenset(
     "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer"
-    " header menu modal nav navbar navigation newsletter notice notices popup promo related share sharing sidebar social sponsor sponsored"
+    " menu modal nav navbar navigation newsletter notice notices popup promo related share sharing sidebar social sponsor sponsored"
     " subscribe".split()
 )
 MAIN_ELEMENTS = ("article", "main")
 ON_MOST_PAGES, ON_NEARLY_ALL_PAGES = 0.5, 0.9
 LEAST_PAGES = 3
-# Stands for the element's name in tokens that are text.
-TEXT = "#text"
+# These stand for the element's name in tokens that are text, the second below names that suggest boilerplate.
+TEXT, NAMED_TEXT = "#text", "#named"
 BROADCAST_HOSTS = 200_000
 
 _MARKUP = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^<>"'])*+)>)""", re.S)
@@ -68,9 +69,12 @@ class Token(NamedTuple):
     parent: int
     element: str
     boilerplate: bool
+    # The name suggests boilerplate, but only the template can tell.
+    doubtful: bool
+    in_article: bool
 
 
-ROOT = Token(0, -1, "", False)
+ROOT = Token(0, -1, "", False, False, False)
 
 
 def _token(parent: Token, element: str, attributes: str) -> Token:
@@ -79,9 +83,12 @@ def _token(parent: Token, element: str, attributes: str) -> Token:
     found = (value.strip("\"'").lower() for kind, value in _NAMES.findall(attributes) if element not in MAIN_ELEMENTS or kind.lower() != "id")
     names = re.sub(r"\d+", "0", " ".join(sorted(found)))
     words = set(re.findall(r"[a-z]+", names)) if element not in (*MAIN_ELEMENTS, "html", "body") else set()
-    out = element in BOILERPLATE_ELEMENTS or (element == "header" and parent.element not in MAIN_ELEMENTS) or words & BOILERPLATE_WORDS
+    in_article = parent.in_article or element in MAIN_ELEMENTS
+    suspect = bool(words & BOILERPLATE_WORDS)
+    out = element in BOILERPLATE_ELEMENTS or (suspect and not in_article)
+    doubtful = suspect if in_article else element == "header" or "header" in words
     key = xxhash.xxh64_intdigest(f"{parent.key} {element} {names}") >> 1
-    return Token(key, parent.key, element, parent.boilerplate or bool(out))
+    return Token(key, parent.key, element, parent.boilerplate or out, parent.doubtful or doubtful, in_article)
 
 
 def _text_key(around: Token, text: str) -> int:
@@ -153,17 +160,17 @@ def _page_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for page, host, html in zip(batch["page_id"].to_pylist(), batch["host"].to_pylist(), batch["html"]):
             counts, blocks = parse(html.as_py() or "")
             sizes = dict.fromkeys((t.key for t in counts), 0)
-            texts: dict[tuple[int, int, int], int] = {}
+            texts: dict[tuple[int, int, str, int], int] = {}
             for token, text in blocks:
                 if not token.boilerplate:
                     sizes[token.key] += len(text)
-                    block = (_text_key(token, text), token.key, len(text))
+                    block = (_text_key(token, text), token.key, NAMED_TEXT if token.doubtful else TEXT, len(text))
                     texts[block] = texts.get(block, 0) + 1
             for token in reversed(counts):  # what an element holds counts towards it, also below elements of this page alone
                 if token.parent in sizes and not token.boilerplate:
                     sizes[token.parent] += sizes[token.key]
             rows += [(host, t.key, t.parent, t.element, page, n, sizes[t.key]) for t, n in counts.items() if not t.boilerplate]
-            rows += [(host, key, parent, TEXT, page, n, n * size) for (key, parent, size), n in texts.items()]
+            rows += [(host, key, parent, kind, page, n, n * size) for (key, parent, kind, size), n in texts.items()]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 7, _TOKEN.types)], _TOKEN.names)
 
 
@@ -180,12 +187,15 @@ def _template(key: tuple, tokens: pd.DataFrame) -> pd.DataFrame:
         while (token := rows[token].parent) in rows:
             yield token
 
-    elements = [row for row in rows.values() if row.element != TEXT]
-    printed = {t for t, row in rows.items() if row.element == TEXT and any(rows[e].vector == row.vector for e in around(t))}
+    elements = [row for row in rows.values() if row.element not in (TEXT, NAMED_TEXT)]
+    texts = [row for row in rows.values() if row.element in (TEXT, NAMED_TEXT)]
+    printed = {text.token for text in texts if any(rows[e].vector == text.vector for e in around(text.token))}
     named = [[row for row in elements if row.element == name] for name in MAIN_ELEMENTS]
     slot = next((max(found, key=lambda row: row.size).token for found in named if found), 0)
-    if 2 * sum(rows[t].size for t in printed if slot in around(t)) > rows[slot].size:
-        printed = set()
+    certain = {t for t in printed if rows[t].element == NAMED_TEXT}
+    sizes = [sum(rows[t].size for t in some if slot in around(t)) for some in (printed - certain, certain)]
+    if 2 * sizes[0] > rows[slot].size - sizes[1]:
+        printed = certain
     left = {row.token: row.size for row in elements}
     for text in printed:
         for element in around(text):
@@ -205,7 +215,7 @@ def templates(pages: DataFrame) -> DataFrame:
     )
     vector = F.sum(F.xxhash64("page_id", "n").cast("decimal(20,0)")).cast("string").alias("vector")
     tokens = found.groupBy("host", "token", "parent", "element").agg(F.count(F.lit(1)).alias("pages"), vector, F.sum("size").alias("size"))
-    is_text = F.col("element") == TEXT
+    is_text = F.col("element").isin(TEXT, NAMED_TEXT)
     tokens = checkpointed(tokens.where(~is_text | (F.col("pages") >= LEAST_PAGES)))
     totals = pages.groupBy("host").agg(F.count(F.lit(1)).alias("all_pages"))
     share = F.when(is_text, ON_NEARLY_ALL_PAGES).otherwise(ON_MOST_PAGES)

@@ -107,6 +107,18 @@ def test_text_that_the_template_prints_goes(spark):
     assert texts_of(spark, again) == [STORIES[0]] * 4 + STORIES[1:3]
 
 
+def test_names_alone_drop_nothing_from_an_article(spark):
+    parts = [
+        f"<div><header class=entry-header><h1>Day {k}</h1></header></div><div class=article-header>By {k}</div><div class=notice>Road {k} is closed.</div>"
+        f"<div class=share>Share this page</div><p>{story}</p>"
+        for k, story in enumerate(STORIES)
+    ]
+    expected = [f"Day {k} By {k} Road {k} is closed. {story}" for k, story in enumerate(STORIES)]
+    assert texts_of(spark, [f"<body><header>The Valley</header><article>{part}</article>" for part in parts]) == expected
+    plain = [f"<body><header>The Valley</header><div class=post><div class=post-header><h1>Day {k}</h1></div><p>{story}</p></div>" for k, story in enumerate(STORIES)]
+    assert texts_of(spark, plain) == [f"Day {k} {story}" for k, story in enumerate(STORIES)]
+
+
 def test_shards_are_stable_and_gapless(spark):
     docs = documents(spark, TEXTS * 30)
     rows = sharding.assign_shards(docs.repartition(5), 7).collect()
