@@ -9,7 +9,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorflow.llm import bpe, exact_dedup, html_extraction, language_id, multi_index, packing, sharding, simhash, token_files, url_filter
+from sensorflow.llm import (
+    bpe, exact_dedup, fill_in_middle, html_extraction, kneser_ney, language_id, multi_index, packing, phrases, sharding, simhash, token_files, url_filter,
+)
 from sensorflow.session import new_run_dir
 from sensorflow.sources.tables import read_table
 
@@ -69,3 +71,18 @@ def documents_encoded_and_decoded(spark: SparkSession, folder: str) -> DataFrame
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest neighbours, by cosine, of every fiftieth embedding."""
     return multi_index.nearest_vectors(read_table(spark, folder, "embeddings"), query_step=50)
+
+
+def documents_to_fill_in(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document rearranged for filling in its middle: form, lengths, and checksums of the output and the text rebuilt from it."""
+    return fill_in_middle.rearranged_checksums(read_table(spark, folder, "documents"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of two or three words in each language that hold together best."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log probability by an n-gram model learned from four fifths of them."""
+    return kneser_ney.score_documents(read_table(spark, folder, "documents"))
