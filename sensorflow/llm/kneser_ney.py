@@ -30,7 +30,7 @@ ORDER = 2
 #: A range of keys holds the n-grams of about this many bytes of text.
 RANGE_BYTES = 1 << 24
 #: Words that a task gathers before it adds up their n-grams.
-GATHERED_WORDS = 1 << 22
+GATHERED_WORDS = 1 << 21
 SPACE = byte_set(" \t\n\v\f\r")
 START, END = mixed(np.array([1, 2], KEY))
 LONGEST = np.dtype([("n", "<f4")])
@@ -86,7 +86,10 @@ def _dealt(words: np.ndarray, counts: np.ndarray, bits: int) -> pa.RecordBatch:
     keys, words, counts = _added_up(words, counts)
     numbers = key_range(keys, bits)
     cuts = np.flatnonzero(np.diff(numbers, prepend=-1, append=-1))
-    parts = [(words[:, a:b].tobytes(), counts[:, a:b].tobytes()) for a, b in zip(cuts, cuts[1:])]
+    parts = []
+    for a, b in zip(cuts, cuts[1:]):
+        order = a + np.argsort(words[0, a:b])  # equal first words side by side take hardly any room when compressed
+        parts.append((words[:, order].tobytes(), counts[:, order].tobytes()))
     return pa.RecordBatch.from_pydict({
         "range": pa.array(numbers[cuts[:-1]], pa.int64()),
         "words": pa.array([part[0] for part in parts], pa.binary()),

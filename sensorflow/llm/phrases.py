@@ -26,7 +26,7 @@ from sensorflow.session import checkpointed, new_run_dir, ship_package
 #: More shards lower the support at which each is mined, and so let more rare phrases through to the second pass.
 SHARDS = 4
 #: A range of keys holds the phrases of about this many bytes of text.
-RANGE_BYTES = 1 << 25
+RANGE_BYTES = 1 << 23
 #: Phrases that a task gathers before it adds them up.
 GATHERED = 1 << 22
 #: Rows of one language that are ranked together first.

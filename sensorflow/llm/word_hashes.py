@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyarrow import fs
 
@@ -84,12 +85,12 @@ def _hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
 def text_slices(batches: Iterator[pa.RecordBatch], *others: str) -> Iterator[tuple[list, ...]]:
     """Whole texts as bytes (NULL: empty) with their values of other columns, about ``SLICE_BYTES`` at a time."""
     for batch in batches:
-        columns = [[text.as_py() or b"" for text in batch["text"].cast(pa.binary())], *(batch[name].to_pylist() for name in others)]
-        places = np.cumsum([0, *(len(text) + 1 for text in columns[0])])
+        places = np.cumsum([0, *pc.fill_null(pc.binary_length(batch["text"]), 0).to_pylist()])
         first = 0
-        while first < len(columns[0]):
+        while first < batch.num_rows:
             to = max(first + 1, int(np.searchsorted(places, places[first] + SLICE_BYTES, "right")) - 1)
-            yield tuple(column[first:to] for column in columns)
+            part = batch.slice(first, to - first)
+            yield [text.as_py() or b"" for text in part["text"].cast(pa.binary())], *(part[name].to_pylist() for name in others)
             first = to
 
 
