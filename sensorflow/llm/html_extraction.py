@@ -7,10 +7,12 @@ an equivalence class: what a template prints together.  Elements are valid if th
 if they are on nearly all.  A valid text in the class of an element around it is printed by the template.  All other text
 fills the template's slots.
 
-**Main slot.**  Slots of menus, adverts, forms, comments and the like go, by element name and class.  Inside an article, and
-for headers, a name alone proves nothing, so only what the template prints there goes.  The main slot is the
+**Main slot.**  Slots of menus, adverts, forms, comments and the like go, by element name and class.  Inside an article, names that can
+only mean foreign text (comments, adverts, related articles) still count.  Others prove nothing there, so only what the
+template prints under them goes.  A header outside of articles goes unless it holds the page's only main heading.  The main slot is the
 template's article element, or else the innermost one that holds all of the text that is left.  Text that the template prints
 elsewhere goes too, unless it is most of the slot's text: then the pages are near copies, and what they share is their content.
+A printed heading stays where text of the page's own follows, as recipes share "Ingredients".
 
 Vectors are never built: each page adds a hash of its id and the token's count, and equal sums mean equal vectors.  So a host
 may have any number of pages.
@@ -50,14 +52,18 @@ BOILERPLATE_WORDS = frozenset(
     " menu modal nav navbar navigation newsletter notice notices popup promo related share sharing sidebar social sponsor sponsored"
     " subscribe".split()
 )
+# These mean foreign text inside an article too, unless the name only says that there is some, as in ``has-comments``.
+FOREIGN_WORDS = frozenset("ad ads advert advertisement adverts advertising comment comments disqus related sponsor sponsored".split())
+TELLING_PREFIXES = frozenset("has is no show with without".split())
 MAIN_ELEMENTS = ("article", "main")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ON_MOST_PAGES, ON_NEARLY_ALL_PAGES = 0.5, 0.9
 LEAST_PAGES = 3
 # These stand for the element's name in tokens that are text, the second below names that suggest boilerplate.
 TEXT, NAMED_TEXT = "#text", "#named"
 BROADCAST_HOSTS = 200_000
 
-_MARKUP = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^<>"'])*+)>)""", re.S)
+_MARKUP = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^<>])*+)>)""", re.S)
 _NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _SPACE = re.compile(r"[\x20\x09-\x0D]+")
 
@@ -72,9 +78,11 @@ class Token(NamedTuple):
     # The name suggests boilerplate, but only the template can tell.
     doubtful: bool
     in_article: bool
+    # The key of the header around it that stands outside of articles, or 0.
+    header: int
 
 
-ROOT = Token(0, -1, "", False, False, False)
+ROOT = Token(0, -1, "", False, False, False, 0)
 
 
 def _token(parent: Token, element: str, attributes: str) -> Token:
@@ -82,13 +90,16 @@ def _token(parent: Token, element: str, attributes: str) -> Token:
 
     found = (value.strip("\"'").lower() for kind, value in _NAMES.findall(attributes) if element not in MAIN_ELEMENTS or kind.lower() != "id")
     names = re.sub(r"\d+", "0", " ".join(sorted(found)))
-    words = set(re.findall(r"[a-z]+", names)) if element not in (*MAIN_ELEMENTS, "html", "body") else set()
+    parts = [re.findall(r"[a-z]+", name) for name in names.split()] if element not in (*MAIN_ELEMENTS, "html", "body") else []
+    words = {word for part in parts for word in part}
     in_article = parent.in_article or element in MAIN_ELEMENTS
     suspect = bool(words & BOILERPLATE_WORDS)
-    out = element in BOILERPLATE_ELEMENTS or (suspect and not in_article)
-    doubtful = suspect if in_article else element == "header" or "header" in words
+    foreign = any(FOREIGN_WORDS & {*part} for part in parts if part and part[0] not in TELLING_PREFIXES)
+    out = element in BOILERPLATE_ELEMENTS or foreign or (suspect and not in_article)
+    is_header = not in_article and (element == "header" or "header" in words)
     key = xxhash.xxh64_intdigest(f"{parent.key} {element} {names}") >> 1
-    return Token(key, parent.key, element, parent.boilerplate or out, parent.doubtful or doubtful, in_article)
+    doubtful = parent.doubtful or is_header or (suspect and in_article)
+    return Token(key, parent.key, element, parent.boilerplate or out, doubtful, in_article, parent.header or (key if is_header else 0))
 
 
 def _text_key(around: Token, text: str) -> int:
@@ -137,7 +148,9 @@ def parse(html: str) -> tuple[dict[Token, int], list[tuple[Token, str]]]:
             around.append(token)
     runs.append(unescape(html[at:]))
     end_block()
-    return counts, blocks
+    main_headings = [token.header for token, _ in blocks if token.element == "h1"]
+    kept = {0, *main_headings} if len(main_headings) == 1 else {0}
+    return counts, [(token, text) for token, text in blocks if token.header in kept]
 
 
 def main_text(html: str | None, slot: int | None, printed: list[int] | None) -> str:
@@ -150,8 +163,15 @@ def main_text(html: str | None, slot: int | None, printed: list[int] | None) ->
     if not any(token.key == slot for token in counts):
         inside = {token.key for token in counts}
     held = [(token, text) for token, text in blocks if token.key in inside and not token.boilerplate]
-    own = [text for token, text in held if not printed or _text_key(token, text) not in printed]
-    return " ".join(own or [text for _, text in held])
+    own, leads = [], False  # from the end, so that each heading knows what follows
+    for token, text in reversed(held):
+        if not printed or _text_key(token, text) not in printed:
+            leads = True
+        elif token.element not in HEADINGS or token.doubtful:
+            leads = False
+        if leads:
+            own.append(text)
+    return " ".join(reversed(own)) or " ".join(text for _, text in held)
 
 
 def _page_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

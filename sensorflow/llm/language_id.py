@@ -2,7 +2,7 @@
 
 Training counts the n-grams of labelled texts per language and bucket in Spark.  The smoothed
 log-probabilities form one small matrix (buckets x languages), which is broadcast.  A text's score is the
-sum of the matrix rows its n-grams fall into, done in numpy, so no text is ever cut short.
+sum of the matrix rows its n-grams fall into, done in numpy for many texts at a time.  No text is ever cut short.
 
 Defined results: a text that is NULL or has no letter is ``und`` with score 0.  With no labelled text to
 learn from, every text is ``und``; ``keep_identified`` then keeps each that has a letter.  The label ``und`` is no
@@ -12,8 +12,7 @@ language to learn.  Ties go to the language that sorts first.  Other columns are
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,33 +28,56 @@ BUCKET_BITS = 16
 GRAMS = (1, 2, 3, 4)
 SMOOTHING = 0.5
 _BLOCK = 1 << 18
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def has_letter(text: str | None) -> bool:
-    return text is not None and _LETTER.search(text) is not None
-
-
-def gram_buckets(text: str) -> Iterator[np.ndarray]:
-    """Buckets of the text's character n-grams, case folded, in blocks of bounded size."""
-    text = text.lower()
-    for start in range(0, len(text), _BLOCK):
-        block = text[start : start + _BLOCK + GRAMS[-1] - 1]
-        codes = np.frombuffer(block.encode("utf-32-le", "surrogatepass"), "<u4")
+    return text is not None and any(map(str.isalpha, text))
+
+
+def _blocks(texts: Iterable[str]) -> Iterator[list[tuple[int, str]]]:
+    """The texts, case folded and cut into parts of bounded size, each with its text's number; about ``_BLOCK`` characters at a time."""
+    block, size = [], 0
+    for number, text in enumerate(texts):
+        text = text.lower()
+        for start in range(0, len(text), _BLOCK):
+            block.append((number, text[start : start + _BLOCK + GRAMS[-1] - 1]))
+            size += len(block[-1][1])
+            if size >= _BLOCK:
+                yield block
+                block, size = [], 0
+    if block:
+        yield block
+
+
+def gram_buckets(texts: Iterable[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Buckets of the texts' character n-grams, many texts at a time: numbers of texts, where their n-grams begin, and the buckets."""
+    for block in _blocks(texts):
+        numbers = np.array([number for number, _ in block])
+        codes = np.frombuffer("".join(part for _, part in block).encode("utf-32-le", "surrogatepass"), "<u4")
+        sizes = np.array([len(part) for _, part in block])
+        ends = np.repeat(np.cumsum(sizes), sizes)
+        places = np.arange(len(codes))
+        own = places < ends - np.repeat(sizes, sizes) + _BLOCK  # n-grams that begin later belong to the next part
         mixed = np.zeros(len(codes), np.uint32)
         for n in range(1, min(GRAMS[-1], len(codes)) + 1):
             mixed = (mixed[: len(codes) - n + 1] + codes[n - 1 :]) * np.uint32(0x9E3779B1)
             mixed ^= mixed >> np.uint32(15)
             if n in GRAMS:
-                yield mixed[:_BLOCK] >> np.uint32(32 - BUCKET_BITS)
+                inside = own & (places + n <= ends)
+                counts = np.add.reduceat(inside, np.cumsum(sizes) - sizes, dtype=np.int64)
+                firsts = np.cumsum(counts) - counts
+                yield numbers[counts > 0], firsts[counts > 0], mixed[inside[: len(mixed)]] >> np.uint32(32 - BUCKET_BITS)
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[str, np.ndarray] = {}
     for batch in batches:
-        for text, lang in zip(batch["text"], batch["lang"]):
-            own = counts.setdefault(lang.as_py(), np.zeros(1 << BUCKET_BITS, np.int64))
-            for buckets in gram_buckets(text.as_py()):
+        texts: dict[str, list[str]] = {}
+        for text, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist()):
+            texts.setdefault(lang, []).append(text)
+        for lang, some in texts.items():
+            own = counts.setdefault(lang, np.zeros(1 << BUCKET_BITS, np.int64))
+            for _, _, buckets in gram_buckets(some):
                 own += np.bincount(buckets, minlength=len(own))
     for lang, own in counts.items():
         used = np.flatnonzero(own)
@@ -70,14 +92,20 @@ class Model:
         self.langs = langs
         self.log_probability = np.log(smoothed / smoothed.sum(axis=0)).astype(np.float32)
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        if not self.langs or not has_letter(text):
-            return UNKNOWN, 0.0
-        total = np.zeros(len(self.langs))
-        for buckets in gram_buckets(text):
-            total += self.log_probability.take(buckets, axis=0).sum(axis=0, dtype=np.float64)
-        best = int(total.argmax())
-        return self.langs[best], float(1 / np.exp(total - total[best]).sum())
+    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
+        """The language and its probability for each text, scored many at a time."""
+        readable = [k for k, text in enumerate(texts) if self.langs and has_letter(text)]
+        found = [(UNKNOWN, 0.0)] * len(texts)
+        if not readable:
+            return found
+        totals = np.zeros((len(readable), len(self.langs)))
+        for numbers, firsts, buckets in gram_buckets(texts[k] for k in readable):
+            np.add.at(totals, numbers, np.add.reduceat(self.log_probability.take(buckets, axis=0), firsts, axis=0, dtype=np.float64))
+        best = totals.argmax(axis=1)
+        scores = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
+        for k, language, score in zip(readable, best.tolist(), scores.tolist()):
+            found[k] = (self.langs[language], score)
+        return found
 
 
 def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Model:
@@ -100,7 +128,7 @@ def language_of(model: Model, docs: DataFrame) -> Column:
 
     @F.pandas_udf("lang_pred string, score double")
     def predicted(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(shared.value.predict, texts), columns=["lang_pred", "score"])
+        return pd.DataFrame(shared.value.predict(texts.tolist()), columns=["lang_pred", "score"])
 
     return predicted(docs["text"])
 

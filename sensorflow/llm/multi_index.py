@@ -10,10 +10,10 @@ The codebooks and the share are fitted to a bounded sample: the share is the sma
 and the share errs on the safe side.  Every vector is indexed.
 
 Queries and vectors meet by the first centroid, in blocks of bounded size on both sides, so a common vector or a large
-query set never fills one task.
+query set never fills one task.  The number of centroids grows with the table.
 
-Defined results: vectors that are NULL, zero, or hold NULL or non-finite numbers take no part, nor do those whose length
-is not the most frequent one.  Ties go to the smaller ``vec_id``.  Rows without ``vec_id`` take no part.  Rows that
+Defined results: vectors that are NULL, zero, or hold NULL or non-finite numbers take no part.  If vectors differ in length,
+the shorter ones count as if they went on with zeros.  Ties go to the smaller ``vec_id``.  Rows without ``vec_id`` take no part.  Rows that
 repeat a ``vec_id`` are candidates of their own, but never neighbours of themselves.  Other columns are neither read nor
 returned.
 """
@@ -33,13 +33,13 @@ from pyspark.sql import functions as F
 from sensorflow.session import checkpointed, ship_package
 
 NEIGHBOURS = 5
-CENTROIDS = 64
+CENTROIDS, MOST_CENTROIDS = 64, 512
 SAMPLE_ROWS = 10_000
 SAMPLE_QUERIES = 200
 TARGET_RECALL = 0.98
 SHARES = (0.01, 0.02, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 1.0)
-BLOCK_VECTORS = 8192
-BLOCK_QUERIES = 4096
+BLOCK_VECTORS = 16_384
+BLOCK_QUERIES = 32_768
 SEED = 11
 
 
@@ -64,9 +64,9 @@ def _scaled(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors**2).sum(axis=1))[:, None]
 
 
-def _k_means(points: np.ndarray, rounds: int = 12) -> np.ndarray:
+def _k_means(points: np.ndarray, centroids: int, rounds: int = 12) -> np.ndarray:
     rng = np.random.default_rng(SEED)
-    centroids = points[rng.choice(len(points), min(CENTROIDS, len(points)), replace=False)]
+    centroids = points[rng.choice(len(points), min(centroids, len(points)), replace=False)]
     for _ in range(rounds):
         nearest = _squares(points, centroids).argmin(axis=1)
         counts = np.bincount(nearest, minlength=len(centroids))
@@ -98,11 +98,11 @@ def _cell_sizes(first: np.ndarray, second: np.ndarray, books: Codebooks) -> np.n
     return sizes
 
 
-def fit(sample: np.ndarray) -> tuple[Codebooks, float]:
+def fit(sample: np.ndarray, centroids: int = CENTROIDS) -> tuple[Codebooks, float]:
     """Codebooks, and the share of vectors to visit, from sampled vectors."""
     sample = _scaled(sample)
     cut = sample.shape[1] // 2
-    books = Codebooks(_k_means(sample[:, :cut]), _k_means(sample[:, cut:]))
+    books = Codebooks(_k_means(sample[:, :cut], centroids), _k_means(sample[:, cut:], centroids))
     first, second = books.distances(sample)
     cell = first.argmin(axis=1), second.argmin(axis=1)
     sizes = _cell_sizes(*cell, books)
@@ -154,16 +154,16 @@ def nearest_vectors(embeddings: DataFrame, query_step: int) -> DataFrame:
     spark = embeddings.sparkSession
     ship_package(spark)
     vectors = embeddings.select("vec_id", F.col("embedding").alias("vector")).where(F.col("vec_id").isNotNull() & _usable(F.col("vector")))
-    lengths = vectors.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    schema = "query_id long, rank int, vec_id long, score double"
-    if lengths is None:
-        return spark.createDataFrame([], schema)
-    length, rows = lengths
-    vectors = vectors.where(F.size("vector") == length)
+    rows, shortest, longest = vectors.agg(F.count(F.lit(1)), F.min(F.size("vector")), F.max(F.size("vector"))).first()
+    if not rows:
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    if shortest < longest:
+        zeros = F.array_repeat(F.lit(0).cast(vectors.schema["vector"].dataType.elementType), longest - F.size("vector"))
+        vectors = vectors.withColumn("vector", F.concat("vector", zeros))
     sample = vectors.sample(min(1.0, SAMPLE_ROWS / rows), seed=SEED).select("vector").toPandas()["vector"]
     if not len(sample):
         sample = vectors.limit(1).toPandas()["vector"]
-    books, share = fit(_matrix(sample))
+    books, share = fit(_matrix(sample), min(max(CENTROIDS, 2 * int(rows**0.25)), MOST_CENTROIDS))
     shared = spark.sparkContext.broadcast(books)
 
     def quantise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +175,7 @@ def nearest_vectors(embeddings: DataFrame, query_step: int) -> DataFrame:
 
     kind = vectors.schema["vector"].dataType.simpleString()
     index = checkpointed(vectors.mapInArrow(quantise, f"vec_id long, vector {kind}, first int, second int"))
-    held = index.groupBy("first", "second").count().toPandas()  # at most CENTROIDS squared rows
+    held = index.groupBy("first", "second").count().toPandas()  # at most MOST_CENTROIDS squared rows
     sizes = np.zeros((len(books.first), len(books.second)), np.int64)
     sizes[held["first"], held["second"]] = held["count"]
     wanted = max(share * rows, NEIGHBOURS + 1)

@@ -28,7 +28,7 @@ SHARDS = 4
 #: A range of keys holds the phrases of about this many bytes of text.
 RANGE_BYTES = 1 << 23
 #: Phrases that a task gathers before it adds them up.
-GATHERED = 1 << 22
+GATHERED = 1 << 21
 #: Rows of one language that are ranked together first.
 RANKED_ROWS = 100_000
 BREAKS = byte_set(".,;:!?\n\v\f\r")

@@ -35,7 +35,9 @@ from sensorflow.session import checkpointed, ship_package
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 SEED = 42
-SAMPLE_ROWS = 100_000
+#: The trees are fitted to one fingerprint in ``SAMPLE_STEP``, but to so many at least and at most.
+SAMPLE_STEP = 1000
+SAMPLE_ROWS, MOST_SAMPLE_ROWS = 100_000, 4_000_000
 SHARD_ROWS = 4096
 BLOCK_ROWS = 16_384
 _WORD_BLOCK = 1 << 16
@@ -141,6 +143,7 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, sample_rows: int = S
     spark = prints.sparkSession
     ship_package(spark)
     rows = prints.count()
+    sample_rows = min(max(sample_rows, rows // SAMPLE_STEP), MOST_SAMPLE_ROWS)
     sample = prints.select("fp").sample(min(1.0, sample_rows / max(1, rows)), seed=SEED).toPandas()["fp"].to_numpy(np.int64)
     trees = [build_tree(_half(sample, k), rows / max(1, len(sample)), shard_rows, max_bits // 2) for k in (0, 1)]
     trees = spark.sparkContext.broadcast(trees)

@@ -61,21 +61,18 @@ class Boundaries:
         bits = np.unpackbits(np.frombuffer(self.low, np.uint8)[start // 8 : -(-stop // 8)])[start % 8 :][: stop - start]
         return bits.reshape(count, self.low_bits) @ (1 << np.arange(self.low_bits))
 
-    def select(self, i: int) -> int:
-        """The i-th number, found from the nearest stored place before it."""
-        start = int(np.frombuffer(self.hints, "<u4")[i // SELECT_STEP])
-        left, at, high = i % SELECT_STEP, start // 8, np.frombuffer(self.high, np.uint8)
-        skip = start % 8
-        while True:
-            ones = np.flatnonzero(np.unpackbits(high[at : at + 64])[skip:]) + skip
-            if left < len(ones):
-                return (at * 8 + int(ones[left]) - i << self.low_bits) + int(self._low(i, 1)[0])
-            left, at, skip = left - len(ones), at + 64, 0
-
-    def decode(self) -> np.ndarray:
-        """All numbers."""
-        places = np.flatnonzero(np.unpackbits(np.frombuffer(self.high, np.uint8)))
-        return (places - np.arange(self.count) << self.low_bits) + self._low(0, self.count)
+    def select(self, first: int, count: int = 1) -> np.ndarray:
+        """The numbers from the ``first`` on, found between the nearest stored places around them."""
+        hints, high = np.frombuffer(self.hints, "<u4"), np.frombuffer(self.high, np.uint8)
+        step, later = first // SELECT_STEP, (first + count - 1) // SELECT_STEP + 1
+        start, stop = int(hints[step]), int(hints[later]) if later < len(hints) else 8 * len(high)
+        ones = np.flatnonzero(np.unpackbits(high[start // 8 : -(-stop // 8)])[start % 8 :]) + start
+        places = ones[first - step * SELECT_STEP :][:count]
+        return (places - np.arange(first, first + count) << self.low_bits) + self._low(first, count)
+
+
+def _boundaries(row: dict) -> Boundaries:
+    return Boundaries(len(row["doc_ids"]), row["low_bits"], row["low"], row["high"], row["hints"])
 
 
 def _blocks(path: str):
@@ -127,7 +124,7 @@ def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                ends = Boundaries(len(row["doc_ids"]), row["low_bits"], row["low"], row["high"], row["hints"]).decode()
+                ends = _boundaries(row).select(0, len(row["doc_ids"]))
                 ids = np.frombuffer(row["ids"], f"<u{row['id_bytes']}").astype(ID)
                 begins = np.concatenate([[0], ends[:-1]])
                 sums = [zlib.crc32(ids[a:b]) for a, b in zip(begins, ends)]
@@ -137,3 +134,13 @@ def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
                 )
 
     return blocks.mapInArrow(documents, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def read_document(spark: SparkSession, path: str, doc_id: int) -> np.ndarray:
+    """The ids of one document, cut out of the block that holds it."""
+    row = spark.read.parquet(path).where(F.array_contains("doc_ids", doc_id)).first()
+    if row is None:
+        raise KeyError(doc_id)
+    place, ends = row["doc_ids"].index(doc_id), _boundaries(row)
+    start, stop = int(ends.select(place - 1)[0]) if place else 0, int(ends.select(place)[0])
+    return np.frombuffer(row["ids"], f"<u{row['id_bytes']}")[start:stop]

@@ -80,37 +80,42 @@ def _generalised(paths: DataFrame, level: int) -> DataFrame:
     same_labels = F.when(F.col("labelled") == 0, F.col("all_labelled") == 0).otherwise(
         F.abs(F.col("blocked") / F.col("labelled") - rate) < ALIKE_ERRORS * error
     )
-    variable = F.col(segment).rlike(r"\d") | (F.col("n") < CONSTANT_SHARE * F.col("all_n"))
+    variable = (F.col(segment) == WILDCARD) | (F.col("n") < CONSTANT_SHARE * F.col("all_n"))
     named = F.when(variable, WILDCARD).when(same_labels & F.col(segment).isNotNull(), ALTERNATIVES).otherwise(F.col(segment))
     names = joined.select(F.col("host").alias("at_host"), F.col("template").alias("at_template"), F.col(segment).alias("own"), named.alias("named"))
     found = paths.join(names, F.expr(f"host = at_host and template = at_template and {segment} <=> own"))
     return found.withColumn("template", F.concat_ws("/", "template", "named")).select(paths.columns)
 
 
+def path_shape(path: Column) -> Column:
+    """The path's segments, those with digits replaced by the wildcard.  Levels below ``LEVELS`` are one last segment."""
+    segments = F.split(F.regexp_replace(path, r"\A/+|/+\z", ""), "/+", LEVELS)
+    return F.transform(segments, lambda segment: F.when(segment.rlike(r"\d"), WILDCARD).otherwise(segment))
+
+
 def path_templates(pages: DataFrame) -> DataFrame:
-    """The template of every distinct path by host, with the URLs and examples the template covers.
+    """The template of every distinct ``shape`` of a host's paths, with the URLs and examples the template covers.
 
-    ``pages`` has ``host``, ``path`` and ``verdict`` (NULL without a rule).  Levels below ``LEVELS`` are one last segment.
+    ``pages`` has ``host``, ``shape`` and ``verdict`` (NULL without a rule).  A host has few shapes, however many pages.
     """
-    segments = F.split(F.regexp_replace("path", r"\A/+|/+\z", ""), "/+", LEVELS)
-    paths = pages.groupBy("host", "path").agg(
+    paths = pages.groupBy("host", "shape").agg(
         F.count(F.lit(1)).alias("n"), F.count("verdict").alias("labelled"), F.count_if(F.col("verdict") == BLOCK).alias("blocked")
     )
-    tree = paths.select("*", F.lit("").alias("template"), *(F.get(segments, F.lit(k)).alias(f"s{k}") for k in range(LEVELS)))
+    tree = paths.select("*", F.lit("").alias("template"), *(F.get("shape", F.lit(k)).alias(f"s{k}") for k in range(LEVELS)))
     tree = checkpointed(tree)
     for level in range(LEVELS):
         tree = checkpointed(_generalised(tree, level))
     counts = tree.groupBy("host", "template").agg(F.sum("labelled").alias("examples"), F.sum("blocked").alias("rejected"))
-    return tree.select("host", "path", "template").join(counts, ["host", "template"])
+    return tree.select("host", "shape", "template").join(counts, ["host", "template"])
 
 
 def judge_urls(pages: DataFrame) -> DataFrame:
     """Each page's host, path, rule and verdict, with the template that decided where no rule did."""
     host, path = url_parts(F.col("url"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
-    ruled = parts.select("*", matching_rule(F.col("host"), F.col("path")).alias("found")).select("page_id", "host", "path", "found.*")
+    ruled = parts.select("*", matching_rule(F.col("host"), F.col("path")).alias("found")).select("page_id", "host", "path", "found.*", path_shape(F.col("path")).alias("shape"))
     purity = (F.col("rejected") + PRIOR_WEIGHT * PRIOR_SHARE) / (F.col("examples") + PRIOR_WEIGHT)
     learned = F.when(purity >= REJECT_SHARE, BLOCK).otherwise(ALLOW)
-    return ruled.join(path_templates(ruled), ["host", "path"]).select(
+    return ruled.join(path_templates(ruled), ["host", "shape"]).select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", learned).alias("verdict"), "template", purity.alias("blocked_share")
     )

@@ -52,11 +52,20 @@ def test_a_blocked_host_with_most_examples_blocks_no_other_host(spark):
 def test_templates_spread_labels_to_like_paths(spark):
     # Pages below /shop/ are blocked wherever they are labelled; /news/ pages are allowed.
     rows = [("h", f"/{kind}/{k}", None if k % 5 == 0 else verdict) for kind, verdict in (("shop", "block"), ("news", "allow")) for k in range(100)]
-    found = url_filter.path_templates(spark.createDataFrame(rows, "host string, path string, verdict string")).collect()
+    pages = spark.createDataFrame(rows, "host string, path string, verdict string")
+    found = url_filter.path_templates(pages.withColumn("shape", url_filter.path_shape(pages["path"]))).collect()
     shares = {r.path.split("/")[1]: r.rejected / r.examples for r in found}
     assert len(found) == 200 and shares == {"shop": 1.0, "news": 0.0}
 
 
+def test_a_url_without_a_rule_is_blocked_by_its_template(spark):
+    # Rare sections and numbered ones share a wildcard on this host, and all its labelled pages are blocked.
+    urls = [f"http://b.net/{section}/page" for section in ["es"] * 20 + ["fr"] * 20] + [f"http://b.net/{k}/page" for k in range(3000)] + ["http://c.net/5/page"]
+    judged = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"))
+    found = {row["page_id"]: (row["rule"], row["verdict"]) for row in judged.collect()}
+    assert found[100] == (None, "block") and found[len(urls) - 1] == (None, "allow") and len(found) == len(urls)
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var a="</p><article>no</article>";</script></head>
 <body class="has-sidebar"><header>Site</header><nav><ul><li>Menu<li>More</ul></nav><div class="ad">Buy</div>
 {0}<aside>Side</aside><form>Mail <input></form><footer>&copy; us</footer>"""

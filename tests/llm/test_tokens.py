@@ -50,8 +50,9 @@ def test_round_trip_of_documents(spark):
 def test_boundaries_are_exact(steps):
     values = np.cumsum(steps)
     coded = token_files.Boundaries.encode(values)
-    assert coded.decode().tolist() == values.tolist()
-    assert [coded.select(i) for i in range(len(values))] == values.tolist()
+    assert coded.select(0, len(values)).tolist() == values.tolist()
+    assert [int(coded.select(i)[0]) for i in range(len(values))] == values.tolist()
+    assert coded.select(len(values) // 3, len(values) // 2).tolist() == values[len(values) // 3 :][: len(values) // 2].tolist()
 
 
 def test_token_blocks_read_back(spark, tmp_path, monkeypatch):
@@ -64,6 +65,10 @@ def test_token_blocks_read_back(spark, tmp_path, monkeypatch):
         ids = np.append(_ids(BYTES, text), np.uint32(0)).astype("<u4")
         assert (row.start, row.n_tokens, row.ids_crc32) == (start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
+        if row.doc_id is not None:
+            assert token_files.read_document(spark, f"{tmp_path}/blocks", row.doc_id).tolist() == ids.tolist()
+    with pytest.raises(KeyError):
+        token_files.read_document(spark, f"{tmp_path}/blocks", 10**6)
     token_files.write_token_blocks(documents(spark, []), BYTES, f"{tmp_path}/none")
     assert token_files.read_token_blocks(spark, f"{tmp_path}/none").count() == 0
 
