@@ -12,17 +12,16 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Callable, Iterable
-from itertools import count, islice
 
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorflow.functions.times import floor_div
 from sensorflow.operators.ranking import global_rank
 from sensorflow.operators.serving import since
 from sensorflow.operators.silver import DEFAULT_AS_OF
-from sensorflow.session import arrow_filesystem, checkpointed, new_run_dir, path_exists, ship_package
+from sensorflow.session import arrow_filesystem, checkpointed, new_run_dir, ship_package
+from sensorflow.sources.timeseries import committed_folders, write_calls
 
 BATCH_SIZE = 100
 MEASURE_NAME = "telemetry"
@@ -131,25 +130,6 @@ def export_summary(window: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     return n.select("records_written", F.ceil(F.col("records_written") / F.lit(size)).cast("bigint").alias("batches"))
 
 
-class FileBatchWriter:
-    """A time-series writer that stores each write call as one JSON-lines file.
-
-    ``write(shard, batch, records)`` writes ``shard=S/batch-NNNNNNNN.json``; a
-    retried call overwrites its own file, so delivery is at least once without
-    duplicate files.  A real store's client can replace it with the same call.
-    """
-
-    def __init__(self, root: str):
-        self.root = root
-
-    def __call__(self, shard: int, batch: int, records: list[str]) -> None:
-        filesystem, base = arrow_filesystem(self.root)
-        folder = f"{base}/shard={shard}"
-        filesystem.create_dir(folder, recursive=True)
-        with filesystem.open_output_stream(f"{folder}/batch-{batch:08d}.json") as out:
-            out.write(("\n".join(records) + "\n").encode("utf-8"))
-
-
 def _until_failure(send: Callable[[Iterable], None], marker: str) -> Callable[[Iterable], None]:
     """Runs ``send`` in each task unless a write call has failed before; the first failure leaves ``marker``.
 
@@ -171,22 +151,6 @@ def _until_failure(send: Callable[[Iterable], None], marker: str) -> Callable[[I
     return run
 
 
-def write_in_parallel(rows: DataFrame, writer: Callable[[int, int, list[str]], None], size: int = BATCH_SIZE) -> None:
-    """Sends the records of every partition in calls of at most ``size``, in no global order and without a shuffle."""
-    ship_package(rows.sparkSession)
-
-    def send(records: Iterable) -> None:
-        records = iter(records)
-        shard = TaskContext.get().partitionId()
-        for batch in count():
-            if not (call := [row["record"] for row in islice(records, size)]):
-                return
-            writer(shard, batch, call)
-
-    marker = f"{new_run_dir(rows.sparkSession, 'export-run')}/failed"
-    rows.select(F.to_json(record_struct()).alias("record")).foreachPartition(_until_failure(send, marker))
-
-
 def _send(writer: Callable[[int, int, list[str]], None]):
     def run(rows: Iterable) -> None:
         shard = batch = None
@@ -203,57 +167,71 @@ def _send(writer: Callable[[int, int, list[str]], None]):
     return run
 
 
-def write_batches(
-    window: DataFrame,
-    writer: Callable[[int, int, list[str]], None],
-    size: int = BATCH_SIZE,
-    shards: int = 1,
-) -> DataFrame:
-    """Sends records in time order, at most ``size`` per call, one ordered stream per shard.
+def planned_calls(window: DataFrame, size: int = BATCH_SIZE, shards: int = 1) -> DataFrame:
+    """The window's records with their write call: ``shard``, ``batch`` and the position ``_r`` in the shard.
 
-    With one shard (the default) the calls follow the whole window's rank
-    order; more shards split devices by hash so calls run in parallel, each
-    shard still in time order.  The first failed call aborts the run: no task
-    that starts after it, a retry included, sends anything.  Returns the
-    records with their shard and batch, as sent.
+    With one shard (the default) the calls follow the whole window's rank order; more shards split devices by hash, each
+    shard still in time order.
     """
-    ship_package(window.sparkSession)
     if shards == 1:
         ranked = window.withColumn("shard", F.lit(0)).withColumn("_r", F.col("rank"))
     else:
         shard = F.pmod(F.xxhash64(F.col("device_id")), F.lit(shards)).cast("int")
         w = Window.partitionBy("shard").orderBy(F.col("rank"))
         ranked = window.withColumn("shard", shard).withColumn("_r", F.row_number().over(w))
-    planned = ranked.withColumn("batch", floor_div(F.col("_r") - 1, size).cast("int")).withColumn(
-        "record", F.to_json(record_struct())
-    )
-    planned = checkpointed(planned)
+    batch = floor_div(F.col("_r") - 1, size).cast("int")
+    return ranked.withColumn("batch", batch).withColumn("record", F.to_json(record_struct()))
+
+
+def _in_order(planned: DataFrame, shards: int) -> DataFrame:
+    """One partition for each shard, its calls in order."""
+    return planned.select("shard", "batch", "_r", "record").repartition(shards, "shard").sortWithinPartitions("shard", "_r")
+
+
+def store_batches(window: DataFrame, path: str, size: int = BATCH_SIZE, shards: int = 1) -> None:
+    """Writes the window's calls to the time-series store at ``path``; they appear there once all have been written."""
+    write_calls(_in_order(planned_calls(window, size, shards), shards), path)
+
+
+def store_in_parallel(rows: DataFrame, path: str, run: str, size: int = BATCH_SIZE) -> None:
+    """Writes the records of every partition in calls of at most ``size``, in no global order and without a shuffle.
+
+    A repeated ``run`` replaces what it stored before.
+    """
+    records = rows.select(F.to_json(record_struct()).alias("record"), F.monotonically_increasing_id().alias("at"))
+    shard, position = F.shiftright("at", 33), F.col("at").bitwiseAND(F.lit((1 << 33) - 1))
+    write_calls(records.select(shard.cast("int").alias("shard"), floor_div(position, size).cast("int").alias("batch"), "record"), path, run)
+
+
+def write_batches(
+    window: DataFrame, writer: Callable[[int, int, list[str]], None], size: int = BATCH_SIZE, shards: int = 1
+) -> DataFrame:
+    """Sends the window's records to a store's own client, ``writer``, which can't take calls back.
+
+    So the first failed call aborts the run: no task that starts after it, a retry included, sends anything.
+    Returns the records with their shard and batch, as sent.
+    """
+    ship_package(window.sparkSession)
+    planned = checkpointed(planned_calls(window, size, shards))
     marker = f"{new_run_dir(window.sparkSession, 'export-run')}/failed"
-    (
-        planned.select("shard", "batch", "_r", "record")
-        .repartition(shards, "shard")
-        .sortWithinPartitions("shard", "_r")
-        .foreachPartition(_until_failure(_send(writer), marker))
-    )
+    _in_order(planned, shards).foreachPartition(_until_failure(_send(writer), marker))
     return planned.drop("_r")
 
 
-def read_written(spark, root: str) -> DataFrame:
-    """Records read back from a :class:`FileBatchWriter` folder, flattened, with their batch."""
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The records of all committed runs in the time-series store at ``path``, flattened, with their batch."""
     schema = (
         "Dimensions array<struct<Name:string,Value:string>>, MeasureName string, "
         "MeasureValues array<struct<Name:string,Value:string,Type:string>>, MeasureValueType string, Time string, TimeUnit string"
     )
-    if not path_exists(spark, root):  # an empty window writes nothing
-        return spark.createDataFrame([], f"{schema}, batch int").select(
-            "Dimensions", "MeasureValues", "Time", "batch"
-        ).transform(flatten_records).drop("n_measures")
-    raw = spark.read.schema(schema).json(os.path.join(root, "shard=*", "batch-*.json"))
-    with_batch = raw.withColumn(
-        "batch", F.regexp_extract(F.col("_metadata.file_path"), r"batch-([0-9]+)\.json$", 1).cast("int")
-    )
-    flat = flatten_records(with_batch)
-    return flat.drop("n_measures")
+    folders = committed_folders(spark, path)
+    if folders:
+        raw = spark.read.schema(schema).option("recursiveFileLookup", True).json(folders)
+    else:  # an empty window writes nothing
+        raw = spark.createDataFrame([], schema)
+    file = F.col("_metadata.file_path") if folders else F.lit("")
+    batch = F.regexp_extract(file, r"batch-([0-9]+)\.json$", 1).try_cast("int")
+    return flatten_records(raw.withColumn("batch", batch))
 
 
 def _sends(poll_minutes: int, arrival_col: str) -> Column:

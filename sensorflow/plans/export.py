@@ -52,9 +52,8 @@ FROM win"""
 def export_batches(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF, size: int = 100) -> DataFrame:
     """The write calls of one export run, made in batch order: batch number and records per call, read back."""
     root = new_run_dir(spark, "timeseries")
-    ex.write_batches(_window(spark, folder, as_of, 5), ex.FileBatchWriter(root), size)
-    written = ex.read_written(spark, root)
-    return written.groupBy("batch").agg(F.count(F.lit(1)).alias("records"))
+    ex.store_batches(_window(spark, folder, as_of, 5), root, size)
+    return ex.read_stored(spark, root).groupBy("batch").agg(F.count(F.lit(1)).alias("records"))
 
 
 EXPORT_BATCHES_SQL = f"""WITH {WINDOW_SQL}
@@ -80,8 +79,8 @@ def export_timeseries(
         sent = ex.write_batches(window, writer, ex.BATCH_SIZE, shards)
         return ex.flatten_records(sent.select("batch", ex.record_struct().alias("r")).select("r.*", "batch")).drop("n_measures")
     root = new_run_dir(spark, "timeseries")
-    ex.write_batches(window, ex.FileBatchWriter(root), ex.BATCH_SIZE, shards)
-    return ex.read_written(spark, root)
+    ex.store_batches(window, root, ex.BATCH_SIZE, shards)
+    return ex.read_stored(spark, root).drop("n_measures")
 
 
 EXPORT_TIMESERIES_SQL = f"""WITH {WINDOW_SQL}

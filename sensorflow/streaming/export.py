@@ -1,14 +1,12 @@
 """Continuous export of new silver rows, replacing a timed five-minute poll.
 
-The checkpoint tracks which rows were read, so no row is missed; a batch
-retried after a failure is written again to its own folder, so delivery is
-at least once.
+The checkpoint tracks which rows were read, so no row is missed.  Each micro-batch is one run of the
+time-series store, committed as a whole; a batch retried after a failure replaces its own run.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sensorflow.operators import export as ex
 from sensorflow.streaming.common import run
@@ -16,8 +14,8 @@ from sensorflow.streaming.common import run
 
 def export_batch(root: str, size: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.filter(F.col("event_timestamp").isNotNull()).select(*ex.WINDOW_COLUMNS)
-        ex.write_in_parallel(rows, ex.FileBatchWriter(f"{root}/epoch={batch_id}"), size)
+        rows = batch.where("event_timestamp is not null").select(*ex.WINDOW_COLUMNS)
+        ex.store_in_parallel(rows, root, f"epoch-{batch_id}", size)
 
     return handle
 
@@ -31,9 +29,4 @@ def stream_export(
 
 def read_exported(spark: SparkSession, root: str) -> DataFrame:
     """Distinct records written over all micro-batches, flattened."""
-    schema = (
-        "Dimensions array<struct<Name:string,Value:string>>, MeasureName string, "
-        "MeasureValues array<struct<Name:string,Value:string,Type:string>>, MeasureValueType string, Time string, TimeUnit string"
-    )
-    raw = spark.read.schema(schema).json(f"{root}/epoch=*/shard=*/batch-*.json")
-    return ex.flatten_records(raw).distinct()
+    return ex.read_stored(spark, root).drop("batch").distinct()

@@ -31,12 +31,10 @@ def test_no_call_follows_a_failed_one(spark, tmp_path):
         if batch == 1:
             raise RuntimeError("store unavailable")
 
-    for send in (lambda: ex.write_batches(rows, failing), lambda: ex.write_in_parallel(rows, failing)):
-        open(calls, "w").close()
-        with pytest.raises(Exception, match="store unavailable"):
-            send()
-        with open(calls) as made:
-            assert made.read().split() == ["0", "1"]
+    with pytest.raises(Exception, match="store unavailable"):
+        ex.write_batches(rows, failing)
+    with open(calls) as made:
+        assert made.read().split() == ["0", "1"]
 
 
 def test_a_stopped_export_stays_stopped(spark, tmp_path):

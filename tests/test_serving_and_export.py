@@ -67,11 +67,11 @@ def _window(spark, n):
 
 @pytest.mark.parametrize("n,calls", [(0, 0), (100, 1), (101, 2)])
 def test_batch_sizes(spark, n, calls, tmp_path):
-    ex.write_batches(_window(spark, n), ex.FileBatchWriter(str(tmp_path)), 100)
-    files = sorted(p.name for p in tmp_path.glob("shard=*/batch-*.json"))
+    ex.store_batches(_window(spark, n), str(tmp_path), 100)
+    files = sorted(p.name for p in tmp_path.glob("calls/*/shard=*/batch-*.json"))
     assert len(files) == calls
     if n:
-        back = ex.read_written(spark, str(tmp_path))
+        back = ex.read_stored(spark, str(tmp_path))
         assert back.count() == n
         sizes = [r["count"] for r in back.groupBy("batch").count().orderBy("batch").collect()]
         assert all(s == 100 for s in sizes[:-1]) and sizes[-1] <= 100
@@ -93,8 +93,8 @@ def test_writer_failure_fails_the_run(spark):
 
 
 def test_empty_export_reads_back_empty(spark, tmp_path):
-    ex.write_batches(_window(spark, 0), ex.FileBatchWriter(str(tmp_path / "none")), 100)
-    back = ex.read_written(spark, str(tmp_path / "none"))
+    ex.store_batches(_window(spark, 0), str(tmp_path / "none"), 100)
+    back = ex.read_stored(spark, str(tmp_path / "none"))
     assert back.count() == 0 and "batch" in back.columns
 
 

@@ -73,7 +73,7 @@ def test_export_stream_loses_nothing(spark):
         sx.stream_export(_stream(spark, src, schema), f"{run}/out", f"{run}/cp")
     got = sx.read_exported(spark, f"{run}/out")
     assert got.count() == 249
-    files = list(__import__("pathlib").Path(f"{run}/out").glob("epoch=*/shard=*/batch-*.json"))
+    files = list(__import__("pathlib").Path(f"{run}/out").glob("calls/*/shard=*/batch-*.json"))
     assert all(len(f.read_text().splitlines()) <= 100 for f in files)
 
 
