@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.functions.json import parse_json_text
 from sensorflow.operators.silver import DEFAULT_AS_OF, as_of_millis
+from sensorflow.session import checkpointed
 
 IMAGE_COLUMNS = ("device_id", "latitude", "longitude", "aqi", "temperature", "timestamp")
 CHANGE_COLUMNS = ("id", "op", "ts_ms", "before_id", *IMAGE_COLUMNS)
@@ -72,6 +73,34 @@ def cdc_diff(old: DataFrame, new: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
     return changed.select(*cols)
 
 
+def row_sum(columns: Sequence[str] = ("id", *IMAGE_COLUMNS)) -> Column:
+    """Sum of row hashes: a checksum that doesn't depend on the rows' order."""
+    return F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))
+
+
+def differing_parts(old: DataFrame, new: DataFrame, range_bits: Sequence[int] = (20, 8)) -> tuple[DataFrame, DataFrame]:
+    """The rows of both tables in those ranges of ids where the tables differ.
+
+    Checksums are compared over ranges of ``2**bits`` ids, first over large ones and then, only where these differ, over
+    smaller ones.  So large tables with few changes are compared without shuffling their rows, and :func:`cdc_diff` of
+    what is left gives the same changes as that of the whole tables.
+    """
+    for bits in range_bits:
+        number = F.shiftright("id", bits)
+        there, here = (rows.groupBy(number.alias("range")).agg(F.struct(F.count(F.lit(1)), row_sum()).alias(name)) for rows, name in ((old, "there"), (new, "here")))
+        differing = checkpointed(there.join(here, "range", "full_outer").where("not (there <=> here)").select("range"))
+        old, new = (rows.join(differing, number == F.col("range"), "left_semi") for rows in (old, new))
+    return old, new
+
+
+def require_equal(table: DataFrame, copy: DataFrame, name: str) -> None:
+    """Raises if a table and its copy differ in any row; the error names some of the ids that do."""
+    contents = [rows.agg(F.count(F.lit(1)), row_sum()).first() for rows in (table, copy)]
+    if contents[0] != contents[1]:
+        changes = cdc_diff(*differing_parts(table, copy)).orderBy("id").limit(10).collect()
+        raise RuntimeError(f"{name} differs from its table, among others in the ids {', '.join(str(row['id']) for row in changes)}")
+
+
 def replay_changes(changes: DataFrame) -> DataFrame:
     """Current rows after applying ordered change records: the last record per id, unless it is a delete.
 
@@ -100,8 +129,8 @@ def change_envelopes(changes: DataFrame, topic: str = READINGS_TOPIC) -> DataFra
     )
 
 
-def parse_envelopes(messages: DataFrame) -> DataFrame:
-    """Flat change records read back from JSON envelopes."""
+def parse_envelopes(messages: DataFrame, *others: str) -> DataFrame:
+    """Flat change records read back from JSON envelopes, with the ``others`` of the messages' columns."""
     v = parse_json_text(F.col("value").cast("string"))
 
     def get(path: str, kind: str) -> Column:
@@ -118,6 +147,7 @@ def parse_envelopes(messages: DataFrame) -> DataFrame:
         get("$.after.aqi", "int").alias("aqi"),
         get("$.after.temperature", "decimal(5,2)").alias("temperature"),
         get("$.after.timestamp", "string").try_cast("timestamp").alias("timestamp"),
+        *others,
     )
 
 
@@ -170,15 +200,6 @@ def raw_landing_rows(landed: DataFrame) -> DataFrame:
     )
 
 
-def not_yet_landed(landed: DataFrame, existing_raw: DataFrame) -> DataFrame:
-    """Landing rows whose (partition, offset) is not in the raw table yet, so a rerun lands nothing twice.
-
-    A left anti join on the transport key; both sides shuffle on it once.
-    """
-    keys = landed_from_raw(existing_raw).select("kafka_partition", "kafka_offset")
-    return landed.join(keys, ["kafka_partition", "kafka_offset"], "left_anti")
-
-
 def landed_from_raw(raw: DataFrame) -> DataFrame:
     """The landing columns read back from the raw table's two-column layout."""
     m = parse_json_text(F.col("record_metadata"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from sensorflow.operators import cdc
 from sensorflow.operators.silver import DEFAULT_AS_OF
 from sensorflow.session import new_run_dir, path_exists, use_utc
+from sensorflow.sources.offsets import LandedOffsets
 from sensorflow.sources.tables import CDC_MESSAGES, RAW_EVENTS, SNAPSHOT_ROWS, read_table
 from sensorflow.sources.topics import publish, read_topic
 
@@ -98,11 +100,22 @@ FROM cdc_messages WHERE topic = 'cdc.public.iot_events'"""
 
 
 def land_into(spark: SparkSession, messages: DataFrame, raw_path: str) -> None:
-    """Appends the readings change messages not yet in the raw table at ``raw_path``."""
-    landed = cdc.land_changes(messages)
-    if path_exists(spark, raw_path):
-        landed = cdc.not_yet_landed(landed, spark.read.schema(LANDING_DDL).parquet(raw_path))
-    cdc.raw_landing_rows(landed).write.mode("append").parquet(raw_path)
+    """Appends the readings change messages not yet in the raw table at ``raw_path``.
+
+    The set of landed offsets beside the table tells them apart, so the table itself isn't read.  The messages of one call hold
+    each offset once, as a read of a topic does.
+    """
+    landed = LandedOffsets(spark, f"{raw_path}_offsets")
+    open_entries = landed.unconfirmed() if path_exists(spark, landed.root) else ["earlier"]
+    if open_entries and path_exists(spark, raw_path):
+        table = cdc.landed_from_raw(spark.read.schema(LANDING_DDL).parquet(raw_path))
+        there = table.select(F.col("kafka_partition").alias("partition"), F.col("kafka_offset").alias("offset"))
+        for entry in open_entries:
+            landed.confirm(entry, there)
+    new = landed.not_landed(messages.where(F.col("topic") == cdc.READINGS_TOPIC), "partition", "offset")
+    landed.plan(entry := uuid.uuid4().hex, new)
+    cdc.raw_landing_rows(cdc.land_changes(new)).write.mode("append").parquet(raw_path)
+    landed.confirm(entry)
 
 
 def raw_preview(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:

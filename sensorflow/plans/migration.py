@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.operators import cdc
@@ -37,18 +37,11 @@ def migrate(spark: SparkSession, table: str, arriving: DataFrame, root: str, as_
     land_into(spark, read_topic(spark, topic), raw)
     gold = materialize(spark, spark.read.schema(LANDING_DDL).parquet(raw), root, as_of, raw_path=raw)
     stored = st.read_silver(spark, st.silver_path(root)).withColumnsRenamed({"event_id": "id", "event_timestamp": "timestamp"})
-    there, here = _contents(spark.read.parquet(table)), _contents(stored)
-    if there != here:
-        raise RuntimeError(f"the warehouse differs from the readings table: {here} instead of {there}")
+    there, here = (rows.select("id", *cdc.IMAGE_COLUMNS).withColumn("temperature", F.col("temperature").cast("double")) for rows in (spark.read.parquet(table), stored))
+    cdc.require_equal(there, here, "the warehouse")
     return gold
 
 
-def _contents(readings: DataFrame) -> Row:
-    """Number of readings and a checksum that doesn't depend on their order, so that tables are compared without a shuffle."""
-    row = F.xxhash64("id", "device_id", "latitude", "longitude", "aqi", F.col("temperature").cast("double"), "timestamp")
-    return readings.agg(F.count(F.lit(1)).alias("readings"), F.sum(row.cast("decimal(38,0)")).alias("checksum")).first()
-
-
 def migrate_to_warehouse(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Daily device statistics of a warehouse built from the standing readings table while new readings arrive.
 
