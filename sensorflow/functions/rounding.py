@@ -15,11 +15,21 @@ from pyspark.sql import functions as F
 UNIT_DIGITS = 15
 
 
-def exact_parts(column: str, name: str) -> list[Column]:
-    """Aggregates of a double column from which :func:`exact_mean` takes its mean; partial sums can be merged."""
+def exact_parts(column: str, name: str, times: Column | None = None) -> list[Column]:
+    """Aggregates of a double column from which :func:`exact_mean` takes its mean; partial sums can be merged.
+
+    With ``times`` each value counts so many times; -1 takes it back.
+    """
     value = F.col(column)
     # A double is cast to the decimal it prints as.  Values too large for it leave the exact sum incomplete.
     units = (value.try_cast(f"decimal(33,{UNIT_DIGITS})") * F.lit(10**UNIT_DIGITS).cast("decimal(16,0)")).cast("decimal(38,0)")
+    if times is not None:
+        return [
+            F.try_sum(units * times).alias(f"_{name}_sum"),
+            F.coalesce(F.sum(F.when(units.isNotNull(), times)), F.lit(0)).alias(f"_{name}_exact"),
+            F.coalesce(F.sum(F.when(value.isNotNull(), times)), F.lit(0)).alias(f"_{name}_n"),
+            F.sum(value * times).alias(f"_{name}_total"),
+        ]
     return [
         F.try_sum(units).alias(f"_{name}_sum"),
         F.count(units).alias(f"_{name}_exact"),

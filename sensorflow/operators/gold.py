@@ -54,7 +54,8 @@ def gold_parts(silver: DataFrame) -> DataFrame:
     )
 
 
-def _finish(p: DataFrame, as_of: dt.datetime | None) -> DataFrame:
+def finish(p: DataFrame, as_of: dt.datetime | None) -> DataFrame:
+    """The gold model from merged parts: means are rounded here, once."""
     cols = [
         "device_id",
         "event_date",
@@ -78,12 +79,12 @@ def gold_from_parts(parts: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> Dat
     merge = {"max": F.max, "min": F.min}
     columns = [c for c in parts.columns if c not in GROUP_KEYS]
     merged = parts.groupBy(*GROUP_KEYS).agg(*[merge.get(c[:3], F.try_sum)(c).alias(c) for c in columns])
-    return _finish(merged, as_of)
+    return finish(merged, as_of)
 
 
 def gold_daily_device(silver: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The twelve-column gold model: counts, AQI and temperature statistics and mean position."""
-    return _finish(gold_parts(silver), as_of)
+    return finish(gold_parts(silver), as_of)
 
 
 def gold_reading_counts(silver: DataFrame) -> DataFrame:

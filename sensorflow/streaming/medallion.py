@@ -106,14 +106,10 @@ def medallion_batch(spark: SparkSession, root: str, as_of: dt.datetime):
         touched = [r["event_date"] for r in written.select("event_date").distinct().collect()]
         if not touched:
             return
-        days = [d for d in touched if d is not None]
-        keep = F.col("event_date").isin([F.lit(d) for d in days]) if days else F.lit(False)
-        if None in touched:
-            keep = keep | F.col("event_date").isNull()
         parts = gd.gold_parts(written)
         parts_root = f"{root}/{st.ANALYTICS_NS}/{GOLD_PARTS}"
         st.write_partitioned(parts, f"{parts_root}/batch_id={batch_id}")
-        stored = spark.read.schema(f"{parts._jdf.schema().toDDL()}, batch_id bigint").parquet(parts_root).filter(keep)
+        stored = spark.read.schema(f"{parts._jdf.schema().toDDL()}, batch_id bigint").parquet(parts_root).filter(st.on_dates(touched))
         st.write_partitioned(gd.gold_from_parts(stored.select(parts.columns), as_of), st.gold_path(root), dynamic=True)
 
     return handle
