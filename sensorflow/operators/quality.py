@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.functions.severity import AQI_LABELS
@@ -42,6 +42,18 @@ DECLARED_CHECKS: tuple[tuple[str, str, str], ...] = (
 )
 
 
+def check_counts(layer: str, accepted: Sequence[str] = AQI_LABELS) -> list[Column]:
+    """Aggregates of a layer's rows: all ``rows``, and the failures of each declared check that needs no shuffle, named by the check."""
+    counts = [F.count(F.lit(1)).alias("rows")]
+    for check in DECLARED_CHECKS:
+        column = F.col(check[2])
+        if check[:2] == (layer, "not_null"):
+            counts.append(F.count_if(column.isNull()).alias("/".join(check)))
+        elif check[:2] == (layer, "accepted_values"):
+            counts.append(F.size(F.collect_set(F.when(~column.isin(list(accepted)), column))).alias("/".join(check)))
+    return counts
+
+
 def _failure_counts(layer: str, df: DataFrame, checks, accepted: Sequence[str]) -> DataFrame:
     """One pass over a table for its NULL and accepted-value checks, unpivoted to one row per check."""
     aggs = []
