@@ -1,8 +1,9 @@
 """The device registry as a dimension: which firmware and site each device had, and when.
 
-Registry changes arrive as messages keyed by device.  They are few for each
-device, so periods are built by a window over one device's changes, and
-readings look their period up in the array of their device's periods.
+Registry changes arrive as messages keyed by device.  Windows and joins work
+on single days of a device: what holds at the start of a day is carried in from a
+table with one row for each device and day.  So neither a device with very many
+changes nor one with very many readings ends up in one task.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ def registry_changes(messages: DataFrame, topic: str = REGISTRY_TOPIC) -> DataFr
     key, value = parse_json_text(F.col("key").cast("string")), parse_json_text(text)
     time = F.try_variant_get(value, "$.ts_ms", "variant")
     exact = F.try_variant_get(time, "$", "decimal(38,9)")
-    is_whole = (F.schema_of_variant(time) != "STRING") & (exact == F.floor(exact))
+    is_whole = F.schema_of_variant(time).rlike("^(BIGINT|DECIMAL|DOUBLE)") & (exact == F.floor(exact))
     registered = F.coalesce(json_string(value, "$.op") != "d", F.lit(True))
     state = F.struct(
         registered.alias("registered"),
@@ -44,21 +45,47 @@ def registry_changes(messages: DataFrame, topic: str = REGISTRY_TOPIC) -> DataFr
     return known.groupBy("device_id", "at").agg(F.max_by("state", "order").alias("state"))
 
 
+def _with_neighbour(rows: DataFrame, time: str, value: str, name: str, later: bool = False) -> DataFrame:
+    """Adds ``name``: the ``value`` of the device's row before (or after) this one in order of ``time``.
+
+    Within a day a window finds it; the first row of a day takes it from the last row of an earlier day.
+    """
+    way = F.desc if later else F.asc
+    dated = rows.withColumn("_day", utc_date(time))
+    edge = (F.min_by if later else F.max_by)(F.struct(value), time)
+    days = dated.groupBy("device_id", "_day").agg(edge.alias("_edge"))
+    days = days.select("device_id", "_day", F.lag("_edge").over(Window.partitionBy("device_id").orderBy(way("_day"))).alias("_carried"))
+    own = F.lag(F.struct(value)).over(Window.partitionBy("device_id", "_day").orderBy(way(time)))
+    joined = dated.withColumn("_own", own).join(days, ["device_id", "_day"])
+    return joined.withColumn(name, F.coalesce("_own", "_carried")[value]).drop("_day", "_own", "_carried")
+
+
 def registry_periods(changes: DataFrame) -> DataFrame:
     """Unbroken periods of the same firmware and site; ``valid_to`` is NULL for those still in force."""
-    by_time = Window.partitionBy("device_id").orderBy("at")
-    starts = changes.withColumn("before", F.lag("state").over(by_time)).where("not (state <=> before)")
-    ended = starts.withColumn("valid_to", F.lead("at").over(by_time)).where("state.registered")
+    starts = _with_neighbour(changes, "at", "state", "before").where("not (state <=> before)").drop("before")
+    ended = _with_neighbour(starts, "at", "at", "valid_to", later=True).where("state.registered")
     return ended.select("device_id", F.col("at").alias("valid_from"), "valid_to", "state.firmware", "state.site")
 
 
+def periods_by_day(periods: DataFrame, days: DataFrame) -> DataFrame:
+    """For each of ``days`` (``device_id``, ``day``), the ``period`` in force when it begins; and each period on the day it begins."""
+    begun = periods.select("device_id", utc_date("valid_from").alias("day"), F.struct("valid_from", "valid_to", "firmware", "site").alias("period"))
+    last = begun.groupBy("device_id", "day").agg(F.max_by("period", "period.valid_from").alias("last"), F.lit(False).alias("wanted"))
+    asked = days.select("device_id", "day", F.lit(None).cast(last.schema["last"].dataType).alias("last"), F.lit(True).alias("wanted"))
+    each = last.unionByName(asked).groupBy("device_id", "day").agg(F.max("last").alias("last"), F.max("wanted").alias("wanted"))
+    earlier = Window.partitionBy("device_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    opened = each.withColumn("period", F.last("last", ignorenulls=True).over(earlier)).where("wanted and period is not null")
+    holds = F.col("period.valid_to").isNull() | (F.col("period.valid_to") > F.col("day").cast("timestamp"))
+    return opened.where(holds).select("device_id", "day", "period").unionByName(begun)
+
+
 def with_registry(silver: DataFrame, periods: DataFrame) -> DataFrame:
     """Readings with the firmware and site their device had at their time."""
-    held = periods.groupBy("device_id").agg(F.collect_list(F.struct("valid_from", "valid_to", "firmware", "site")).alias("periods"))
-    at = F.col("event_timestamp")
-    covers = F.filter("periods", lambda p: (p["valid_from"] <= at) & (p["valid_to"].isNull() | (at < p["valid_to"])))
-    joined = silver.select(*ENRICHED_COLUMNS).join(held, "device_id", "left").withColumn("period", F.get(covers, F.lit(0)))
-    return joined.select(*ENRICHED_COLUMNS, "period.firmware", "period.site")
+    readings = silver.select(*ENRICHED_COLUMNS, utc_date("event_timestamp").alias("day"))
+    held = periods_by_day(periods, readings.select("device_id", "day").where("day is not null").distinct())
+    held = held.select(F.col("device_id").alias("_device"), F.col("day").alias("_day"), "period")
+    covers = F.expr("device_id = _device and day = _day and event_timestamp >= period.valid_from and (period.valid_to is null or event_timestamp < period.valid_to)")
+    return readings.join(held, covers, "left").select(*ENRICHED_COLUMNS, "period.firmware", "period.site")
 
 
 def firmware_update_effect(readings: DataFrame, periods: DataFrame, hours: int = 24) -> DataFrame:

@@ -39,6 +39,11 @@ def unhealthy_air_episodes(spark: SparkSession, folder: str, limit: int = episod
     return episodes.unhealthy_air_episodes(latest_row_per_id(read_table(spark, folder, CLEAN_EVENTS)), limit)
 
 
+def site_air_incidents(spark: SparkSession, folder: str, limit: int = episodes.UNHEALTHY_ABOVE) -> DataFrame:
+    """Unhealthy-air episodes of devices at the same site, joined into incidents with their start, recovery, peak and number of devices."""
+    return episodes.site_air_incidents(unhealthy_air_episodes(spark, folder, limit), device_registry_history(spark, folder))
+
+
 def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """Fields of landed change records that are missing, new or of another type than bronze expects."""
     use_utc(spark)
@@ -66,11 +71,11 @@ DEVICE_REGISTRY_JOIN_SQL = f"""WITH {_PERIODS_SQL}
 SELECT r.event_id, r.device_id, latitude, longitude, aqi, temperature, t AS event_timestamp, event_date, aqi_severity, firmware, site
 FROM readings r LEFT JOIN periods p ON registered AND p.device_id = r.device_id AND t >= valid_from AND (valid_to IS NULL OR t < valid_to)"""
 
-_LATEST_SQL = """latest AS (SELECT device_id, aqi, make_timestamp(epoch_us(event_timestamp)) AS t FROM clean_events
+LATEST_READINGS_SQL = """latest AS (SELECT device_id, aqi, make_timestamp(epoch_us(event_timestamp)) AS t FROM clean_events
     QUALIFY event_id IS NULL OR row_number() OVER (PARTITION BY event_id ORDER BY cdc_processed_at DESC NULLS LAST,
         kafka_ingest_at DESC NULLS LAST, aqi DESC NULLS LAST) = 1)"""
 
-UNHEALTHY_AIR_EPISODES_SQL = f"""WITH {_LATEST_SQL},
+UNHEALTHY_AIR_EPISODES_SQL = f"""WITH {LATEST_READINGS_SQL},
 times AS (SELECT device_id, t, max(aqi) AS aqi FROM latest WHERE aqi IS NOT NULL AND t IS NOT NULL GROUP BY ALL),
 marked AS (SELECT *, lead(t) OVER w AS next, count(*) FILTER (WHERE aqi <= 150) OVER w AS healthy_before
     FROM times WINDOW w AS (PARTITION BY device_id ORDER BY t))
@@ -78,7 +83,7 @@ SELECT device_id, min(t) AS started_at, max(t) AS last_unhealthy_at, arg_max(nex
        count(*) AS readings, max(aqi) AS peak_aqi
 FROM marked WHERE aqi > 150 GROUP BY device_id, healthy_before"""
 
-FIRMWARE_UPDATE_EFFECT_SQL = f"""WITH {_PERIODS_SQL}, {_LATEST_SQL},
+FIRMWARE_UPDATE_EFFECT_SQL = f"""WITH {_PERIODS_SQL}, {LATEST_READINGS_SQL},
 follows AS (SELECT *, lag(valid_to) OVER w AS last_to, lag(firmware) OVER w AS old FROM periods WHERE registered
     WINDOW w AS (PARTITION BY device_id ORDER BY valid_from)),
 updates AS (SELECT device_id, valid_from AS u, old, firmware FROM follows WHERE last_to = valid_from AND old IS DISTINCT FROM firmware)
@@ -89,3 +94,13 @@ SELECT u.device_id, u AS updated_at, old AS old_firmware, firmware AS new_firmwa
        {half_away("sum(aqi) FILTER (WHERE t >= u)", "count(aqi) FILTER (WHERE t >= u)", 10, 1)} AS avg_aqi_after
 FROM updates u LEFT JOIN latest l ON l.device_id = u.device_id AND t >= u - INTERVAL 24 HOURS AND t < u + INTERVAL 24 HOURS
 GROUP BY ALL"""
+
+SITE_AIR_INCIDENTS_SQL = f"""WITH {_PERIODS_SQL}, episodes AS ({UNHEALTHY_AIR_EPISODES_SQL}),
+placed AS (SELECT site, e.*, coalesce(recovered_at, TIMESTAMP '9999-01-01') AS ended FROM episodes e JOIN periods p ON registered AND site IS NOT NULL
+    AND p.device_id = e.device_id AND started_at >= valid_from AND (valid_to IS NULL OR started_at < valid_to)),
+marked AS (SELECT *, coalesce(started_at > max(ended) OVER (PARTITION BY site ORDER BY started_at, ended DESC
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS apart FROM placed),
+numbered AS (SELECT *, count(*) FILTER (WHERE apart) OVER (PARTITION BY site ORDER BY started_at, ended DESC ROWS UNBOUNDED PRECEDING) AS incident FROM marked)
+SELECT site, min(started_at) AS started_at, nullif(max(ended), TIMESTAMP '9999-01-01') AS recovered_at, count(DISTINCT device_id) AS devices,
+       count(*) AS episodes, max(peak_aqi) AS peak_aqi
+FROM numbered GROUP BY site, incident"""
