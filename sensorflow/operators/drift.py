@@ -31,7 +31,7 @@ def json_type(value: Column) -> Column:
         .when(kind.startswith("OBJECT"), "object")
         .when(kind.startswith("ARRAY"), "array")
         .when(kind == "VOID", "null")
-        .when(number == F.floor(number), "integer")
+        .when(number == F.rint(number), "integer")
         .otherwise("number")
     )
 

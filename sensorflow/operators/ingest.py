@@ -36,8 +36,9 @@ def _is_number(js: Column) -> Column:
 
 
 def _is_integral(js: Column) -> Column:
-    """A JSON number written without fraction or exponent."""
-    return F.coalesce(js.rlike(r"^-?[0-9]+$"), F.lit(False))
+    """A JSON number without a fractional part, however it is written (``5``, ``5.0`` and ``5e0`` alike)."""
+    number = F.when(_is_number(js), js.try_cast("double"))
+    return F.coalesce(number == F.rint(number), F.lit(False))
 
 
 def _is_string(js: Column) -> Column:

@@ -30,11 +30,8 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     part = F.shiftright(F.col("_pos"), _PART_BITS)
     counts = ordered.groupBy(part.alias("p")).count().orderBy("p").collect()
     starts = [0, *accumulate(r["count"] for r in counts)][:-1]
-    if counts:
-        start_map = F.create_map(*[x for r, s in zip(counts, starts) for x in (F.lit(r["p"]), F.lit(s))])
-        start = F.element_at(start_map, part)
-    else:
-        start = F.lit(0).cast("bigint")
+    by_part = dict(zip((r["p"] for r in counts), starts))
+    start = F.get(F.lit([by_part.get(p, 0) for p in range(max(by_part, default=0) + 1)]), part.cast("int"))
     ranked = ordered.withColumn(name, (start + F.col("_pos").bitwiseAND(F.lit(_LOCAL_MASK)) + 1).cast("bigint"))
     return ranked.drop("_tiebreak", "_pos")
 

@@ -39,14 +39,14 @@ typed AS (
     FROM decoded)"""
 
 _NUM = "IN ('UBIGINT', 'BIGINT', 'DOUBLE')"
-_INT = "IN ('UBIGINT', 'BIGINT')"
+_WHOLE_AQI = f"(k_aqi {_NUM} AND {q.jdouble('v', '$.aqi')} = round({q.jdouble('v', '$.aqi')}))"
 
 TELEMETRY_DECODE_SQL = f"""WITH {_DECODED}
 SELECT partition, "offset", broker_time, key_text, payload,
        CASE WHEN k_dev = 'VARCHAR' THEN json_extract_string(v, '$.device_id') END AS device_id,
        CASE WHEN k_lat {_NUM} THEN {q.jdouble('v', '$.latitude')} END AS latitude,
        CASE WHEN k_lon {_NUM} THEN {q.jdouble('v', '$.longitude')} END AS longitude,
-       CASE WHEN k_aqi {_INT} THEN try_cast(json_extract_string(v, '$.aqi') AS INTEGER) END AS aqi,
+       CASE WHEN {_WHOLE_AQI} THEN try_cast(json_extract_string(v, '$.aqi') AS INTEGER) END AS aqi,
        CASE WHEN k_temp {_NUM} THEN {q.jdouble('v', '$.temperature')} END AS temperature,
        CASE WHEN k_ts = 'VARCHAR' THEN json_extract_string(v, '$.timestamp') END AS timestamp_text,
        v IS NULL AS corrupt
@@ -60,7 +60,7 @@ validated AS (
              WHEN NOT coalesce(k_lat {_NUM}, false) THEN 'latitude'
              WHEN NOT coalesce(k_lon {_NUM}, false) THEN 'longitude'
              WHEN k_aqi IS NOT NULL AND k_aqi <> 'NULL'
-                  AND NOT (k_aqi {_INT} AND try_cast(json_extract_string(v, '$.aqi') AS INTEGER) IS NOT NULL) THEN 'aqi'
+                  AND NOT ({_WHOLE_AQI} AND try_cast(json_extract_string(v, '$.aqi') AS INTEGER) IS NOT NULL) THEN 'aqi'
              WHEN k_temp IS NOT NULL AND k_temp <> 'NULL'
                   AND NOT (k_temp {_NUM} AND abs({q.jdouble('v', '$.temperature')}) < 999.995) THEN 'temperature'
              WHEN k_ts IS NOT NULL AND k_ts <> 'NULL'
@@ -106,8 +106,8 @@ SELECT partition, "offset", broker_time, reject_reason, payload FROM validated W
 
 def ingest_assign_ids(spark: SparkSession, folder: str, start: int = 1) -> DataFrame:
     """Accepted messages with consecutive ids in (partition, offset) order."""
-    numbered = ig.ingest_assign_ids(ig.ingest_contract(_messages(spark, folder)), start)
-    return numbered.select("partition", "offset", "id")
+    verdicts = ig.ingest_contract(_messages(spark, folder)).select("partition", "offset", "reject_reason")
+    return ig.ingest_assign_ids(checkpointed(verdicts), start).select("partition", "offset", "id")
 
 
 INGEST_ASSIGN_IDS_SQL = f"""WITH {VALIDATED_CTE}
@@ -165,7 +165,7 @@ def archive_readings_hourly(spark: SparkSession, folder: str, time_col: str = "t
     messages = _messages(spark, folder)
     root = new_run_dir(spark, "archive")
     archive.write_hourly_archive(messages, root, time_col).agg(F.sum("records")).collect()
-    return archive.read_hourly_archive(spark, root)
+    return archive.read_hourly_archive(spark, root).withColumn("payload", F.col("payload").cast("string"))
 
 
 ARCHIVE_READINGS_HOURLY_SQL = """SELECT strftime(timestamp AT TIME ZONE 'UTC', '%Y') AS year, strftime(timestamp AT TIME ZONE 'UTC', '%m') AS month,
@@ -209,7 +209,7 @@ def restore_from_archive(spark: SparkSession, folder: str, as_of: dt.datetime =
         "offset",
         F.to_timestamp(F.concat_ws(" ", F.concat_ws("-", "year", "month", "day"), "hour"), "yyyy-MM-dd HH").alias("timestamp"),
         F.lit(None).cast("binary").alias("key"),
-        F.col("payload").cast("binary").alias("value"),
+        F.col("payload").alias("value"),
     )
     append_readings(spark, archived, f"{root}/iot_events", f"{root}/quarantine", as_of)
     return spark.read.parquet(f"{root}/iot_events").drop("id")

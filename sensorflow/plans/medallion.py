@@ -129,9 +129,10 @@ def append_to_layers(spark: SparkSession, raw: DataFrame, root: str, as_of: dt.d
     added.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(st.silver_path(root))
     touched = added.select(F.col("device_id").alias("_device"), F.col("event_date").alias("_date")).distinct()
     same = F.expr("device_id <=> _device and event_date <=> _date")
-    dates = F.broadcast(touched.select("_date").distinct())  # one row a day
-    gold = st.read_gold(spark, st.gold_path(root)).join(dates, F.expr("event_date <=> _date"), "left_semi")
-    recomputed = gd.gold_daily_device(st.read_silver(spark, st.silver_path(root)).join(touched, same, "left_semi"), as_of)
+    on_touched_dates = st.on_dates([row["_date"] for row in touched.select("_date").distinct().collect()])
+    gold = st.read_gold(spark, st.gold_path(root)).where(on_touched_dates)
+    silver = st.read_silver(spark, st.silver_path(root)).where(on_touched_dates)
+    recomputed = gd.gold_daily_device(silver.join(touched, same, "left_semi"), as_of)
     fresh = checkpointed(gold.join(touched, same, "left_anti").unionByName(recomputed))
     st.write_partitioned(fresh, st.gold_path(root), dynamic=True)
 

@@ -17,9 +17,10 @@ UTC = "UTC"
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC; all dates in the pipeline are UTC days."""
-    if spark.conf.get("spark.sql.session.timeZone", None) != UTC:
-        spark.conf.set("spark.sql.session.timeZone", UTC)
+    """Pins the session time zone to UTC, as all dates in the pipeline are UTC days, and lets JSON objects repeat a key (the last value counts)."""
+    for name, value in (("spark.sql.session.timeZone", UTC), ("spark.sql.variant.allowDuplicateKeys", "true")):
+        if spark.conf.get(name, None) != value:
+            spark.conf.set(name, value)
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -30,7 +30,7 @@ MANIFEST_SCHEMA = "file string, records long"
 
 
 def hourly_layout(messages: DataFrame, time_col: str = "timestamp") -> DataFrame:
-    """Archivable messages (non-NULL value) with UTC folder fields and the payload text."""
+    """Archivable messages (non-NULL value) with UTC folder fields and the payload as received."""
     t = F.col(time_col)
     return messages.filter(F.col("value").isNotNull()).select(
         "topic",
@@ -40,7 +40,7 @@ def hourly_layout(messages: DataFrame, time_col: str = "timestamp") -> DataFrame
         F.date_format(t, "MM").alias("month"),
         F.date_format(t, "dd").alias("day"),
         F.date_format(t, "HH").alias("hour"),
-        F.col("value").cast("string").alias("payload"),
+        F.col("value").alias("payload"),
     )
 
 
@@ -50,29 +50,29 @@ def _writer(root: str, max_records: int):
         files: list[str] = []
         counts: list[int] = []
         run_key = None
-        lines: list[str] = []
+        lines: list[bytes] = []
         start = last = None
 
-        def put(key, name_tail: str, text: str, records: int):
+        def put(key, name_tail: str, content: bytes, records: int):
             topic, part, y, m, d, h = key
             folder = f"{base}/year={y}/month={m}/day={d}/hour={h}"
             filesystem.create_dir(folder, recursive=True)
             name = f"{folder}/{topic}+{part}+{name_tail}"
             with filesystem.open_output_stream(name) as out:
-                out.write(text.encode("utf-8"))
+                out.write(content)
             files.append(name)
             counts.append(records)
 
         def flush():
             if lines:
-                put(run_key, f"{start}.json", "\n".join(lines) + "\n", len(lines))
+                put(run_key, f"{start}.json", b"\n".join(lines) + b"\n", len(lines))
 
         for batch in batches:
             cols = batch.to_pydict()
             for i in range(batch.num_rows):
                 key = (cols["topic"][i], cols["partition"][i], cols["year"][i], cols["month"][i], cols["day"][i], cols["hour"][i])
                 off, payload = cols["offset"][i], cols["payload"][i]
-                if "\n" in payload:
+                if b"\n" in payload:
                     # A payload that spans lines gets a file of its own, kept whole.
                     flush()
                     run_key, lines, start = None, [], None
@@ -104,12 +104,12 @@ def write_hourly_archive(
 
 
 def read_hourly_archive(spark: SparkSession, root: str) -> DataFrame:
-    """Archived messages read back: folder fields, partition, offset and the unchanged payload."""
+    """Archived messages read back: folder fields, partition, offset and the payload's bytes, unchanged."""
     folders = r".*/year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})/hour=([0-9]{2})/(.*)\+([0-9]+)\+([0-9]+)"
 
     def files(glob: str):
-        read = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=glob)
-        return read.select(F.col("_metadata.file_path").alias("path"), "value")
+        read = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", glob).load(root)
+        return read.select("path", "content")
 
     def fields(name: str):
         return [
@@ -118,10 +118,12 @@ def read_hourly_archive(spark: SparkSession, root: str) -> DataFrame:
             F.regexp_extract("path", name, 7).cast("bigint").alias("start"),
         ]
 
-    # Every line file ends with one newline; cut exactly that one (an empty last payload leaves a second).
-    lines = F.split(F.regexp_replace(F.col("value"), r"\n\z", ""), "\n")
-    runs = files("*[0-9].json").select(*fields(folders + r"\.json$"), F.posexplode(lines).alias("line", "payload"))
-    runs = runs.select(*FOLDER_COLUMNS, "partition", (F.col("start") + F.col("line")).alias("offset"), "payload")
-    whole = files("*.whole.json").select(*fields(folders + r"\.whole\.json$"), F.col("value").alias("payload"))
+    # Payloads need not be text.  ISO-8859-1 has a character for every byte, so splitting there changes none of them.
+    # A line file ends with a newline, behind which there is no payload.
+    lines = F.split(F.decode("content", "ISO-8859-1"), "\n", -1)
+    runs = files("*[0-9].json").select(*fields(folders + r"\.json$"), F.posexplode(F.slice(lines, 1, F.size(lines) - 1)).alias("line", "payload"))
+    payload = F.encode("payload", "ISO-8859-1").alias("payload")
+    runs = runs.select(*FOLDER_COLUMNS, "partition", (F.col("start") + F.col("line")).alias("offset"), payload)
+    whole = files("*.whole.json").select(*fields(folders + r"\.whole\.json$"), F.col("content").alias("payload"))
     whole = whole.select(*FOLDER_COLUMNS, "partition", F.col("start").alias("offset"), "payload")
     return runs.unionByName(whole)

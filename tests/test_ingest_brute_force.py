@@ -65,7 +65,7 @@ def expected(value: str | None):
     if not number(get["longitude"]):
         return "longitude", None
     aqi = get["aqi"]
-    if aqi is not missing and aqi is not None and not (isinstance(aqi, int) and not isinstance(aqi, bool) and -2**31 <= aqi < 2**31):
+    if aqi is not missing and aqi is not None and not (number(aqi) and aqi == int(aqi) and -2**31 <= aqi < 2**31):
         return "aqi", None
     temp = get["temperature"]
     if temp is not missing and temp is not None and not (number(temp) and abs(decimal.Decimal(temp)) < decimal.Decimal("999.995")):
@@ -86,7 +86,7 @@ def _messages(n, seed=3):
     rng = random.Random(seed)
     devices = ["device_000007", "DEVICE_000001", "capteur_été_" + "ü" * 38, "device_000002 ", "", "x" * 50, "x" * 51, None, 17]
     numbers = ["51.5", "-0.1234567", "1e2", "0", "-0", "12.0", '"51.5"', "null", "true", "99999999999999999999"]
-    aqis = ["42", "-3", "12.6", '"12"', "null", "2147483648", "0", "1e1", "150"]
+    aqis = ["42", "-3", "12.6", '"12"', "null", "2147483648", "0", "1e1", "5.0", "1.5e1", "15e-1", "true", "150"]
     temps = ["21.555", "21.5", "-0.004", "999.994", "999.995", "-1000.0", "1234.5", '"20.1"', "null", "0.125", "-0.125"]
     times = ["2026-03-01T10:00:00Z", "2026-03-01 10:00:00", "2026-03-01T10:00:00.123456789-05:00", "now", "",
              "1774847619", "1774847619000", "2026-02-30T00:00:00Z", "12:30:00", " 2026-03-01T10:00:00Z", "2026-03-01T10:00:00+14:00"]
