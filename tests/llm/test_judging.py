@@ -54,8 +54,7 @@ def test_templates_spread_labels_to_like_paths(spark):
     rows = [("h", f"/{kind}/{k}", None if k % 5 == 0 else verdict) for kind, verdict in (("shop", "block"), ("news", "allow")) for k in range(100)]
     pages = spark.createDataFrame(rows, "host string, path string, verdict string")
     found = url_filter.path_templates(pages.withColumn("shape", url_filter.path_shape(pages["path"]))).collect()
-    shares = {r.path.split("/")[1]: r.rejected / r.examples for r in found}
-    assert len(found) == 200 and shares == {"shop": 1.0, "news": 0.0}
+    assert {tuple(r.shape): r.rejected / r.examples for r in found} == {("shop", "*"): 1.0, ("news", "*"): 0.0}
 
 
 def test_a_url_without_a_rule_is_blocked_by_its_template(spark):
