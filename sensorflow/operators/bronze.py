@@ -3,7 +3,8 @@
 A landed row holds two JSON texts: ``record_content`` (the change envelope
 with ``before``, ``after``, ``op`` and ``ts_ms``) and ``record_metadata``
 (topic partition, offset and broker ``CreateTime``).  Each text is parsed
-once into a variant and read by path; nothing is dropped.
+once into a variant and read by path; nothing is dropped.  Landed rows that were
+stored as variants (:func:`parsed_landing`) are read without any parsing.
 """
 
 from __future__ import annotations
@@ -44,13 +45,21 @@ BRONZE_COLUMNS = (
 )
 
 
+def parsed_landing(raw: DataFrame) -> DataFrame:
+    """Landed rows with both texts as variants; text that isn't valid JSON becomes NULL."""
+    return raw.select(parse_json_text(F.col(METADATA)).alias(METADATA), parse_json_text(F.col(CONTENT)).alias(CONTENT))
+
+
 def _parsed(raw: DataFrame) -> DataFrame:
     """Both texts parsed once per row.
 
     The parse sits in a one-row ``inline`` so that filters on bronze columns
     stop above it: Catalyst would otherwise push them below the projection
-    and inline the JSON parse into every predicate.
+    and inline the JSON parse into every predicate.  Stored variants have no
+    such barrier, so that only the fields in use are read.
     """
+    if dict(raw.dtypes)[CONTENT] == "variant":
+        return raw.select(F.col(CONTENT).alias("_c"), F.col(METADATA).alias("_m"))
     parsed = F.struct(parse_json_text(F.col(CONTENT)).alias("_c"), parse_json_text(F.col(METADATA)).alias("_m"))
     return raw.select(F.inline(F.array(parsed)))
 

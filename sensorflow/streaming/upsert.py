@@ -4,13 +4,14 @@ The stored state holds, per reading id, the change with the highest offset
 seen so far, deletes included as tombstones, so a replayed or out-of-order
 older record never overwrites a newer one and never brings a deleted id
 back.  A batch only appends its own latest change per id.  Readers take the one
-with the highest offset over all batches, in one shuffle on ``event_id``, and
-compaction now and then folds the batches into one, so that reads stay cheap.
+with the highest offset over all batches, without a shuffle, as the table is bucketed by
+id, and compaction now and then folds the batches into one, so that reads stay cheap.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from sensorflow.operators import silver as sv
 from sensorflow.operators.silver import DEFAULT_AS_OF
 from sensorflow.streaming.medallion import committed
 
+# Fixed for the life of a table; a bucket should fit a task.
+BUCKETS = 16
 STATE_FIELDS = (
     "kafka_offset",
     "op_type",
@@ -69,45 +72,43 @@ def current_rows(state: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFr
 
 
 class CurrentStateTable:
-    """A current-state table under ``root``: a ``batch=<n>`` folder per merge and a ``base=<n>`` folder per compaction.
+    """A current-state table below ``root``, bucketed by reading id.
 
-    A folder counts once Spark has committed it (its ``_SUCCESS`` marker is
-    there), so a merge that dies half-way leaves the previous state in force.
+    A batch is appended to the buckets of its ids, so reading the state shuffles none of it.  A batch that dies half-way or
+    comes again changes nothing, as the change with the highest offset counts.  Compaction writes a new
+    generation of the table, which takes over once Spark has committed it.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
+        self.spark, self.root, self.buckets = spark, root, buckets
+        self._use(max(committed(spark, root, "generation="), default=1))
 
-    def _read(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], STATE_DDL)
-        return self.spark.read.schema(STATE_DDL).parquet(*(f"{self.root}/{folder}" for folder in folders))
+    def _use(self, generation: int) -> None:
+        self.generation = generation
+        path = f"{self.root}/generation={generation}"
+        self.name = f"current_readings_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({STATE_DDL}) USING parquet CLUSTERED BY (event_id) INTO {self.buckets} BUCKETS LOCATION '{path}'"
+        )
 
-    def _folders(self) -> tuple[int, list[str]]:
-        """The last committed batch, and the folders that make up the state: the newest base and the batches after it."""
-        base = max(committed(self.spark, self.root, "base="), default=0)
-        later = [n for n in committed(self.spark, self.root, "batch=") if n > base]
-        return max(later, default=base), [*([f"base={base}"] if base else []), *(f"batch={n}" for n in later)]
-
-    def version(self) -> int:
-        """The number of the last committed batch."""
-        return self._folders()[0]
+    def changes(self) -> DataFrame:
+        """All changes applied since the last compaction, and what it left."""
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.name)
 
     def state(self) -> DataFrame:
         """Per id the change with the highest offset, deletes included."""
-        return latest_per_id(self._read(self._folders()[1]))
+        return latest_per_id(self.changes())
 
     def apply(self, raw_batch: DataFrame) -> None:
         """Appends the latest changes of one batch of landed records."""
-        last, _ = self._folders()
-        latest_per_id(latest_changes(raw_batch)).write.mode("overwrite").parquet(f"{self.root}/batch={last + 1}")
+        latest_per_id(latest_changes(raw_batch)).repartition(self.buckets, "event_id").write.insertInto(self.name)
 
     def compact(self) -> None:
-        """Folds all batches so far into a new base."""
-        last, folders = self._folders()
-        if len(folders) > 1:
-            latest_per_id(self._read(folders)).write.mode("overwrite").parquet(f"{self.root}/base={last}")
+        """Folds all changes so far into a new generation, one for each id."""
+        state = self.state()
+        self._use(self.generation + 1)
+        state.write.insertInto(self.name)
 
     def rows(self, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
         return current_rows(self.state(), as_of)

@@ -63,14 +63,19 @@ def test_backfill_empties_dates_without_rows(spark, tmp_path):
 def test_state_grows_by_its_batches(spark, tmp_path):
     table = CurrentStateTable(spark, f"{tmp_path}/state")
     batches = [[("c", 1, 5), ("c", 2, 6)], [("u", 1, 9)], [("u", 1, 7)], [("d", 2, 8)]]
+    sizes = []
     for batch in [*batches, batches[1]]:  # an older change comes late, and one batch again
         rows = [change(op, reading(k, aqi=offset) if op != "d" else None, {"id": k} if op == "d" else None, offset=offset) for op, k, offset in batch]
         table.apply(raw_df(spark, rows))
-    assert spark.read.parquet(f"{tmp_path}/state/batch=2").count() == 1
+        sizes.append(table.changes().count())
+    assert sizes == [2, 3, 4, 5, 6]
+    plan = table.state()._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Bucketed: true" in plan
     expected = [(1, 9)]
     assert [(r.event_id, r.aqi) for r in table.rows().collect()] == expected
     table.compact()
-    assert table._folders()[1] == ["base=5"] and [(r.event_id, r.aqi) for r in table.rows().collect()] == expected
+    for again in (table, CurrentStateTable(spark, f"{tmp_path}/state")):  # also for those who open it later
+        assert again.changes().count() == 2 and [(r.event_id, r.aqi) for r in again.rows().collect()] == expected
 
 
 def test_published_changes_can_be_landed(spark, tmp_path):

@@ -89,7 +89,7 @@ def test_current_state_merges_ignore_older_records(spark):
         table.apply(raw_df(spark, batch))
     rows = {r["event_id"]: r["aqi"] for r in table.rows(AS_OF).collect()}
     assert rows == {1: 30, 3: 7}
-    assert table.version() == 4
+    assert table.changes().count() == 2 * (2 + 3)
 
 
 def test_continuous_landing_query_runs_until_stopped(spark):
