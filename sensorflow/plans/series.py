@@ -28,12 +28,12 @@ def forecast_next_day(spark: SparkSession, folder: str, start: dt.datetime = FOR
 
 
 def _line(measure: str) -> str:
-    return f"""{measure}_points AS (SELECT device_id, t AS at, avg({measure}) AS v FROM latest
+    return f"""{measure}_points AS (SELECT device_id, t AS p, avg({measure}) AS v FROM latest
     WHERE t IS NOT NULL AND isfinite(CAST({measure} AS DOUBLE)) GROUP BY ALL),
-{measure}_next AS (SELECT *, lead(at) OVER w AS next_at, lead(v) OVER w AS next_v FROM {measure}_points WINDOW w AS (PARTITION BY device_id ORDER BY at)),
-{measure}_hours AS (SELECT p.device_id, h.hour, CASE WHEN at = hour THEN v
-        ELSE v + (next_v - v) * (epoch_us(hour) - epoch_us(at)) / (epoch_us(next_at) - epoch_us(at)) END AS {measure}
-    FROM {measure}_next p JOIN hours h ON hour = at OR (hour > at AND hour < next_at AND next_at - at <= INTERVAL 6 HOURS))"""
+{measure}_next AS (SELECT *, lead(p) OVER w AS next_p, lead(v) OVER w AS next_v FROM {measure}_points WINDOW w AS (PARTITION BY device_id ORDER BY p)),
+{measure}_hours AS (SELECT device_id, hour, CASE WHEN p = hour THEN v
+        ELSE v + (next_v - v) * (epoch_us(hour) - epoch_us(p)) / (epoch_us(next_p) - epoch_us(p)) END AS {measure}
+    FROM {measure}_next JOIN hours ON hour = p OR (hour > p AND hour < next_p AND next_p - p <= INTERVAL 6 HOURS))"""
 
 
 HOURLY_SERIES_SQL = f"""WITH {LATEST_READINGS_SQL.replace("device_id, aqi,", "device_id, aqi, temperature,")},
