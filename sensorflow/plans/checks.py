@@ -10,6 +10,7 @@ from sensorflow.functions.severity import AQI_LABELS
 from sensorflow.operators import audits as au
 from sensorflow.operators import bronze as bz
 from sensorflow.operators import gold as gd
+from sensorflow.operators import neighbours as nb
 from sensorflow.operators import quality as qa
 from sensorflow.operators.silver import DEFAULT_AS_OF
 from sensorflow.plans import duckdb_sql as q
@@ -209,3 +210,21 @@ def hourly_aqi_profile(spark: SparkSession, folder: str) -> DataFrame:
 HOURLY_AQI_PROFILE_SQL = f"""SELECT device_id, CAST(hour(event_timestamp AT TIME ZONE 'UTC') AS INTEGER) AS hour_of_day,
        count(*) AS readings, {q.half_away('sum(CAST(aqi AS BIGINT))', 'count(aqi)', 10, 1)} AS avg_aqi, max(aqi) AS max_aqi
 FROM clean_events WHERE event_timestamp IS NOT NULL GROUP BY ALL"""
+
+
+def neighbour_check(spark: SparkSession, folder: str, k: int = nb.NEIGHBOURS) -> DataFrame:
+    """Per device and day, how far its mean AQI is from the median of the five nearest devices, to find badly calibrated sensors."""
+    return nb.neighbour_check(_t(spark, folder, DEVICE_DAY_STATS), k)
+
+
+NEIGHBOUR_CHECK_SQL = """WITH days AS (
+    SELECT device_id, event_date, avg_aqi, radians(center_latitude) AS la, radians(center_longitude) AS lo FROM device_day_stats
+    WHERE event_date IS NOT NULL AND isfinite(avg_aqi) AND center_latitude BETWEEN -90 AND 90 AND center_longitude BETWEEN -180 AND 180),
+pairs AS (
+    SELECT a.device_id, a.event_date, a.avg_aqi, b.device_id AS other, CAST(b.avg_aqi AS DECIMAL(28,10)) AS aqi, round(2 * 6371000 * asin(least(1,
+           sqrt(pow(sin((a.la - b.la) / 2), 2) + cos(a.la) * cos(b.la) * pow(sin((a.lo - b.lo) / 2), 2))))) AS metres
+    FROM days a LEFT JOIN days b ON a.event_date = b.event_date AND a.device_id <> b.device_id),
+near AS (SELECT *, row_number() OVER (PARTITION BY device_id, event_date ORDER BY metres, other) AS place FROM pairs)
+SELECT device_id, event_date, avg_aqi, CAST(count(other) AS INTEGER) AS neighbours, max(metres) FILTER (WHERE other IS NOT NULL) / 1000 AS farthest_km,
+       CAST(round(median(aqi), 2) AS DOUBLE) AS neighbour_aqi, CAST(round(CAST(avg_aqi AS DECIMAL(28,10)) - median(aqi), 2) AS DOUBLE) AS deviation
+FROM near WHERE place <= 5 GROUP BY device_id, event_date, avg_aqi"""
