@@ -142,6 +142,20 @@ def test_shards_are_stable_and_gapless(spark):
     assert sharding.assign_shards(docs.limit(0)).count() == 0
 
 
+def _jump(key, shards):
+    shard, ahead = -1, 0
+    while ahead < shards:
+        shard, key = ahead, (key * 2862933555777941757 + 1) % 2**64
+        ahead = int((shard + 1) * (2**31 / ((key >> 33) + 1)))
+    return shard
+
+
+def test_jump_hash_matches_its_plain_definition():
+    keys = np.random.default_rng(0).integers(0, 2**63, 500)
+    for shards in (1, 2, 24, 1000):
+        assert sharding.jump_hash(keys, shards).tolist() == [_jump(int(key), shards) for key in keys]
+
+
 def test_jump_hash_is_even():
     counts = np.bincount(sharding.jump_hash(np.arange(100_000), 10), minlength=10)
     assert counts.min() > 9_500 and counts.max() < 10_500
