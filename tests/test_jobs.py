@@ -89,8 +89,8 @@ def test_archive_files_hold_at_most_limit(spark, tmp_path):
     assert all(len(f.read_text().split("\n")) - 1 <= 1000 for f in files)
     assert len([f for f in files if "+0+" in f.name or "+1+" in f.name]) == 4
     back = archive.read_hourly_archive(spark, str(tmp_path))
-    assert sorted((r["partition"], r["offset"], r["payload"]) for r in back.collect()) == sorted(
-        (r[3], r[4], r[1].decode()) for r in rows)
+    assert sorted((r["partition"], r["offset"], bytes(r["payload"])) for r in back.collect()) == sorted(
+        (r[3], r[4], r[1]) for r in rows)
 
 
 def test_backfill_leaves_other_dates_untouched(spark, data_root):
