@@ -37,7 +37,7 @@ MAX_BITS = 3
 SEED = 42
 #: The trees are fitted to one fingerprint in ``SAMPLE_STEP``, but to so many at least and at most.
 SAMPLE_STEP = 1000
-SAMPLE_ROWS, MOST_SAMPLE_ROWS = 100_000, 4_000_000
+SAMPLE_ROWS, MOST_SAMPLE_ROWS = 100_000, 1_000_000
 SHARD_ROWS = 4096
 BLOCK_ROWS = 16_384
 _WORD_BLOCK = 1 << 16
