@@ -113,6 +113,14 @@ def _count(order: int, bits: int):
     return count
 
 
+def _widened(words: np.ndarray, counts: list[np.ndarray], columns: slice) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams with their sums in some ``columns`` of all that a shorter n-gram has."""
+    _, words, sums = _added_up(words, np.stack(counts).astype(np.int64))
+    wide = np.zeros((len(SHORTER), sums.shape[1]), np.int64)
+    wide[columns] = sums
+    return words, wide
+
+
 def _store(root: str, bits: int, length: int, order: int):
     """Adds up and stores one range of n-grams of ``length`` words; returns what they say of shorter ones."""
 
@@ -129,10 +137,11 @@ def _store(root: str, bits: int, length: int, order: int):
         words, n, occurrences = words[:, seen], counts[0, seen], counts[0 if length == order else 1, seen]
         if length == 1 or not len(n):
             return table.slice(0, 0)
-        nil = np.zeros_like(n)
-        ahead, behind = [nil, nil, n, n == 1, n == 2, n > 2], [nil + 1, occurrences, nil, nil, nil, nil]
-        shorter = np.concatenate([words[:-1], words[1:]], axis=1)
-        return pa.Table.from_batches([_dealt(shorter, np.concatenate([np.stack(ahead), np.stack(behind)], axis=1), bits)])
+        # What the first words have after them, and what the last words have before them, in the order of ``SHORTER``.
+        ahead = _widened(words[:-1], [n, n == 1, n == 2, n > 2], slice(2, 6))
+        behind = _widened(words[1:], [np.ones_like(n), occurrences], slice(0, 2))
+        shorter, told = (np.concatenate(both, axis=1) for both in zip(ahead, behind))
+        return pa.Table.from_batches([_dealt(shorter, told, bits)])
 
     return store
 
