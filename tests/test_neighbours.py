@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import duckdb
+import numpy as np
 
 from sensorflow.operators import neighbours
 from sensorflow.plans.checks import NEIGHBOUR_CHECK_SQL
@@ -25,3 +26,17 @@ def test_matches_all_pairs(spark):
     con.register("device_day_stats", frame.toPandas())
     assert normal(found.toPandas()) == normal(con.execute(NEIGHBOUR_CHECK_SQL).df())
     assert found.where("device_id = 'east' and event_date = '2026-03-01'").first()["farthest_km"] > 0
+
+
+def test_few_pairs_among_many_devices(spark):
+    """A town and devices scattered around it: all nearest ones are found, and pairs don't grow with the square of the devices."""
+    draw = np.random.default_rng(3)
+    places = np.concatenate([draw.normal([50, 10], 0.05, (1500, 2)), draw.uniform([-60, -180], [60, 180], (1500, 2))])
+    table = [(f"dev{i:04}", dt.date(2026, 3, 1), float(i % 90), *map(float, place)) for i, place in enumerate(places)]
+    days = neighbours.located_days(spark.createDataFrame(table, DDL)).persist()
+    assert neighbours.close_pairs(days, 5).count() < 4 * 5 * len(table)
+    la, lo = np.radians(places.T)
+    half = np.sin((la[:, None] - la) / 2) ** 2 + np.cos(la[:, None]) * np.cos(la) * np.sin((lo[:, None] - lo) / 2) ** 2
+    metres = np.round(2 * 6_371_000 * np.arcsin(np.minimum(1, np.sqrt(half)))) + np.where(np.eye(len(la)), 1e9, 0)
+    expected = {(f"dev{i:04}", f"dev{other:04}") for i, nearest in enumerate(np.argsort(metres, axis=1, kind="stable")[:, :5]) for other in nearest}
+    assert {(row["device_id"], row["other"]) for row in neighbours.nearest_devices(days, 5).collect()} == expected
