@@ -28,12 +28,13 @@ SHARDS = 4
 #: A range of keys holds the phrases of about this many bytes of text.
 RANGE_BYTES = 1 << 23
 #: Phrases that a task gathers before it adds them up.
-GATHERED = 1 << 21
+GATHERED = 1 << 20
 #: Rows of one language that are ranked together first.
 RANKED_ROWS = 100_000
 BREAKS = byte_set(".,;:!?\n\v\f\r")
 GAPS = BREAKS | byte_set(" \t")
 FOUND = np.dtype("u1")
+COUNT = np.dtype("<u4")
 
 
 def _phrases(words: Words, langs: list[str], longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -51,27 +52,39 @@ def _phrases(words: Words, langs: list[str], longest: int) -> Iterator[tuple[np.
 
 
 def _added_up(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in ascending order with their numbers, or with the sums of ``counts``."""
+    """Distinct keys in ascending order with their numbers, or with the sums of ``counts``.  Without these, ``keys`` are sorted in place."""
+    if counts is None:
+        keys.sort()
+    else:
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order]
+    new = np.ones(len(keys), bool)
+    np.not_equal(keys[1:], keys[:-1], out=new[1:])
+    firsts = np.flatnonzero(new)
     if counts is None:
-        keys = np.sort(keys)
-        firsts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
         return keys[firsts], np.diff(firsts, append=len(keys))
-    order = np.argsort(keys)
-    keys = keys[order]
-    firsts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-    return keys[firsts], np.add.reduceat(counts[order], firsts) if len(keys) else counts
+    return keys[firsts], np.add.reduceat(counts, firsts) if len(keys) else counts
+
+
+def _blocks(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The bytes of ``values`` from each cut to the next, without a copy."""
+    ends = (cuts * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(ends), pa.py_buffer(values)])
 
 
 def _mine(longest: int, shards: int, bits: int):
     def dealt(gathered: list[np.ndarray]) -> pa.RecordBatch:
-        keys, counts = _added_up(np.concatenate(gathered))
+        together = np.concatenate(gathered)
+        gathered.clear()
+        keys, counts = _added_up(together)
+        del together
         numbers = key_range(keys, bits)
         cuts = np.flatnonzero(np.diff(numbers, prepend=-1, append=-1))
         return pa.RecordBatch.from_pydict({
             "shard": pa.array([TaskContext.get().partitionId() % shards] * (len(cuts) - 1), pa.int64()),
             "range": pa.array(numbers[cuts[:-1]], pa.int64()),
-            "keys": pa.array([keys[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-            "counts": pa.array([counts[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+            "keys": _blocks(keys, cuts),
+            "counts": _blocks(counts.astype(COUNT), cuts),
         })
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +95,7 @@ def _mine(longest: int, shards: int, bits: int):
                 size += len(keys)
             if size >= GATHERED:
                 yield dealt(gathered)
-                gathered, size = [], 0
+                size = 0
         if size:
             yield dealt(gathered)
 
@@ -97,7 +110,7 @@ def _frequent(support: int):
     """The phrases of one shard, in one range of keys, that occur at least ``support`` times in it."""
 
     def frequent(table: pa.Table) -> pa.Table:
-        keys, counts = _added_up(_joined_blocks(table["keys"], KEY), _joined_blocks(table["counts"], np.dtype(np.int64)))
+        keys, counts = _added_up(_joined_blocks(table["keys"], KEY), _joined_blocks(table["counts"], COUNT).astype(np.int64))
         return pa.table({"range": table["range"][:1], "keys": pa.array([keys[counts >= support].tobytes()], pa.binary())})
 
     return frequent

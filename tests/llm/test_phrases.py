@@ -2,8 +2,10 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,3 +70,13 @@ def test_counts_that_no_64_bit_product_holds(spark, monkeypatch):
 def test_empty_table(spark):
     docs = documents(spark, []).withColumn("lang", F.lit(None).cast("string"))
     assert phrases.collocations(docs).collect() == []
+
+
+def test_adding_up_takes_little_memory():
+    keys = np.arange(1 << 20, dtype=np.uint64) % 1000
+    tracemalloc.start()
+    distinct, counts = phrases._added_up(keys)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(distinct) == 1000 and counts.sum() == 1 << 20
+    assert peak < keys.nbytes / 2
